@@ -200,3 +200,293 @@ SELECT year_number, month_number, month_name,
 FROM combined ORDER BY year_number, month_number"""
 
 REFERENCE_SQL: dict[str, str] = {**MODEL_SQL, "monthly_cogs": MONTHLY_COGS}
+
+_SOLD = """sales_order_lines l JOIN sales_order_headers h
+  ON l.order_ticket_number = h.order_ticket_number"""
+_YM_TS = ("CAST(year(h.order_timestamp) AS INTEGER) AS year_number, "
+          "CAST(month(h.order_timestamp) AS INTEGER) AS month_number")
+_MEAL = """CASE WHEN hour(h.order_timestamp) BETWEEN 11 AND 13 THEN 'Lunch'
+            WHEN hour(h.order_timestamp) BETWEEN 14 AND 16 THEN 'Afternoon'
+            WHEN hour(h.order_timestamp) BETWEEN 17 AND 20 THEN 'Dinner'
+            WHEN hour(h.order_timestamp) BETWEEN 21 AND 22 THEN 'Late Night'
+            ELSE 'Closed' END"""
+
+DAILY_SALES_BY_CHANNEL = f"""
+SELECT CAST(h.order_timestamp AS DATE) AS sales_date, h.order_channel,
+       count(DISTINCT l.order_ticket_number) AS tickets,
+       CAST(sum(l.net_sales_amount) AS DECIMAL(20,2)) AS net_sales,
+       CAST(sum(l.discount_amount) AS DECIMAL(20,2)) AS discount_amount
+FROM {_SOLD} WHERE h.order_timestamp IS NOT NULL GROUP BY 1, 2"""
+
+HOURLY_SALES_BY_MEAL_PERIOD = f"""
+SELECT h.store_id, {_MEAL} AS meal_period,
+       hour(h.order_timestamp) IN (12, 13, 18, 19, 20) AS is_peak_hours,
+       count(DISTINCT l.order_ticket_number) AS tickets, count(*) AS lines,
+       CAST(sum(l.net_sales_amount) AS DECIMAL(20,2)) AS net_sales
+FROM {_SOLD} WHERE h.order_timestamp IS NOT NULL GROUP BY 1, 2, 3"""
+
+DISCOUNT_RATE_BY_EMPLOYEE = f"""
+SELECT h.store_id, h.employee_id, count(*) AS lines,
+       count(*) FILTER (WHERE l.discount_amount > 0) AS discounted_lines,
+       CAST(sum(l.extended_price) AS DECIMAL(20,2)) AS extended_price,
+       CAST(sum(l.discount_amount) AS DECIMAL(20,2)) AS discount_amount,
+       CASE WHEN sum(l.extended_price) IS NULL OR sum(l.extended_price) = 0 THEN NULL
+            ELSE CAST(sum(l.discount_amount) AS DOUBLE) / CAST(sum(l.extended_price) AS DOUBLE)
+       END AS discount_rate
+FROM {_SOLD} GROUP BY 1, 2"""
+
+AVERAGE_TICKET_BY_CHANNEL_MONTH = """
+WITH t AS (SELECT DISTINCT order_ticket_number, order_timestamp, order_channel
+           FROM sales_order_headers WHERE order_timestamp IS NOT NULL),
+tot AS (SELECT order_ticket_number, sum(net_sales_amount) AS total
+        FROM sales_order_lines GROUP BY 1)
+SELECT CAST(year(order_timestamp) AS INTEGER) AS year_number,
+       CAST(month(order_timestamp) AS INTEGER) AS month_number, order_channel,
+       count(*) AS tickets, CAST(sum(coalesce(total, 0)) AS DECIMAL(20,2)) AS net_sales,
+       CAST(sum(coalesce(total, 0)) AS DOUBLE) / count(*) AS avg_ticket
+FROM t LEFT JOIN tot USING (order_ticket_number) GROUP BY 1, 2, 3"""
+
+TOP_MENU_ITEMS_BY_STORE_MONTH = f"""
+WITH a AS (
+  SELECT h.store_id, {_YM_TS}, l.menu_item_pos_code,
+         CAST(coalesce(sum(l.net_sales_amount), 0) AS DECIMAL(20,2)) AS net_sales,
+         CAST(sum(l.quantity_sold) AS DECIMAL(20,2)) AS quantity
+  FROM {_SOLD}
+  WHERE h.order_timestamp IS NOT NULL AND h.store_id IS NOT NULL
+    AND l.menu_item_pos_code IS NOT NULL
+  GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY store_id, year_number, month_number
+                                  ORDER BY net_sales DESC) AS INTEGER) AS sales_rank FROM a)
+SELECT * FROM r WHERE sales_rank <= 10"""
+
+MONTHLY_SALES_BY_MENU_CATEGORY = f"""{MART_CTES}
+SELECT d.year_number, d.month_number, m.menu_item_category, m.menu_item_subcategory,
+       count(*) AS lines,
+       CAST(sum(f.quantity_sold) AS DECIMAL(20,2)) AS quantity_sold,
+       CAST(sum(f.extended_price) AS DECIMAL(20,2)) AS extended_price,
+       CAST(sum(f.discount_amount) AS DECIMAL(20,2)) AS discount_amount,
+       CAST(sum(f.net_sales_amount) AS DECIMAL(20,2)) AS net_sales_amount,
+       CAST(sum(f.unit_price) AS DOUBLE) / nullif(count(f.unit_price), 0) AS avg_unit_price
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+LEFT JOIN dim_menu_item m ON f.menu_item_key = m.menu_item_key
+GROUP BY 1, 2, 3, 4"""
+
+MONTHLY_PURCHASES_BY_VENDOR = f"""{MART_CTES}
+SELECT d.year_number, d.month_number, v.vendor_name, count(*) AS lines,
+       CAST(sum(f.quantity_ordered) AS DECIMAL(20,2)) AS quantity_ordered,
+       CAST(sum(f.extended_price) AS DECIMAL(20,2)) AS extended_price,
+       CAST(sum(f.discount_amount) AS DECIMAL(20,2)) AS discount_amount,
+       CAST(sum(f.net_purchase_amount) AS DECIMAL(20,2)) AS net_purchase_amount,
+       CAST(sum(f.unit_price) AS DOUBLE) / nullif(count(f.unit_price), 0) AS avg_unit_price
+FROM fact_purchasing f JOIN dim_date d ON f.date_key = d.date_key
+LEFT JOIN dim_vendor v ON f.vendor_key = v.vendor_key
+GROUP BY 1, 2, 3"""
+
+_BOUGHT = """purchase_order_lines l JOIN purchase_order_headers h ON l.po_number = h.po_number"""
+
+PURCHASE_PRICE_VARIANCE = f"""
+WITH b AS (
+  SELECT l.product_primary_key, CAST(year(h.order_date) AS INTEGER) AS year_number,
+         CAST(month(h.order_date) AS INTEGER) AS month_number,
+         sum(l.quantity_ordered) AS quantity, sum(l.extended_price) AS spend
+  FROM {_BOUGHT}
+  WHERE l.product_primary_key IS NOT NULL AND h.order_date IS NOT NULL
+  GROUP BY 1, 2, 3),
+lp AS (SELECT primary_key, max(wholesale_price) AS list_price FROM master_product_list
+       WHERE wholesale_price IS NOT NULL GROUP BY 1 HAVING count(DISTINCT wholesale_price) = 1),
+x AS (SELECT b.*, lp.list_price,
+             CASE WHEN quantity IS NULL OR quantity = 0 THEN NULL
+                  ELSE CAST(spend AS DOUBLE) / CAST(quantity AS DOUBLE) END AS avg_paid
+      FROM b LEFT JOIN lp ON b.product_primary_key = lp.primary_key)
+SELECT product_primary_key, year_number, month_number,
+       CAST(quantity AS DECIMAL(20,2)) AS quantity, CAST(spend AS DECIMAL(20,2)) AS spend,
+       avg_paid, CAST(list_price AS DECIMAL(10,2)) AS list_price,
+       CASE WHEN list_price IS NULL OR list_price = 0 OR avg_paid IS NULL THEN NULL
+            ELSE avg_paid / CAST(list_price AS DOUBLE) - 1 END AS variance_ratio
+FROM x"""
+
+VENDOR_SPEND_SHARE = f"""
+WITH a AS (
+  SELECT CAST(year(h.order_date) AS INTEGER) AS year_number, h.vendor,
+         count(DISTINCT l.po_number) AS purchase_orders, sum(l.net_purchase_amount) AS net
+  FROM {_BOUGHT} WHERE h.order_date IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, sum(net) OVER (PARTITION BY year_number) AS total FROM a)
+SELECT year_number, vendor, purchase_orders, CAST(net AS DECIMAL(20,2)) AS net_purchases,
+       CASE WHEN total IS NULL OR total = 0 OR net IS NULL THEN NULL
+            ELSE CAST(net AS DOUBLE) / CAST(total AS DOUBLE) END AS share
+FROM t"""
+
+_NORM = "trim(regexp_replace(replace(lower({c}), '.', ''), ' +', ' ', 'g'))"
+
+VENDOR_NAME_MISMATCHES = f"""
+WITH m AS (SELECT DISTINCT v AS name FROM (
+             SELECT primary_vendor AS v FROM master_product_list
+             UNION ALL SELECT secondary_vendor FROM master_product_list) WHERE v IS NOT NULL),
+forms AS (SELECT {_NORM.format(c='name')} AS form, count(*) AS n, min(name) AS name
+          FROM m GROUP BY 1),
+p AS (SELECT vendor, count(*) AS purchase_orders FROM purchase_order_headers
+      WHERE vendor IS NOT NULL AND vendor NOT IN (SELECT name FROM m) GROUP BY vendor)
+SELECT p.vendor, p.purchase_orders, CASE WHEN f.n = 1 THEN f.name END AS normalized_match
+FROM p LEFT JOIN forms f ON {_NORM.format(c='p.vendor')} = f.form"""
+
+VENDOR_PRODUCT_BRIDGE = """
+SELECT primary_vendor AS vendor_name, primary_key AS product_business_key,
+       'primary' AS vendor_role
+FROM master_product_list WHERE primary_vendor IS NOT NULL
+UNION ALL
+SELECT secondary_vendor, primary_key, 'secondary' FROM master_product_list
+WHERE secondary_vendor IS NOT NULL"""
+
+_STOCK = """
+stock AS (
+  SELECT h.store_id, l.item_primary_key, l.category, l.inventory_value, h.inventory_date,
+         CAST(year(h.inventory_date) AS INTEGER) AS year_number,
+         CAST(month(h.inventory_date) AS INTEGER) AS month_number
+  FROM inventory_valuation_lines l JOIN inventory_valuation_headers h
+    ON l.valuation_id = h.valuation_id
+  WHERE h.inventory_date IS NOT NULL AND h.store_id IS NOT NULL),
+last_count AS (
+  SELECT store_id, year_number, month_number, max(inventory_date) AS count_date
+  FROM stock GROUP BY 1, 2, 3),
+closing AS (
+  SELECT s.*, c.count_date FROM stock s JOIN last_count c
+    ON s.store_id = c.store_id AND s.year_number = c.year_number
+   AND s.month_number = c.month_number AND s.inventory_date = c.count_date),
+balance AS (
+  SELECT store_id, year_number, month_number, count_date,
+         CAST(sum(inventory_value) AS DECIMAL(20,2)) AS closing_value, count(*) AS lines
+  FROM closing GROUP BY 1, 2, 3, 4)"""
+
+INVENTORY_BALANCE_BY_STORE_MONTH = f"WITH {_STOCK}\nSELECT * FROM balance"
+
+INVENTORY_COUNT_GAPS = """
+WITH h AS (SELECT * FROM inventory_valuation_headers
+           WHERE store_id IS NOT NULL AND inventory_date IS NOT NULL),
+span AS (SELECT store_id, min(inventory_date) AS lo, max(inventory_date) AS hi
+         FROM h GROUP BY 1),
+months AS (
+  SELECT store_id, last_day(CAST(m AS DATE)) AS month_end FROM (
+    SELECT store_id, unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+                                            CAST(date_trunc('month', hi) AS TIMESTAMP),
+                                            INTERVAL 1 MONTH)) AS m
+    FROM span)),
+cnt AS (SELECT store_id, last_day(inventory_date) AS month_end,
+               count(DISTINCT valuation_id) AS counts FROM h GROUP BY 1, 2)
+SELECT months.store_id, months.month_end, coalesce(cnt.counts, 0) AS counts
+FROM months LEFT JOIN cnt ON months.store_id = cnt.store_id
+                         AND months.month_end = cnt.month_end
+WHERE coalesce(cnt.counts, 0) <> 1"""
+
+_STORE_PURCHASES = f"""
+store_purchases AS (
+  SELECT h.store_id, l.product_primary_key, CAST(year(h.order_date) AS INTEGER) AS year_number,
+         CAST(month(h.order_date) AS INTEGER) AS month_number, l.net_purchase_amount
+  FROM {_BOUGHT} WHERE h.order_date IS NOT NULL AND h.store_id IS NOT NULL)"""
+
+MONTHLY_COGS_BY_STORE = f"""WITH {_STOCK}, {_STORE_PURCHASES},
+p AS (SELECT store_id, year_number, month_number, sum(net_purchase_amount) AS purchases
+      FROM store_purchases GROUP BY 1, 2, 3),
+x AS (SELECT b.store_id, b.year_number, b.month_number, b.closing_value, p.purchases,
+             lag(b.closing_value) OVER (PARTITION BY b.store_id
+                                        ORDER BY b.year_number, b.month_number) AS beginning
+      FROM balance b LEFT JOIN p ON b.store_id = p.store_id AND b.year_number = p.year_number
+                                AND b.month_number = p.month_number)
+SELECT store_id, year_number, month_number,
+       CAST(beginning AS DECIMAL(20,2)) AS beginning_inventory_value,
+       CAST(purchases AS DECIMAL(20,2)) AS total_purchases_value,
+       CAST(closing_value AS DECIMAL(20,2)) AS ending_inventory_value,
+       CAST(beginning + purchases - closing_value AS DECIMAL(22,2)) AS monthly_cogs
+FROM x"""
+
+PRODUCT_USAGE_BY_MONTH = f"""WITH {_STOCK}, {_STORE_PURCHASES},
+ending AS (SELECT store_id, item_primary_key, year_number, month_number,
+                  sum(inventory_value) AS ending_value
+           FROM closing WHERE item_primary_key IS NOT NULL GROUP BY 1, 2, 3, 4),
+months AS (SELECT store_id, year_number, month_number,
+                  lag(year_number) OVER (PARTITION BY store_id
+                                         ORDER BY year_number, month_number) AS py,
+                  lag(month_number) OVER (PARTITION BY store_id
+                                          ORDER BY year_number, month_number) AS pm
+           FROM balance),
+p AS (SELECT store_id, product_primary_key, year_number, month_number,
+             sum(net_purchase_amount) AS purchases
+      FROM store_purchases WHERE product_primary_key IS NOT NULL GROUP BY 1, 2, 3, 4),
+usage AS (
+  SELECT e.store_id, e.item_primary_key, e.year_number, e.month_number,
+         CAST(b.ending_value AS DECIMAL(20,2)) AS beginning_value,
+         CAST(coalesce(p.purchases, 0) AS DECIMAL(20,2)) AS purchases_value,
+         CAST(e.ending_value AS DECIMAL(20,2)) AS ending_value,
+         CAST(b.ending_value + coalesce(p.purchases, 0) - e.ending_value AS DECIMAL(22,2))
+           AS usage_value
+  FROM ending e
+  JOIN months mo ON e.store_id = mo.store_id AND e.year_number = mo.year_number
+                AND e.month_number = mo.month_number
+  LEFT JOIN ending b ON b.store_id = e.store_id AND b.item_primary_key = e.item_primary_key
+                    AND b.year_number = mo.py AND b.month_number = mo.pm
+  LEFT JOIN p ON p.store_id = e.store_id AND p.product_primary_key = e.item_primary_key
+             AND p.year_number = e.year_number AND p.month_number = e.month_number)"""
+
+NEGATIVE_USAGE_PRODUCTS = f"{PRODUCT_USAGE_BY_MONTH}\nSELECT * FROM usage WHERE usage_value < 0"
+PRODUCT_USAGE_BY_MONTH = f"{PRODUCT_USAGE_BY_MONTH}\nSELECT * FROM usage"
+
+MONTHLY_COGS_BY_CATEGORY = f"""
+WITH inv AS (
+  SELECT l.category, CAST(year(h.inventory_date) AS INTEGER) AS year_number,
+         CAST(month(h.inventory_date) AS INTEGER) AS month_number,
+         sum(l.inventory_value) AS ending
+  FROM inventory_valuation_lines l JOIN inventory_valuation_headers h
+    ON l.valuation_id = h.valuation_id
+  WHERE h.inventory_date >= DATE '2023-01-01' AND h.inventory_date < DATE '2026-01-01'
+  GROUP BY 1, 2, 3),
+pur AS (
+  SELECT l.category, CAST(year(h.order_date) AS INTEGER) AS year_number,
+         CAST(month(h.order_date) AS INTEGER) AS month_number,
+         sum(l.net_purchase_amount) AS purchases
+  FROM {_BOUGHT}
+  WHERE h.order_date >= DATE '2023-01-01' AND h.order_date < DATE '2026-01-01'
+  GROUP BY 1, 2, 3),
+x AS (
+  SELECT inv.*, pur.purchases,
+         lag(inv.ending) OVER (PARTITION BY inv.category
+                               ORDER BY inv.year_number, inv.month_number) AS beginning
+  FROM inv LEFT JOIN pur ON inv.category IS NOT DISTINCT FROM pur.category
+                        AND inv.year_number = pur.year_number
+                        AND inv.month_number = pur.month_number)
+SELECT category, year_number, month_number,
+       CAST(beginning AS DECIMAL(20,2)) AS beginning_inventory_value,
+       CAST(purchases AS DECIMAL(20,2)) AS total_purchases_value,
+       CAST(ending AS DECIMAL(20,2)) AS ending_inventory_value,
+       CAST(beginning + purchases - ending AS DECIMAL(22,2)) AS monthly_cogs
+FROM x"""
+
+FOOD_COST_PERCENTAGE = f"""
+WITH cogs AS ({MONTHLY_COGS.replace("ORDER BY year_number, month_number", "")}),
+sales AS ({MART_CTES}
+  SELECT d.year_number, d.month_number, sum(f.net_sales_amount) AS net_sales
+  FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2)
+SELECT c.year_number, c.month_number, c.monthly_cogs,
+       CAST(s.net_sales AS DECIMAL(20,2)) AS net_sales,
+       CASE WHEN c.monthly_cogs IS NULL OR s.net_sales IS NULL OR s.net_sales = 0 THEN NULL
+            ELSE CAST(c.monthly_cogs AS DOUBLE) / CAST(s.net_sales AS DOUBLE) END AS cost_ratio
+FROM cogs c LEFT JOIN sales s ON c.year_number = s.year_number AND c.month_number = s.month_number"""
+
+REFERENCE_SQL.update({
+    "daily_sales_by_channel": DAILY_SALES_BY_CHANNEL,
+    "hourly_sales_by_meal_period": HOURLY_SALES_BY_MEAL_PERIOD,
+    "discount_rate_by_employee": DISCOUNT_RATE_BY_EMPLOYEE,
+    "average_ticket_by_channel_month": AVERAGE_TICKET_BY_CHANNEL_MONTH,
+    "top_menu_items_by_store_month": TOP_MENU_ITEMS_BY_STORE_MONTH,
+    "monthly_sales_by_menu_category": MONTHLY_SALES_BY_MENU_CATEGORY,
+    "monthly_purchases_by_vendor": MONTHLY_PURCHASES_BY_VENDOR,
+    "purchase_price_variance": PURCHASE_PRICE_VARIANCE,
+    "vendor_spend_share": VENDOR_SPEND_SHARE,
+    "vendor_name_mismatches": VENDOR_NAME_MISMATCHES,
+    "vendor_product_bridge": VENDOR_PRODUCT_BRIDGE,
+    "inventory_balance_by_store_month": INVENTORY_BALANCE_BY_STORE_MONTH,
+    "inventory_count_gaps": INVENTORY_COUNT_GAPS,
+    "monthly_cogs_by_store": MONTHLY_COGS_BY_STORE,
+    "product_usage_by_month": PRODUCT_USAGE_BY_MONTH,
+    "negative_usage_products": NEGATIVE_USAGE_PRODUCTS,
+    "monthly_cogs_by_category": MONTHLY_COGS_BY_CATEGORY,
+    "food_cost_percentage": FOOD_COST_PERCENTAGE,
+})
