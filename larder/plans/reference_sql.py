@@ -490,3 +490,132 @@ REFERENCE_SQL.update({
     "monthly_cogs_by_category": MONTHLY_COGS_BY_CATEGORY,
     "food_cost_percentage": FOOD_COST_PERCENTAGE,
 })
+
+_MENU_AT_SALE = """
+sold AS (
+  SELECT row_number() OVER () AS rid, l.order_ticket_number, l.line_number,
+         l.menu_item_pos_code, l.unit_price, l.net_sales_amount,
+         CAST(h.order_timestamp AS DATE) AS sale_date
+  FROM sales_order_lines l JOIN sales_order_headers h
+    ON l.order_ticket_number = h.order_ticket_number),
+pairs AS (SELECT DISTINCT pos_code, business_key FROM menu_item_snapshots
+          WHERE pos_code IS NOT NULL),
+cnt AS (SELECT pos_code, count(*) AS candidates FROM pairs GROUP BY 1),
+exports AS (SELECT DISTINCT business_key, extract_date, price, is_active
+            FROM menu_item_snapshots),
+x AS (SELECT s.*, p.business_key, c.candidates
+      FROM sold s LEFT JOIN pairs p
+        ON s.menu_item_pos_code = p.pos_code AND s.sale_date IS NOT NULL
+      LEFT JOIN cnt c ON p.pos_code = c.pos_code),
+st AS (SELECT x.rid, x.business_key, max(e.extract_date) AS d
+       FROM x JOIN exports e ON e.business_key = x.business_key AND e.extract_date <= x.sale_date
+       GROUP BY 1, 2),
+at_sale AS (
+  SELECT x.order_ticket_number, x.line_number, x.menu_item_pos_code, x.unit_price,
+         x.net_sales_amount, x.sale_date, x.business_key AS menu_item_business_key,
+         e.price AS menu_price, e.is_active AS menu_is_active, st.d AS extract_date,
+         x.candidates
+  FROM x LEFT JOIN st ON st.rid = x.rid AND st.business_key = x.business_key
+  LEFT JOIN exports e ON e.business_key = st.business_key AND e.extract_date = st.d)"""
+
+AS_OF_MENU_PRICE = f"""WITH {_MENU_AT_SALE}
+SELECT order_ticket_number, line_number, menu_item_pos_code, sale_date, menu_item_business_key,
+       menu_price, menu_is_active, extract_date
+FROM at_sale"""
+
+MENU_PRICE_MISMATCHES = f"""WITH {_MENU_AT_SALE}
+SELECT order_ticket_number, line_number, menu_item_pos_code, sale_date, unit_price, menu_price,
+       CAST(unit_price - menu_price AS DECIMAL(11,2)) AS difference
+FROM at_sale
+WHERE candidates = 1 AND sale_date IS NOT NULL
+  AND (menu_price IS NULL OR unit_price IS DISTINCT FROM menu_price)"""
+
+SALES_OF_INACTIVE_ITEMS = f"""WITH {_MENU_AT_SALE}
+SELECT order_ticket_number, line_number, menu_item_business_key, sale_date,
+       CASE WHEN extract_date IS NULL THEN 'no_export' ELSE 'inactive' END AS reason,
+       net_sales_amount
+FROM at_sale
+WHERE candidates = 1 AND sale_date IS NOT NULL AND (menu_is_active IS NULL OR NOT menu_is_active)"""
+
+ACTIVE_MENU_ITEMS_BY_DAY = """
+WITH days AS (SELECT CAST(ts AS DATE) AS d
+              FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 DAY) r(ts)),
+exports AS (SELECT DISTINCT business_key, extract_date, price, is_active
+            FROM menu_item_snapshots),
+st AS (SELECT days.d, e.business_key, max(e.extract_date) AS ed
+       FROM days JOIN exports e ON e.extract_date <= days.d GROUP BY 1, 2)
+SELECT st.d AS business_date, st.business_key AS menu_item_business_key, e.price
+FROM st JOIN exports e ON e.business_key = st.business_key AND e.extract_date = st.ed
+WHERE e.is_active"""
+
+_TRACKED_SQL = ("pos_code", "menu_item_name", "category", "subcategory", "price", "description",
+                "is_active", "is_vegetarian", "is_vegan", "is_gluten_free")
+
+MENU_ITEM_HISTORY = f"""
+WITH e AS (SELECT DISTINCT business_key, extract_date, {", ".join(_TRACKED_SQL)}
+           FROM menu_item_snapshots),
+m AS (SELECT *, lag(extract_date) OVER w AS prev_date,
+             ({" AND ".join(f"(lag({c}) OVER w IS NOT DISTINCT FROM {c})" for c in _TRACKED_SQL)})
+               AS same
+      FROM e WINDOW w AS (PARTITION BY business_key ORDER BY extract_date)),
+v AS (SELECT * FROM m WHERE prev_date IS NULL OR NOT same)
+SELECT business_key AS menu_item_business_key, extract_date AS effective_date,
+       lead(extract_date) OVER w AS expiration_date,
+       lead(extract_date) OVER w IS NULL AS is_current,
+       pos_code AS menu_item_pos_code, menu_item_name, category AS menu_item_category,
+       subcategory AS menu_item_subcategory, price, description, is_active, is_vegetarian,
+       is_vegan, is_gluten_free
+FROM v WINDOW w AS (PARTITION BY business_key ORDER BY extract_date)"""
+
+MENU_PRICE_CHANGES = """
+WITH e AS (SELECT DISTINCT business_key, extract_date, price FROM menu_item_snapshots),
+m AS (SELECT *, lag(price) OVER w AS old, lag(extract_date) OVER w AS pd
+      FROM e WINDOW w AS (PARTITION BY business_key ORDER BY extract_date))
+SELECT business_key AS menu_item_business_key, extract_date AS change_date, old AS old_price,
+       price AS new_price,
+       CASE WHEN old IS NULL OR price IS NULL OR old = 0 THEN NULL
+            ELSE CAST(price AS DOUBLE) / CAST(old AS DOUBLE) - 1 END AS change_ratio
+FROM m WHERE pd IS NOT NULL AND old IS DISTINCT FROM price"""
+
+
+def _any_word(text: str, words: str) -> str:
+    return "(" + " OR ".join(f"contains({text}, '{w}')" for w in words.split(",")) + ")"
+
+
+_MEAT = "chicken,beef,steak,salmon,shrimp,bacon,pork,lobster,calamari,tuna,turkey,ribs,cod,wing,fish"
+_DAIRY = "cheese,cheddar,mozzarella,parmesan,cream,butter,milk,egg,aioli,yogurt,alfredo,sour cream,mayo"
+_GLUTEN = ("bread,bun,pasta,fettuccine,linguine,pizza,tortilla,dough,pretzel,batter,breaded,"
+           "noodle,cake,crust,roll,sandwich,taco,burger,crouton,beer,wing,calamari,onion ring,"
+           "mac and cheese,egg roll")
+
+DIETARY_FLAG_CHECK = f"""{MART_CTES},
+t AS (SELECT *, lower(coalesce(menu_item_name, '') || ' ' || coalesce(description, '')) AS txt
+      FROM dim_menu_item),
+f AS (SELECT menu_item_business_key, NOT {_any_word('txt', _MEAT)} AS computed_vegetarian,
+             NOT {_any_word('txt', _MEAT)} AND NOT {_any_word('txt', _DAIRY)} AS computed_vegan,
+             NOT {_any_word('txt', _GLUTEN)} AS computed_gluten_free,
+             is_vegetarian, is_vegan, is_gluten_free FROM t)
+SELECT * FROM f
+WHERE computed_vegetarian IS DISTINCT FROM is_vegetarian OR computed_vegan IS DISTINCT FROM is_vegan
+   OR computed_gluten_free IS DISTINCT FROM is_gluten_free"""
+
+POS_CODE_CONFLICTS = f"""{MART_CTES},
+c AS (SELECT menu_item_pos_code AS pos_code, count(DISTINCT menu_item_business_key) AS items,
+             list_sort(list(DISTINCT menu_item_business_key)) AS business_keys
+      FROM dim_menu_item WHERE menu_item_pos_code IS NOT NULL GROUP BY 1
+      HAVING count(DISTINCT menu_item_business_key) >= 2)
+SELECT c.pos_code, c.items, c.business_keys,
+       (SELECT count(*) FROM sales_order_lines s WHERE s.menu_item_pos_code = c.pos_code)
+         AS sales_lines
+FROM c"""
+
+REFERENCE_SQL.update({
+    "as_of_menu_price": AS_OF_MENU_PRICE,
+    "menu_price_mismatches": MENU_PRICE_MISMATCHES,
+    "sales_of_inactive_items": SALES_OF_INACTIVE_ITEMS,
+    "active_menu_items_by_day": ACTIVE_MENU_ITEMS_BY_DAY,
+    "menu_item_history": MENU_ITEM_HISTORY,
+    "menu_price_changes": MENU_PRICE_CHANGES,
+    "dietary_flag_check": DIETARY_FLAG_CHECK,
+    "pos_code_conflicts": POS_CODE_CONFLICTS,
+})
