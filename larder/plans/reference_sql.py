@@ -619,3 +619,193 @@ REFERENCE_SQL.update({
     "dietary_flag_check": DIETARY_FLAG_CHECK,
     "pos_code_conflicts": POS_CODE_CONFLICTS,
 })
+
+_SOURCE_TESTS = (
+    ("master_product_list", "primary_key", True),
+    ("menu_item_snapshots", "business_key", False),
+    ("purchase_order_headers", "po_number", True),
+    ("purchase_order_lines", "po_number", False),
+    ("inventory_valuation_headers", "valuation_id", True),
+    ("inventory_valuation_lines", "valuation_id", False),
+    ("sales_order_headers", "order_ticket_number", True),
+    ("sales_order_lines", "order_ticket_number", False),
+)
+
+
+def _unique_sql(label: str, table: str, col: str) -> str:
+    return (f"SELECT '{label}' AS t, '{col}' AS column_name, 'unique' AS check_name, "
+            f"(SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+            f"GROUP BY 1 HAVING count(*) > 1)) AS failures")
+
+
+def _not_null_sql(label: str, table: str, col: str) -> str:
+    return (f"SELECT '{label}' AS t, '{col}' AS column_name, 'not_null' AS check_name, "
+            f"(SELECT count(*) FROM {table} WHERE {col} IS NULL) AS failures")
+
+
+def _relationship_sql(label: str, table: str, col: str, parent: str) -> str:
+    return (f"SELECT '{label}' AS t, '{col}' AS column_name, 'relationships' AS check_name, "
+            f"(SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN "
+            f"(SELECT {col} FROM {parent} WHERE {col} IS NOT NULL)) AS failures")
+
+
+AUDIT_SOURCES = "SELECT t AS table_name, column_name, check_name, failures, failures = 0 AS passed " \
+    "FROM (" + " UNION ALL ".join(
+        part for table, col, unique in _SOURCE_TESTS
+        for part in ([_unique_sql(table, table, col)] if unique else [])
+        + [_not_null_sql(table, table, col)]) + ")"
+
+_FACT_TESTS_SQL = (
+    ("fact_sales", "sales_key", ("order_ticket_number",),
+     (("date_key", "dim_date"), ("time_key", "dim_time_of_day"),
+      ("employee_key", "dim_employee"), ("menu_item_key", "dim_menu_item"),
+      ("channel_key", "dim_order_channel"), ("store_key", "dim_store_location"))),
+    ("fact_purchasing", "purchasing_key", ("po_number",),
+     (("date_key", "dim_date"), ("vendor_key", "dim_vendor"), ("product_key", "dim_product"),
+      ("product_category_key", "dim_product_category"), ("employee_key", "dim_employee"),
+      ("store_key", "dim_store_location"))),
+    ("fact_inventory_valuation", "inventory_valuation_key",
+     ("valuation_id", "counted_by_employee_key", "extended_by_employee_key"),
+     (("date_key", "dim_date"), ("product_key", "dim_product"),
+      ("product_category_key", "dim_product_category"), ("store_key", "dim_store_location"))),
+)
+
+AUDIT_FACTS = f"""{MART_CTES}
+SELECT t AS model_name, column_name, check_name, failures, failures = 0 AS passed FROM (
+""" + "\nUNION ALL ".join(
+    part for fact, key, nn, rels in _FACT_TESTS_SQL
+    for part in [_unique_sql(fact, fact, key), _not_null_sql(fact, fact, key)]
+    + [_not_null_sql(fact, fact, c) for c in nn]
+    + [_not_null_sql(fact, fact, c) for c, _ in rels]
+    + [_relationship_sql(fact, fact, c, p) for c, p in rels]) + ")"
+
+DUPLICATE_BUSINESS_KEYS = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {c} AS key_value, count(*) AS occurrences FROM {t} "
+    f"WHERE {c} IS NOT NULL GROUP BY 2 HAVING count(*) > 1"
+    for t, c, unique in _SOURCE_TESTS if unique)
+
+FACT_GRAIN_VIOLATIONS = f"""{MART_CTES}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{fact}' AS fact_name, {key} AS fact_key, CAST(sum(c) AS BIGINT) AS copies, "
+    f"count(*) AS distinct_rows FROM (SELECT *, count(*) AS c FROM {fact} GROUP BY ALL) "
+    f"GROUP BY 2 HAVING sum(c) > 1"
+    for fact, key, _, _ in _FACT_TESTS_SQL)
+
+_DOCS = (
+    ("sales_order_lines", "sales_order_headers", "order_ticket_number", "net_sales_amount"),
+    ("purchase_order_lines", "purchase_order_headers", "po_number", "net_purchase_amount"),
+    ("inventory_valuation_lines", "inventory_valuation_headers", "valuation_id",
+     "inventory_value"),
+)
+
+LINES_WITHOUT_HEADER = "\nUNION ALL ".join(
+    f"SELECT '{lines}' AS table_name, l.{num} AS document_number, count(*) AS orphan_lines, "
+    f"CAST(sum(l.{amount}) AS DECIMAL(20,2)) AS orphan_amount FROM {lines} l "
+    f"WHERE l.{num} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {headers} h "
+    f"WHERE h.{num} = l.{num}) GROUP BY 2"
+    for lines, headers, num, amount in _DOCS)
+
+HEADERS_WITHOUT_LINES = "\nUNION ALL ".join(
+    f"SELECT DISTINCT '{headers}' AS table_name, h.{num} AS document_number FROM {headers} h "
+    f"WHERE h.{num} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {lines} l WHERE l.{num} = h.{num})"
+    for lines, headers, num, _ in _DOCS)
+
+EMPLOYEE_IDENTITY_CONFLICTS = """
+WITH pairs AS (SELECT employee_id, employee_name FROM purchase_order_headers
+               UNION ALL SELECT employee_id, employee_name FROM sales_order_headers),
+inv AS (SELECT name, count(*) AS c FROM (
+          SELECT counted_by AS name FROM inventory_valuation_headers
+          UNION ALL SELECT extended_by FROM inventory_valuation_headers
+          WHERE extended_by IS DISTINCT FROM counted_by)
+        WHERE name IS NOT NULL GROUP BY 1),
+names AS (SELECT employee_name, count(DISTINCT employee_id) AS variants, count(*) AS r
+          FROM pairs WHERE employee_name IS NOT NULL GROUP BY 1
+          HAVING count(DISTINCT employee_id) >= 2)
+SELECT 'id_with_names' AS kind, employee_id AS value, count(DISTINCT employee_name) AS variants,
+       count(*) AS header_rows
+FROM pairs WHERE employee_id IS NOT NULL GROUP BY employee_id
+HAVING count(DISTINCT employee_name) >= 2
+UNION ALL
+SELECT 'name_with_ids', n.employee_name, n.variants, n.r + coalesce(inv.c, 0)
+FROM names n LEFT JOIN inv ON inv.name = n.employee_name"""
+
+
+def _arithmetic_sql(table: str, doc: str, qty: str, net: str) -> str:
+    measures = (qty, "unit_price", "extended_price", "discount_amount", net)
+    missing = " OR ".join(f"{m} IS NULL" for m in measures)
+    return f"""
+SELECT {doc}, line_number, problem, expected_extended, expected_net FROM (
+  SELECT {doc}, line_number,
+         CASE WHEN {missing} THEN 'missing_value'
+              WHEN extended_price <> round(unit_price * {qty}, 2) THEN 'extended'
+              WHEN {net} <> extended_price - discount_amount THEN 'net' END AS problem,
+         CAST(round(unit_price * {qty}, 2) AS DECIMAL(20,2)) AS expected_extended,
+         CAST(extended_price - discount_amount AS DECIMAL(20,2)) AS expected_net
+  FROM {table})
+WHERE problem IS NOT NULL"""
+
+
+SALES_LINE_ARITHMETIC_CHECK = _arithmetic_sql("sales_order_lines", "order_ticket_number",
+                                              "quantity_sold", "net_sales_amount")
+PURCHASE_LINE_ARITHMETIC_CHECK = _arithmetic_sql("purchase_order_lines", "po_number",
+                                                 "quantity_ordered", "net_purchase_amount")
+
+INVENTORY_VALUATION_CHECK = """
+SELECT valuation_id, item_primary_key, inventory_value, expected_value,
+       CAST(inventory_value - expected_value AS DECIMAL(22,2)) AS difference
+FROM (SELECT *, CAST(round(item_amount * item_unit_value, 2) AS DECIMAL(21,2)) AS expected_value
+      FROM inventory_valuation_lines)
+WHERE expected_value IS NULL OR inventory_value IS NULL OR inventory_value <> expected_value"""
+
+_LINE_COLS = ("order_ticket_number, line_number, menu_item_pos_code, menu_item_name, category, "
+              "subcategory, quantity_sold, unit_price, extended_price, discount_amount, "
+              "net_sales_amount")
+
+DEDUPE_SALES_LINES = f"SELECT {_LINE_COLS}, count(*) AS copies FROM sales_order_lines GROUP BY ALL"
+
+RENUMBER_ORDER_LINES = """
+SELECT order_ticket_number,
+       row_number() OVER (PARTITION BY order_ticket_number
+                          ORDER BY line_number ASC NULLS FIRST,
+                                   menu_item_pos_code ASC NULLS FIRST,
+                                   quantity_sold ASC NULLS FIRST, unit_price ASC NULLS FIRST,
+                                   extended_price ASC NULLS FIRST,
+                                   discount_amount ASC NULLS FIRST,
+                                   net_sales_amount ASC NULLS FIRST,
+                                   menu_item_name ASC NULLS FIRST) AS new_line_number,
+       line_number, menu_item_pos_code
+FROM sales_order_lines"""
+
+QUARANTINE_SALES_LINES = f"""
+WITH f AS (
+  SELECT {_LINE_COLS},
+         CASE WHEN NOT EXISTS (SELECT 1 FROM sales_order_headers h
+                               WHERE h.order_ticket_number = l.order_ticket_number)
+                THEN 'no_header'
+              WHEN quantity_sold IS NULL OR unit_price IS NULL OR extended_price IS NULL
+                   OR discount_amount IS NULL OR net_sales_amount IS NULL THEN 'null_amount'
+              WHEN NOT EXISTS (SELECT 1 FROM menu_item_snapshots m
+                               WHERE m.pos_code = l.menu_item_pos_code) THEN 'unknown_pos_code'
+         END AS reason
+  FROM sales_order_lines l),
+ok AS (SELECT {_LINE_COLS}, row_number() OVER (PARTITION BY {_LINE_COLS}) AS rn
+       FROM f WHERE reason IS NULL)
+SELECT {_LINE_COLS}, reason FROM f WHERE reason IS NOT NULL
+UNION ALL
+SELECT {_LINE_COLS}, 'duplicate_row' FROM ok WHERE rn > 1"""
+
+REFERENCE_SQL.update({
+    "audit_sources": AUDIT_SOURCES,
+    "audit_facts": AUDIT_FACTS,
+    "duplicate_business_keys": DUPLICATE_BUSINESS_KEYS,
+    "fact_grain_violations": FACT_GRAIN_VIOLATIONS,
+    "lines_without_header": LINES_WITHOUT_HEADER,
+    "headers_without_lines": HEADERS_WITHOUT_LINES,
+    "employee_identity_conflicts": EMPLOYEE_IDENTITY_CONFLICTS,
+    "sales_line_arithmetic_check": SALES_LINE_ARITHMETIC_CHECK,
+    "purchase_line_arithmetic_check": PURCHASE_LINE_ARITHMETIC_CHECK,
+    "inventory_valuation_check": INVENTORY_VALUATION_CHECK,
+    "dedupe_sales_lines": DEDUPE_SALES_LINES,
+    "renumber_order_lines": RENUMBER_ORDER_LINES,
+    "quarantine_sales_lines": QUARANTINE_SALES_LINES,
+})
