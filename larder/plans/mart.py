@@ -46,13 +46,14 @@ class StarSchema:
         calendar: tuple[str | dt.date, str | dt.date],
         materialize_lookups: bool = True,
         broadcast_rows: int = BROADCAST_ROW_LIMIT,
+        models: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.raw = dict(raw)
         self.calendar = calendar
         self.materialize_lookups = materialize_lookups
         self.broadcast_rows = broadcast_rows
-        self._models: dict[str, DataFrame] = {}
+        self._models: dict[str, DataFrame] = dict(models or {})
         self._lookups: dict[str, DataFrame] = {}
 
     def staging(self, name: str) -> DataFrame:
@@ -130,8 +131,41 @@ class StarSchema:
         return self._models[name]
 
     def model(self, name: str) -> DataFrame:
+        """Any of the twenty models by name."""
         if name in STAGING_MODELS:
             return self.staging(name)
         if name in FACT_NAMES:
             return self.fact(name)
         return self.dimension(name)
+
+
+def publish_mart(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    calendar: tuple[str | dt.date, str | dt.date],
+    location: str,
+    database: str | None = "analytics",
+) -> dict[str, str]:
+    """Build all twenty models and publish each as a table; returns model -> files path.
+
+    Staging models and dimensions are written first.  The facts are then built from
+    the dimensions as written: their sizes are known exactly, so the lookups are
+    broadcast or shuffled on facts, not estimates, and the fact build does not
+    recompute them.  Each model is replaced whole as a new committed version, so a
+    rerun, or a rerun after a stop, never appends or duplicates rows.  With
+    ``database`` every model is registered as ``database.<model>``.
+    """
+    from larder.sources.tables import publish, register
+
+    first = StarSchema(spark, raw, calendar)
+    paths: dict[str, str] = {}
+    for name in (*STAGING_MODELS, *DIMENSION_NAMES):
+        paths[name] = publish(first.model(name), location, name)
+    written = {name: spark.read.parquet(path) for name, path in paths.items()}
+    second = StarSchema(spark, raw, calendar, materialize_lookups=False, models=written)
+    for name in FACT_NAMES:
+        paths[name] = publish(second.fact(name), location, name)
+    if database:
+        for name, path in paths.items():
+            register(spark, database, name, path, f"{location.rstrip('/')}/_catalog")
+    return paths

@@ -809,3 +809,11 @@ REFERENCE_SQL.update({
     "renumber_order_lines": RENUMBER_ORDER_LINES,
     "quarantine_sales_lines": QUARANTINE_SALES_LINES,
 })
+
+BUILD_MART = f"""{MART_CTES}
+""" + "\nUNION ALL ".join(f"SELECT '{name}' AS model_name, count(*) AS row_count FROM {name}"
+                          for name in MODEL_SQL)
+
+WRITE_EXTRACTS = "SELECT * FROM sales_order_lines"
+
+REFERENCE_SQL.update({"build_mart": BUILD_MART, "write_extracts": WRITE_EXTRACTS})
