@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MONTH_STEP = F.expr("INTERVAL 1 MONTH")
 
 
 def state_intervals(
@@ -50,7 +49,7 @@ def month_buckets(intervals: DataFrame) -> DataFrame:
     """
     last_day = F.coalesce(F.date_sub("valid_to", 1), F.col("valid_from"))
     return intervals.withColumn("_bucket", F.explode(F.sequence(
-        F.trunc("valid_from", "month"), F.trunc(last_day, "month"), MONTH_STEP)))
+        F.trunc("valid_from", "month"), F.trunc(last_day, "month"), F.expr("INTERVAL 1 MONTH"))))
 
 
 def last_buckets(intervals: DataFrame, key: str) -> DataFrame:

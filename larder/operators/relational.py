@@ -17,13 +17,20 @@ def bounded_broadcast(
 ) -> DataFrame:
     """Return ``table`` marked for broadcast only when it holds at most ``max_rows`` rows.
 
-    With ``materialize`` the table is first checkpointed to the shared checkpoint
-    folder, so it is computed once, its lineage is cut and a lost executor does not
-    force a recomputation of its inputs.  The row count is taken with a limit, so a
-    large table is never fully counted just to learn that it is large.
+    With ``materialize`` the table is first written once as Parquet to a new folder
+    under the shared checkpoint folder and read back: it is computed a single time,
+    its lineage is cut (a lost executor re-reads the files instead of recomputing the
+    inputs) and Spark knows its exact size.  The row count then comes from the Parquet
+    footers, taken with a limit so a large table is never fully counted.  A table over
+    the limit is left to Spark's own size-based choice, a shuffle join beyond it.
     """
     if materialize:
-        table = table.checkpoint(eager=True)
+        from larder.session import fresh_location
+
+        spark = table.sparkSession
+        path = fresh_location(spark, "lookups")
+        table.write.parquet(path)
+        table = spark.read.parquet(path)
     small = table.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(table) if small else table
 

@@ -15,7 +15,6 @@ from larder.functions import band, in_flag
 from larder.operators.relational import attach_headers, with_calendar
 from larder.plans.dimensions import CLOSED, MEAL_BANDS, PEAK_HOURS
 
-TS = F.col("order_timestamp")
 TICKET = "order_ticket_number"
 TOTAL = "decimal(20,2)"
 
@@ -34,8 +33,8 @@ def _ratio(num: F.Column, den: F.Column) -> F.Column:
 def daily_sales_by_channel(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Tickets, net sales and discounts per day and raw channel text."""
     sold = _sold(lines, headers, ["net_sales_amount", "discount_amount"],
-                 ["order_timestamp", "order_channel"]).where(TS.isNotNull())
-    return sold.groupBy(TS.cast("date").alias("sales_date"), "order_channel").agg(
+                 ["order_timestamp", "order_channel"]).where(F.col("order_timestamp").isNotNull())
+    return sold.groupBy(F.col("order_timestamp").cast("date").alias("sales_date"), "order_channel").agg(
         F.count_distinct(TICKET).alias("tickets"),
         F.sum("net_sales_amount").alias("net_sales"),
         F.sum("discount_amount").alias("discount_amount"),
@@ -45,8 +44,8 @@ def daily_sales_by_channel(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def hourly_sales_by_meal_period(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Tickets, lines and net sales per store, meal period and peak flag of the hour."""
     sold = _sold(lines, headers, ["net_sales_amount"], ["order_timestamp", "store_id"]).where(
-        TS.isNotNull())
-    hour = F.hour(TS)
+        F.col("order_timestamp").isNotNull())
+    hour = F.hour(F.col("order_timestamp"))
     return sold.groupBy(
         "store_id",
         band(hour, MEAL_BANDS, CLOSED).alias("meal_period"),
@@ -73,7 +72,7 @@ def discount_rate_by_employee(lines: DataFrame, headers: DataFrame) -> DataFrame
 
 def _tickets(headers: DataFrame, cols: tuple[str, ...], required: tuple[str, ...] = ()) -> DataFrame:
     """One row per ticket number with a timestamp; repeated ticket rows are copies."""
-    dated = headers.where(TS.isNotNull())
+    dated = headers.where(F.col("order_timestamp").isNotNull())
     for c in required:
         dated = dated.where(F.col(c).isNotNull())
     return dated.groupBy(TICKET).agg(*[F.max(c).alias(c) for c in ("order_timestamp", *cols)])
@@ -92,7 +91,7 @@ def average_ticket_by_channel_month(lines: DataFrame, headers: DataFrame) -> Dat
     """
     tickets = _tickets(headers, ("order_channel",)).join(_ticket_totals(lines), TICKET, "left")
     agg = tickets.groupBy(
-        F.year(TS).alias("year_number"), F.month(TS).alias("month_number"), "order_channel",
+        F.year(F.col("order_timestamp")).alias("year_number"), F.month(F.col("order_timestamp")).alias("month_number"), "order_channel",
     ).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.sum(F.coalesce(F.col("ticket_total"), F.lit(0))).cast(TOTAL).alias("net_sales"),
@@ -112,7 +111,7 @@ def approx_ticket_value_quantiles(
     tickets = _tickets(headers, ("store_id",), ("store_id",)).join(totals, TICKET, "inner")
     q = F.percentile_approx(F.col("ticket_total").cast("double"), [0.5, 0.9], accuracy)
     agg = tickets.groupBy(
-        "store_id", F.year(TS).alias("year_number"), F.month(TS).alias("month_number"),
+        "store_id", F.year(F.col("order_timestamp")).alias("year_number"), F.month(F.col("order_timestamp")).alias("month_number"),
     ).agg(F.count(F.lit(1)).alias("tickets"), q.alias("_q"))
     return agg.select("store_id", "year_number", "month_number", "tickets",
                       F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
@@ -123,9 +122,9 @@ def approx_distinct_tickets_per_item(
 ) -> DataFrame:
     """Approximate distinct tickets per POS code and month (HyperLogLog++ sketches)."""
     sold = _sold(lines, headers, ["menu_item_pos_code"], ["order_timestamp"]).where(
-        TS.isNotNull() & F.col("menu_item_pos_code").isNotNull())
+        F.col("order_timestamp").isNotNull() & F.col("menu_item_pos_code").isNotNull())
     return sold.groupBy(
-        "menu_item_pos_code", F.year(TS).alias("year_number"), F.month(TS).alias("month_number"),
+        "menu_item_pos_code", F.year(F.col("order_timestamp")).alias("year_number"), F.month(F.col("order_timestamp")).alias("month_number"),
     ).agg(F.approx_count_distinct(TICKET, rsd).cast("double").alias("tickets_estimate"))
 
 
@@ -139,8 +138,8 @@ def top_menu_items_by_store_month(
     """
     sold = _sold(lines, headers, ["menu_item_pos_code", "net_sales_amount", "quantity_sold"],
                  ["order_timestamp", "store_id"]).where(
-        TS.isNotNull() & F.col("store_id").isNotNull() & F.col("menu_item_pos_code").isNotNull())
-    month = ["store_id", F.year(TS).alias("year_number"), F.month(TS).alias("month_number")]
+        F.col("order_timestamp").isNotNull() & F.col("store_id").isNotNull() & F.col("menu_item_pos_code").isNotNull())
+    month = ["store_id", F.year(F.col("order_timestamp")).alias("year_number"), F.month(F.col("order_timestamp")).alias("month_number")]
     agg = sold.groupBy(*month, "menu_item_pos_code").agg(
         F.coalesce(F.sum("net_sales_amount"), F.lit(0)).cast(TOTAL).alias("net_sales"),
         F.sum("quantity_sold").alias("quantity"),
