@@ -68,11 +68,20 @@ def _pending(batches: DataFrame, seq: str, through: int | None,
     return pending.where(F.col(seq) <= last), int(last)
 
 
+def _key_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list:
+    """Join condition on ``key`` where NULL matches NULL; ``right`` holds ``_<k>``."""
+    return [left[k].eqNullSafe(right[f"_{k}"]) for k in key]
+
+
 def _replace(current: DataFrame, batch_rows: DataFrame, winners: DataFrame,
              key: Sequence[str], seq: str) -> DataFrame:
+    """Rows of keys no pending batch carries, plus each key's rows from its last batch.
+    A NULL key is a key like any other."""
     cols = current.columns
-    fresh = batch_rows.join(winners, list(key), "inner").where(F.col(seq) == F.col("_winner"))
-    kept = current.join(winners.select(*key), list(key), "left_anti")
+    won = winners.select(*[F.col(k).alias(f"_{k}") for k in key], "_winner")
+    fresh = batch_rows.join(won, _key_match(batch_rows, won, key), "inner").where(
+        F.col(seq) == F.col("_winner"))
+    kept = current.join(won, _key_match(current, won, key), "left_anti")
     return kept.select(*cols).unionByName(fresh.select(*cols).distinct())
 
 

@@ -77,6 +77,8 @@ def daily_store_sales_changes(line_stream: DataFrame, headers: DataFrame) -> Dat
 def _upsert_result(location: str, name: str):
     """foreachBatch sink replacing the changed (store, day) rows of the result table.
 
+    Keys match NULL to NULL, so tickets without a store keep a single running row.
+
     A batch id already committed is skipped, so a replayed micro-batch is harmless.
     """
     from larder.sources.incremental import applied_through, commit_progress
@@ -91,7 +93,9 @@ def _upsert_result(location: str, name: str):
             merged = changes
         else:
             current = tables.read_table(spark, location, name)
-            merged = current.join(changes.select(*key), key, "left_anti").unionByName(changes)
+            changed = changes.select(*[F.col(k).alias(f"_{k}") for k in key])
+            same = [current[k].eqNullSafe(changed[f"_{k}"]) for k in key]
+            merged = current.join(changed, same, "left_anti").unionByName(changes)
         version = tables.write_version(merged.select("store_id", "sales_date", "lines",
                                                      "tickets", "net_sales"), location, name)
         commit_progress(spark, location, name, version, batch_id)

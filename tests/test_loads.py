@@ -97,13 +97,15 @@ def test_merge_batches_equals_sequential_replacement(spark, scratch):
         (30, [("k4", "e", 5), ("k1", "late", 6)]),                    # arrives late: seq 30 < 40
         (50, [("k2", "c", 3), ("k3", None, None)]),                   # batch 20 delivered again
         (60, [("k5", "f", 7), ("k5", "g", 8)]),                       # two rows of one key
+        (70, [(None, "n", 9)]),                                       # a NULL key
+        (80, [(None, "m", 10), (None, "m", 10)]),                     # replaces the NULL key
     ]
     rows = [(k, v, n, seq) for seq, rs in batches for (k, v, n) in rs]
     df = spark.createDataFrame(rows, "k string, v string, n int, seq bigint")
     location = f"{scratch}/target"
     assert merge_batches(spark, location, "t", df, ["k"], "seq", max_batches=2) == 20
-    assert merge_batches(spark, location, "t", df, ["k"], "seq") == 60
-    assert merge_batches(spark, location, "t", df, ["k"], "seq") == 60  # rerun changes nothing
+    assert merge_batches(spark, location, "t", df, ["k"], "seq") == 80
+    assert merge_batches(spark, location, "t", df, ["k"], "seq") == 80  # rerun changes nothing
     got = sorted((tuple(r) for r in tables.read_table(spark, location, "t").collect()), key=repr)
     assert got == _apply_in_order(batches, 1)
 
