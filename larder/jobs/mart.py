@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.jobs.common import star_schema
+from larder.jobs.common import CALENDAR_END, CALENDAR_START, star_schema
+from larder.plans import checks
+from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, MODEL_NAMES, publish_mart
+from larder.session import stable_location
+from larder.sources.raw import open_sources
+from larder.sources.tables import publish_all, register
 
 
 def _model(name: str):
@@ -46,23 +52,15 @@ def build_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     tables as written.  Models are replaced whole, so a second run gives the same
     models and counts.
     """
-    from larder.jobs.common import CALENDAR_END, CALENDAR_START
-    from larder.plans import checks
-    from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, MODEL_NAMES, publish_mart
-    from larder.session import stable_location
-    from larder.sources.raw import open_sources
-    from larder.sources.tables import publish, register
-    from pyspark.sql import functions as F
-
     raw = open_sources(spark, source_dir)
     location = stable_location(spark, "analytics")
     paths = publish_mart(spark, raw, (CALENDAR_START, CALENDAR_END), location)
     facts = {f: spark.read.parquet(paths[f]) for f in FACT_NAMES}
     dims = {d: spark.read.parquet(paths[d]) for d in DIMENSION_NAMES}
-    for name, report in (("audit_sources", checks.audit_sources(raw)),
-                         ("audit_facts", checks.audit_facts(facts, dims))):
-        register(spark, "analytics", name, publish(report, location, name),
-                 f"{location}/_catalog")
+    audits = publish_all({"audit_sources": checks.audit_sources(raw),
+                          "audit_facts": checks.audit_facts(facts, dims)}, location)
+    for name, path in audits.items():
+        register(spark, "analytics", name, path, f"{location}/_catalog")
     counts = None
     for name in MODEL_NAMES:
         c = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(

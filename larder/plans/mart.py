@@ -148,24 +148,23 @@ def publish_mart(
 ) -> dict[str, str]:
     """Build all twenty models and publish each as a table; returns model -> files path.
 
-    Staging models and dimensions are written first.  The facts are then built from
+    Staging models and dimensions are written first, side by side as concurrent Spark
+    jobs, since none reads another's output.  The facts are then built from
     the dimensions as written: their sizes are known exactly, so the lookups are
     broadcast or shuffled on facts, not estimates, and the fact build does not
     recompute them.  Each model is replaced whole as a new committed version, so a
     rerun, or a rerun after a stop, never appends or duplicates rows.  With
     ``database`` every model is registered as ``database.<model>``.
     """
-    from larder.sources.tables import publish, register
+    from larder.sources.tables import publish_all, register
 
     first = StarSchema(spark, raw, calendar)
-    paths: dict[str, str] = {}
-    for name in (*STAGING_MODELS, *DIMENSION_NAMES):
-        paths[name] = publish(first.model(name), location, name)
+    paths = publish_all({name: first.model(name) for name in (*STAGING_MODELS, *DIMENSION_NAMES)},
+                        location)
     written = {name: spark.read.parquet(path) for name, path in paths.items()}
     second = StarSchema(spark, raw, calendar, materialize_lookups=False, models=written)
-    for name in FACT_NAMES:
-        paths[name] = publish(second.fact(name), location, name)
+    paths.update(publish_all({name: second.fact(name) for name in FACT_NAMES}, location))
     if database:
-        for name, path in paths.items():
-            register(spark, database, name, path, f"{location.rstrip('/')}/_catalog")
+        for name in MODEL_NAMES:
+            register(spark, database, name, paths[name], f"{location.rstrip('/')}/_catalog")
     return paths

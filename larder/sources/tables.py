@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,3 +86,30 @@ def register(spark: SparkSession, database: str, name: str, path: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{database_location}'")
     spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
     spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{path}'")
+
+
+# Jobs submitted at once by ``publish_all``.  Each publish is its own Spark job; running
+# several side by side keeps the cluster busy when single tables are small, and the
+# scheduler shares executors between them when they are large.
+CONCURRENT_PUBLISHES = 8
+
+
+def publish_all(tables_by_name: Mapping[str, DataFrame], location: str,
+                partition_by: Mapping[str, tuple[str, ...]] | None = None,
+                workers: int = CONCURRENT_PUBLISHES) -> dict[str, str]:
+    """Publish independent tables concurrently; returns name -> path of the new version.
+
+    Every table is committed on its own, so if one write fails the others are still
+    published, and the first error is raised after all writes have finished.
+    """
+    parts = partition_by or {}
+    jobs: dict[str, Callable[[], str]] = {
+        name: (lambda df=df, name=name: publish(df, location, name, parts.get(name, ())))
+        for name, df in tables_by_name.items()
+    }
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {name: f.result() for name, f in futures.items()}
