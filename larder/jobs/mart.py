@@ -9,7 +9,8 @@ from larder.jobs.common import CALENDAR_END, CALENDAR_START, star_schema
 from larder.plans import checks
 from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, MODEL_NAMES, publish_mart
 from larder.session import stable_location
-from larder.sources.raw import open_sources
+from larder.schemas import RAW_TABLES
+from larder.sources.raw import open_sources, raw_path
 from larder.sources.tables import publish_all, register
 
 
@@ -48,22 +49,26 @@ def build_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish all twenty models in the ``analytics`` namespace, then run the
     declared source and fact tests and publish their results too.
 
+    Staging models become views over the raw files; dimensions and facts are written
+    as versioned tables.
+
     Returns (model_name, row_count) for every published model, counted from the
     tables as written.  Models are replaced whole, so a second run gives the same
     models and counts.
     """
     raw = open_sources(spark, source_dir)
     location = stable_location(spark, "analytics")
-    paths = publish_mart(spark, raw, (CALENDAR_START, CALENDAR_END), location)
+    paths = publish_mart(spark, raw, (CALENDAR_START, CALENDAR_END), location,
+                         raw_paths={t: raw_path(source_dir, t) for t in RAW_TABLES})
     facts = {f: spark.read.parquet(paths[f]) for f in FACT_NAMES}
     dims = {d: spark.read.parquet(paths[d]) for d in DIMENSION_NAMES}
     audits = publish_all({"audit_sources": checks.audit_sources(raw),
                           "audit_facts": checks.audit_facts(facts, dims)}, location)
     for name, path in audits.items():
-        register(spark, "analytics", name, path, f"{location}/_catalog")
+        register(spark, "analytics", name, path)
     counts = None
     for name in MODEL_NAMES:
-        c = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
+        c = spark.table(f"analytics.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("model_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -145,26 +145,41 @@ def publish_mart(
     calendar: tuple[str | dt.date, str | dt.date],
     location: str,
     database: str | None = "analytics",
+    raw_paths: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
-    """Build all twenty models and publish each as a table; returns model -> files path.
-
-    Staging models and dimensions are written first, side by side as concurrent Spark
-    jobs, since none reads another's output.  The facts are then built from
-    the dimensions as written: their sizes are known exactly, so the lookups are
-    broadcast or shuffled on facts, not estimates, and the fact build does not
-    recompute them.  Each model is replaced whole as a new committed version, so a
+    """Build all twenty models and publish each under its name.
+
+    With ``raw_paths`` (raw table -> Parquet path) and a ``database``, the staging
+    models, which are row-for-row renames and casts, are published as catalog views
+    over the raw files, so no copy of the raw data is written.  Otherwise they are
+    written as tables like the rest.  Staging tables and dimensions are written side by
+    side as concurrent Spark jobs, since none reads another's output.  The facts are
+    then built from the dimensions as written: their sizes are known exactly, so the
+    lookups are broadcast or shuffled on facts, not estimates, and the fact build does
+    not recompute them.  Each table is replaced whole as a new committed version, so a
     rerun, or a rerun after a stop, never appends or duplicates rows.  With
     ``database`` every model is registered as ``database.<model>``.
+
+    Returns model -> files path for the models written as tables.
     """
-    from larder.sources.tables import publish_all, register
+    from larder.plans.staging import staging_view_sql
+    from larder.sources.tables import ensure_database, publish_all, register, unregister
 
+    as_views = bool(raw_paths) and bool(database)
     first = StarSchema(spark, raw, calendar)
-    paths = publish_all({name: first.model(name) for name in (*STAGING_MODELS, *DIMENSION_NAMES)},
-                        location)
+    written_first = (*DIMENSION_NAMES,) if as_views else (*STAGING_MODELS, *DIMENSION_NAMES)
+    paths = publish_all({name: first.model(name) for name in written_first}, location)
     written = {name: spark.read.parquet(path) for name, path in paths.items()}
     second = StarSchema(spark, raw, calendar, materialize_lookups=False, models=written)
     paths.update(publish_all({name: second.fact(name) for name in FACT_NAMES}, location))
     if database:
-        for name in MODEL_NAMES:
-            register(spark, database, name, paths[name], f"{location.rstrip('/')}/_catalog")
+        ensure_database(spark, database, f"{location.rstrip('/')}/_catalog")
+        if as_views:
+            for name, (source, _) in STAGING_MODELS.items():
+                path = raw_paths[source].replace("`", "``")
+                unregister(spark, database, name)
+                spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS "
+                          + staging_view_sql(name, f"parquet.`{path}`"))
+        for name, path in paths.items():
+            register(spark, database, name, path)
     return paths

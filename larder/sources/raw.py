@@ -30,9 +30,14 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def raw_path(location: str, name: str) -> str:
+    """Where raw table ``name`` is stored under a source folder."""
+    return f"{location.rstrip('/')}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, location: str, name: str, spread: bool = True) -> DataFrame:
     """One raw table stored as ``<location>/<name>.parquet``, read with its fixed schema."""
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{location.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(location, name))
     return spread_thin_scan(df) if spread else df
 
 

@@ -80,14 +80,27 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(version_path(location, name, version))
 
 
+def ensure_database(spark: SparkSession, database: str, database_location: str) -> None:
+    """Create catalog namespace ``database`` (stored at ``database_location``) if missing."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{database_location}'")
+
+
 def register(spark: SparkSession, database: str, name: str, path: str,
-             database_location: str) -> None:
+             database_location: str | None = None) -> None:
     """Make a published version queryable as ``database.name`` in the session catalog."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{database_location}'")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    if database_location:
+        ensure_database(spark, database, database_location)
+    unregister(spark, database, name)
     spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{path}'")
 
 
+def unregister(spark: SparkSession, database: str, name: str) -> None:
+    """Remove the catalog entry ``database.name``, table or view; files are kept."""
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        kind = spark.catalog.getTable(f"{database}.{name}").tableType
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {database}.{name}")
+
+
 # Jobs submitted at once by ``publish_all``.  Each publish is its own Spark job; running
 # several side by side keeps the cluster busy when single tables are small, and the
 # scheduler shares executors between them when they are large.
