@@ -21,8 +21,8 @@ def audit_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forty-three declared fact checks with failure counts."""
     mart = star_schema(spark, source_dir)
     facts = {f: mart.fact(f) for f in FACT_NAMES}
-    dims = {d: mart.dimension(d) for d in checks.KEY_DIMENSION.values()}
-    return checks.audit_facts(facts, dims)
+    dims = {d: mart.lookup(d) for d in checks.KEY_DIMENSION.values()}
+    return checks.audit_facts(facts, dims, dims_written=True)
 
 
 def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:

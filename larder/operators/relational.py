@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,21 @@ def bounded_broadcast(
     return F.broadcast(table) if small else table
 
 
+def bounded_broadcast_all(
+    tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT,
+    materialize: bool = True, workers: int = 8,
+) -> dict[str, DataFrame]:
+    """``bounded_broadcast`` for several independent tables, prepared as concurrent
+    Spark jobs (each write and count is a small job; side by side they share the
+    cluster instead of waiting for each other)."""
+    if len(tables) <= 1:
+        return {k: bounded_broadcast(t, max_rows, materialize) for k, t in tables.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tables))) as pool:
+        futures = {k: pool.submit(bounded_broadcast, t, max_rows, materialize)
+                   for k, t in tables.items()}
+    return {k: f.result() for k, f in futures.items()}
+
+
 def attach_headers(lines: DataFrame, headers: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Inner join of document lines to their headers.
 

@@ -59,14 +59,20 @@ def audit_sources(raw: Mapping[str, DataFrame]) -> DataFrame:
     return stack_sources(*parts)
 
 
-def audit_facts(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
-    """The forty-three fact checks as (model_name, column_name, check_name, failures, passed)."""
+def audit_facts(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
+                dims_written: bool = True) -> DataFrame:
+    """The forty-three fact checks as (model_name, column_name, check_name, failures, passed).
+
+    ``dims_written`` says the dimensions are read from written tables (published, or
+    lookups already materialized), so their key sets need not be written again.
+    """
     parts = []
     for fact, key, not_null, related in FACT_TESTS:
         rels = {c: dims[KEY_DIMENSION[c]].select(c) for c in related}
         cols = (key, *not_null, *related)
         parts.append(table_checks(facts[fact].select(*cols), fact, "model_name", (key,),
-                                  (key, *not_null, *related), rels))
+                                  (key, *not_null, *related), rels,
+                                  materialize_parents=not dims_written))
     return stack_sources(*parts)
 
 

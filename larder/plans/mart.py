@@ -15,7 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.relational import BROADCAST_ROW_LIMIT, bounded_broadcast
+from larder.operators.relational import (
+    BROADCAST_ROW_LIMIT, bounded_broadcast, bounded_broadcast_all,
+)
 from larder.plans import dimensions as D
 from larder.plans import facts as FX
 from larder.plans.staging import STAGING_MODELS
@@ -105,6 +107,12 @@ class StarSchema:
         return self._lookups[name]
 
     def _lookups_for(self, *names: str) -> dict[str, DataFrame]:
+        """Lookups for several dimensions; missing ones are prepared concurrently."""
+        missing = {n: self.dimension(n) for n in names
+                   if n not in self._lookups and n not in _GENERATED}
+        if missing:
+            self._lookups.update(bounded_broadcast_all(
+                missing, self.broadcast_rows, materialize=self.materialize_lookups))
         return {n: self.lookup(n) for n in names}
 
     def fact(self, name: str) -> DataFrame:
