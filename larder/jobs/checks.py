@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.jobs.common import star_schema
 from larder.plans import checks, cleaning
 from larder.plans.mart import FACT_NAMES
-from larder.session import stable_location
+from larder.session import fresh_location, stable_location
 from larder.sources.raw import open_sources
 from larder.sources.tables import publish
 
@@ -91,9 +91,13 @@ def quarantine_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     rows as written.
     """
     raw = open_sources(spark, source_dir)
-    clean, bad = cleaning.quarantine_sales_lines(raw["sales_order_lines"],
-                                                 raw["sales_order_headers"],
-                                                 raw["menu_item_snapshots"])
+    verdicts = cleaning.line_verdicts(raw["sales_order_lines"], raw["sales_order_headers"],
+                                      raw["menu_item_snapshots"])
+    # The joins and the duplicate count run once: the verdicts are written to the shared
+    # folder and both outputs are split from that copy.
+    staged = fresh_location(spark, "validated", "verdicts")
+    verdicts.write.parquet(staged)
+    clean, bad = cleaning.split_verdicts(spark.read.parquet(staged))
     where = stable_location(spark, "validated")
     publish(clean, where, "sales_order_lines_clean")
     bad_path = publish(bad, where, "sales_order_lines_quarantine")

@@ -33,17 +33,14 @@ def renumber_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_sales_lines(
-    lines: DataFrame, headers: DataFrame, snapshots: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split ticket lines into (clean, quarantined), each bad row with its first reason.
-
-    Reasons, in order: no_header (no ticket with that number), null_amount (a measure
-    is NULL), unknown_pos_code (the code is on no menu export), duplicate_row (of k
-    identical rows passing the earlier tests, k-1 are quarantined).  Clean plus
-    quarantined rows equal the input as a multiset.  Duplicates are found by
-    aggregating identical rows, then k-1 copies are regenerated, so no group of copies
-    is ever sorted or held in one task.
+def line_verdicts(lines: DataFrame, headers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every distinct validation outcome of the ticket lines, in one pass.
+
+    Columns: the line columns, ``reason`` (the first test the row fails, NULL when it
+    passes) and ``_k``.  Failed rows are kept one per input row with ``_k`` = 1; rows
+    that pass are collapsed to one row per distinct full row with ``_k`` = its number
+    of copies.  Reasons, in order: no_header (no ticket with that number), null_amount
+    (a measure is NULL), unknown_pos_code (the code is on no menu export).
     """
     cols = lines.columns
     tickets = headers.select(TICKET).distinct().withColumn("_has_header", F.lit(True))
@@ -59,15 +56,36 @@ def quarantine_sales_lines(
               .when(null_amount, F.lit("null_amount"))
               .when(F.col("_known").isNull(), F.lit("unknown_pos_code")))
     first = flagged.withColumn("reason", reason)
-    failed = first.where(F.col("reason").isNotNull()).select(*cols, "reason")
-    passed = dedupe_rows(first.where(F.col("reason").isNull()).select(*cols), "_k")
+    failed = first.where(F.col("reason").isNotNull()).select(
+        *cols, "reason", F.lit(1).cast("bigint").alias("_k"))
+    passed = dedupe_rows(first.where(F.col("reason").isNull()).select(*cols), "_k").select(
+        *cols, F.lit(None).cast("string").alias("reason"), "_k")
+    return failed.unionByName(passed)
+
+
+def split_verdicts(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) from ``line_verdicts``.  Of k identical passing rows one is
+    clean and k-1 are quarantined as duplicate_row; the copies are regenerated from the
+    count, so no group of copies is ever sorted or held in one task.  Clean plus
+    quarantined rows equal the input lines as a multiset."""
+    cols = [c for c in verdicts.columns if c not in ("reason", "_k")]
+    passed = verdicts.where(F.col("reason").isNull())
     clean = passed.select(*cols)
     repeats = passed.where(F.col("_k") > 1).select(
         *cols, F.explode(F.sequence(F.lit(2), F.col("_k").cast("int"))).alias("_copy"))
     duplicates = repeats.select(*cols, F.lit("duplicate_row").alias("reason"))
+    failed = verdicts.where(F.col("reason").isNotNull()).select(*cols, "reason")
     return clean, failed.unionByName(duplicates)
 
 
+def quarantine_sales_lines(
+    lines: DataFrame, headers: DataFrame, snapshots: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split ticket lines into (clean, quarantined), each bad row with its first reason
+    (see ``line_verdicts`` and ``split_verdicts``)."""
+    return split_verdicts(line_verdicts(lines, headers, snapshots))
+
+
 def reason_counts(quarantined: DataFrame) -> DataFrame:
     """Quarantined rows per reason."""
     return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
