@@ -70,8 +70,9 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the windows of 20 words that occur earlier in the corpus."""
-    cut = repeated_spans.remove_repeated(read_corpus(spark, source_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return repeated_spans.remove_repeated(
+        read_corpus(spark, source_dir, "documents"), keep=lambda words: F.sha2(words, 256)
+    ).withColumnRenamed("kept", "kept_sha256")
 
 
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,15 +3,15 @@
 The corpus is seen as a sparse De Bruijn graph.  Of the short word sequences in a window, the
 one with the smallest hash is its edge; all windows in a row with the same edge form a
 stretch.  Equal windows always have equal edges, so an edge that occurs once needs no more
-work.  If every occurrence of an edge lies in the same stretch of words, the path does not
-branch there, and the stretch is decided as a whole: all but its first occurrence go.  Only
-where occurrences differ are windows compared one by one by their place of origin.
+work.  A stretch that occurs before as a whole is a path without branches and goes as a whole.
+Only where an edge lies in different stretches are their windows compared one by one, and of
+equal stretches the first stands for all.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from larder.llm.tables import written
 from larder.llm.text import BASE, mixed, powers, word_hashes, words_of
 
 # Words of the short sequences that serve as edges.
-EDGE_WORDS = 4
+EDGE_WORDS = 8
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 STRETCH = "array<struct<edge:bigint,stretch:bigint,start:bigint,count:bigint>>"
 WINDOW = "array<struct<start:bigint,window_hash:bigint>>"
@@ -95,7 +95,7 @@ def window_hashes(text: Column, runs: Column, window: int) -> Column:
 
 def without_windows(text: Column, runs: Column, window: int) -> Column:
     """``text`` without the words covered by the windows of ``runs``: n_words, n_removed and
-    SHA-256 of the words that stay, joined by single spaces; and those words as ``kept``."""
+    ``kept``, the words that stay joined by single spaces."""
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         rows = []
@@ -117,53 +117,63 @@ def without_windows(text: Column, runs: Column, window: int) -> Column:
 
 
 def remove_repeated(docs: DataFrame, window: int = 20, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_words, n_removed, kept (text).
+                    text_col: str = "text", keep: Callable[[Column], Column] = lambda words: words,
+                    ) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_words, n_removed, kept.
 
     A word goes if a window of ``window`` words covers it whose words also start earlier, in
-    a document with a smaller id or before in the same one.  The words that stay are joined
-    by single spaces.  NULL texts have no words, and a NULL id counts as the smallest.  Of
-    rows with the same id and different texts, either may come first; rows that repeat both
-    are one document.
+    a document with a smaller id or before in the same one.  ``kept`` is what ``keep`` makes
+    of the words that stay, joined by single spaces.  NULL texts have no words, and a NULL id
+    counts as the smallest.  Of rows with the same id and different texts, either may come
+    first; rows that repeat both are one document.
     """
     key = ["id", "text_hash"]
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    ).select("*", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"),
-             F.xxhash64("text").alias("text_hash"))
+    ).select("*", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.hash("text").alias("text_hash"))
+    place, run = F.struct(*key, "start"), F.struct("start", "count")
+
     found = texts.select(*key, F.explode(text_stretches(F.col("text"), window)).alias("found"))
     found = found.select(*key, "found.*")
     often = found.groupBy("edge").count().where("count > 1").select("edge")
-    repeated = written(found.join(often, "edge").distinct(), "repeated_edges")
-
-    first = repeated.groupBy("edge").agg(
-        F.min(F.struct(*key, "start")).alias("first"), F.count("*").alias("times"),
-        (F.min("stretch") != F.max("stretch")).alias("branches")).where("times > 1")
-    later = repeated.join(first, "edge").where(
-        F.col("branches") | (F.struct(*key, "start") != F.col("first")))
-    run = F.struct("start", "count")
-    marks = later.groupBy(*key).agg(
-        F.collect_list(F.when(~F.col("branches"), run)).alias("whole"),
-        F.collect_list(F.when(F.col("branches"), run)).alias("open"))
+    repeated = written(found.join(often, "edge"), "repeated_edges")
+    # Equal stretches have the same number of windows.
+    first = written(repeated.groupBy("edge", "stretch").agg(
+        F.min(place).alias("first"), F.max("count").alias("count")), "distinct_stretches")
+    whole = repeated.join(first.drop("count"), ["edge", "stretch"]).where(place != F.col("first"))
+    branching = first.groupBy("edge").count().where("count > 1").select("edge")
+    open_runs = first.join(branching, "edge").select("first.*", "count")
+    marks = (whole.select(*key, run.alias("whole"), F.lit(None).alias("open"))
+             .unionByName(open_runs.select(*key, F.lit(None).alias("whole"), run.alias("open")))
+             .groupBy(*key).agg(F.collect_list("whole").alias("whole"),
+                                F.collect_list("open").alias("open")))
+
     none = F.array().cast("array<struct<start:bigint,count:bigint>>")
+
+    def cut(runs: Column) -> Column:
+        return without_windows(F.col("text"), runs, window)
+
+    def results(rows: DataFrame, *others: str) -> DataFrame:
+        return rows.select(*others, "doc_id", "result.n_words", "result.n_removed",
+                           keep(F.col("result.kept")).alias("kept"))
+
+    marked = texts.join(marks, key, "left").select(
+        "doc_id", *key, "text", F.coalesce("whole", none).alias("whole"),
+        F.coalesce("open", none).alias("open")).withColumn("undecided", F.size("open") > 0)
     # Only texts with windows yet to be compared are stored.
-    staged = written(texts.join(marks, key, "left").select(
-        "doc_id", *key, F.coalesce("whole", none).alias("whole"), F.coalesce("open", none).alias("open"),
-        "text").select("*", (F.size("open") > 0).alias("undecided")).select(
+    staged = written(results(marked.select(
         "doc_id", *key, "whole", "open", "undecided", F.when(F.col("undecided"), F.col("text"))
-        .alias("text"), F.when(~F.col("undecided"), without_windows(
-            F.col("text"), F.col("whole"), window)).alias("result")), "partly_cut")
+        .alias("text"), F.when(~F.col("undecided"), cut(F.col("whole"))).alias("result")),
+        *key, "whole", "open", "undecided", "text"), "partly_cut")
 
     undecided = staged.where("undecided")
-    windows = undecided.dropDuplicates(key).select(*key, F.explode(
-        window_hashes(F.col("text"), F.col("open"), window)).alias("w")).select(*key, "w.*")
-    windows = written(windows, "windows")
-    first = windows.groupBy("window_hash").agg(
-        F.min(F.struct(*key, "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    windows = written(undecided.select(*key, F.explode(
+        window_hashes(F.col("text"), F.col("open"), window)).alias("w")).select(*key, "w.*"), "windows")
+    first = windows.groupBy("window_hash").agg(F.min(place).alias("first"))
     single = F.struct("start", F.lit(1).cast("bigint").alias("count"))
-    again = windows.join(first, "window_hash").where(F.struct(*key, "start") != F.col("first"))
-    again = again.groupBy(*key).agg(F.collect_list(single).alias("single"))
-    rest = undecided.join(again, key, "left").select("doc_id", without_windows(
-        F.col("text"), F.concat("whole", F.coalesce("single", none)), window).alias("result"))
-    return (staged.where("not undecided").select("doc_id", "result").unionByName(rest)
-            .select("doc_id", "result.*"))
+    again = (windows.join(first, "window_hash").where(place != F.col("first"))
+             .groupBy(*key).agg(F.collect_list(single).alias("single")))
+    rest = undecided.join(again, key, "left").select("doc_id", cut(
+        F.concat("whole", F.coalesce("single", none))).alias("result"))
+    return (staged.where("not undecided").select("doc_id", "n_words", "n_removed", "kept")
+            .unionByName(results(rest)))
