@@ -237,7 +237,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     # A tile of a large group meets each other tile; a small group is one tile.
     others = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), tile))
-    members = (texts.join(groups.join(tiles, "component"), texts.doc_id == F.col("node"))
+    # The groups grow with the corpus, so they are never broadcast.
+    grouped = groups.join(tiles, "component").hint("merge")
+    members = (texts.join(grouped, texts.doc_id == F.col("node"))
                .select(F.col("component").alias("group"), "node", "text", tile.alias("tile"),
                        F.explode(others).alias("other"))
                .select("group", "node", "text", F.least("tile", "other").alias("tile_a"),
