@@ -8,47 +8,24 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (in rows) that is broadcast to every task.  Bigger tables are
-# joined by shuffle, where adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+from larder.session import fresh_location
 
 
-def bounded_broadcast(
-    table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True
-) -> DataFrame:
-    """Return ``table`` marked for broadcast only when it holds at most ``max_rows`` rows.
-
-    With ``materialize`` the table is first written once as Parquet to a new folder
-    under the shared checkpoint folder and read back: it is computed a single time,
-    its lineage is cut (a lost executor re-reads the files instead of recomputing the
-    inputs) and Spark knows its exact size.  The row count then comes from the Parquet
-    footers, taken with a limit so a large table is never fully counted.  A table over
-    the limit is left to Spark's own size-based choice, a shuffle join beyond it.
+def stored_lookup(table: DataFrame) -> DataFrame:
+    """``table`` written once as Parquet to a new shared folder and read back.
+
+    It is computed a single time, a lost executor rereads the files, and Spark knows their
+    size when it chooses how to join them.
     """
-    if materialize:
-        from larder.session import fresh_location
-
-        spark = table.sparkSession
-        path = fresh_location(spark, "lookups")
-        table.write.parquet(path)
-        table = spark.read.parquet(path)
-    small = table.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(table) if small else table
-
-
-def bounded_broadcast_all(
-    tables: Mapping[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT,
-    materialize: bool = True, workers: int = 8,
-) -> dict[str, DataFrame]:
-    """``bounded_broadcast`` for several independent tables, prepared as concurrent
-    Spark jobs (each write and count is a small job; side by side they share the
-    cluster instead of waiting for each other)."""
-    if len(tables) <= 1:
-        return {k: bounded_broadcast(t, max_rows, materialize) for k, t in tables.items()}
-    with ThreadPoolExecutor(max_workers=min(workers, len(tables))) as pool:
-        futures = {k: pool.submit(bounded_broadcast, t, max_rows, materialize)
-                   for k, t in tables.items()}
-    return {k: f.result() for k, f in futures.items()}
+    path = fresh_location(table.sparkSession, "lookups")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def stored_lookups(tables: Mapping[str, DataFrame], workers: int = 8) -> dict[str, DataFrame]:
+    """``stored_lookup`` for several independent tables, written by concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return dict(zip(tables, pool.map(stored_lookup, tables.values()), strict=True))
 
 
 def attach_headers(lines: DataFrame, headers: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -89,6 +66,13 @@ def with_calendar(fact: DataFrame, dim_date: DataFrame, attrs: Sequence[str]) ->
     return fact.join(F.broadcast(cal), on="date_key", how="inner")
 
 
+def summed_lines(lines: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Lines counted and ``amounts`` summed per group, with the parts of a mean unit price."""
+    return lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in amounts],
+        F.sum("unit_price").alias("_price_sum"), F.count("unit_price").alias("_price_n"))
+
+
 def drill_across(left: DataFrame, right: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Align two facts aggregated to the same grain; the left side decides which rows exist."""
     return left.join(right, on=list(grain), how="left")

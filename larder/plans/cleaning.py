@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.relational import bounded_broadcast
+from larder.operators.relational import stored_lookup
 
 TICKET = "order_ticket_number"
 SALES_MEASURES = ("quantity_sold", "unit_price", "extended_price", "discount_amount",
@@ -44,7 +44,7 @@ def line_verdicts(lines: DataFrame, headers: DataFrame, snapshots: DataFrame) ->
     """
     cols = lines.columns
     tickets = headers.select(TICKET).distinct().withColumn("_has_header", F.lit(True))
-    codes = bounded_broadcast(
+    codes = stored_lookup(
         snapshots.where(F.col("pos_code").isNotNull())
         .select(F.col("pos_code").alias("menu_item_pos_code")).distinct()
         .withColumn("_known", F.lit(True)))

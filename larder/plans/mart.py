@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.relational import (
-    BROADCAST_ROW_LIMIT, bounded_broadcast, bounded_broadcast_all,
+    stored_lookup, stored_lookups,
 )
 from larder.plans import dimensions as D
 from larder.plans import facts as FX
@@ -47,14 +47,12 @@ class StarSchema:
         raw: Mapping[str, DataFrame],
         calendar: tuple[str | dt.date, str | dt.date],
         materialize_lookups: bool = True,
-        broadcast_rows: int = BROADCAST_ROW_LIMIT,
         models: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.raw = dict(raw)
         self.calendar = calendar
         self.materialize_lookups = materialize_lookups
-        self.broadcast_rows = broadcast_rows
         self._models: dict[str, DataFrame] = dict(models or {})
         self._lookups: dict[str, DataFrame] = {}
 
@@ -95,15 +93,13 @@ class StarSchema:
         raise KeyError(name)
 
     def lookup(self, name: str) -> DataFrame:
-        """The dimension prepared for key lookups: broadcast when provably small."""
+        """The dimension prepared for key lookups; the generated calendars have a fixed size."""
         if name not in self._lookups:
             dim = self.dimension(name)
             if name in _GENERATED:
                 self._lookups[name] = F.broadcast(dim)
             else:
-                self._lookups[name] = bounded_broadcast(
-                    dim, self.broadcast_rows, materialize=self.materialize_lookups
-                )
+                self._lookups[name] = stored_lookup(dim) if self.materialize_lookups else dim
         return self._lookups[name]
 
     def _lookups_for(self, *names: str) -> dict[str, DataFrame]:
@@ -111,8 +107,7 @@ class StarSchema:
         missing = {n: self.dimension(n) for n in names
                    if n not in self._lookups and n not in _GENERATED}
         if missing:
-            self._lookups.update(bounded_broadcast_all(
-                missing, self.broadcast_rows, materialize=self.materialize_lookups))
+            self._lookups.update(stored_lookups(missing) if self.materialize_lookups else missing)
         return {n: self.lookup(n) for n in names}
 
     def fact(self, name: str) -> DataFrame:

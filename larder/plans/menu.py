@@ -12,7 +12,7 @@ from larder.operators.asof import (
 )
 from larder.operators.enrich import dietary_flags
 from larder.operators.history import change_ratio, scd2_versions, value_changes
-from larder.operators.relational import attach_headers, bounded_broadcast
+from larder.operators.relational import attach_headers, stored_lookup
 
 TICKET = "order_ticket_number"
 KEY = "menu_item_business_key"
@@ -34,7 +34,7 @@ def menu_state_at_sale(
     A line with no candidate or a NULL sale date keeps one row with NULL item columns;
     a candidate with no export yet has NULL state.  The menu-side tables (code to item
     pairs, and intervals bucketed by month) grow with the menu, not with sales; they are
-    broadcast after a row-count check, so the lines are never shuffled for the lookup.
+    stored first, so Spark knows their size when it joins them to the lines.
     """
     sold = attach_headers(
         lines.select(TICKET, "line_number", "menu_item_pos_code", *line_cols),
@@ -44,9 +44,9 @@ def menu_state_at_sale(
         F.col("menu_item_pos_code").alias("_code"), KEY).distinct()
     counts = pairs.groupBy("_code").agg(F.count(F.lit(1)).alias("candidates"))
     intervals = state_intervals(snapshots, KEY, "extract_date", ["price", "is_active"])
-    candidates = bounded_broadcast(
+    candidates = stored_lookup(
         pairs.join(counts, "_code").join(last_buckets(intervals, KEY), KEY))
-    buckets = bounded_broadcast(
+    buckets = stored_lookup(
         month_buckets(intervals).withColumn("extract_date", F.col("valid_from")))
     cond = (F.col("menu_item_pos_code") == F.col("_code")) & F.col("sale_date").isNotNull()
     rows = sold.join(candidates, cond, "left").drop("_code")
@@ -144,7 +144,7 @@ def pos_code_conflicts(dim_menu_item: DataFrame, sales_lines: DataFrame) -> Data
         F.count_distinct(KEY).alias("items"),
         F.array_sort(F.collect_set(KEY)).alias("business_keys"),
     ).where(F.col("items") >= 2)
-    conflicts = bounded_broadcast(conflicts)
+    conflicts = stored_lookup(conflicts)
     counted = sales_lines.join(conflicts.select(F.col("pos_code").alias("menu_item_pos_code")),
                                "menu_item_pos_code", "left_semi").groupBy(
         F.col("menu_item_pos_code").alias("pos_code")).agg(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import normalize_name
-from larder.operators.relational import attach_headers, with_calendar
+from larder.operators.relational import attach_headers, summed_lines, with_calendar
 
 PO = "po_number"
+PURCHASE_SUMS = ("quantity_ordered", "extended_price", "discount_amount", "net_purchase_amount")
 
 
 def _ratio(num: F.Column, den: F.Column) -> F.Column:
@@ -21,14 +22,14 @@ def monthly_purchases_by_vendor(
 ) -> DataFrame:
     """Purchasing fact summed by month and vendor; unit price averaged."""
     dated = with_calendar(fact_purchasing, dim_date, ["year_number", "month_number"])
-    rows = dated.join(dim_vendor.select("vendor_key", "vendor_name"), "vendor_key", "left")
-    agg = rows.groupBy("year_number", "month_number", "vendor_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        *[F.sum(c).alias(c) for c in ("quantity_ordered", "extended_price", "discount_amount",
-                                      "net_purchase_amount")],
-        F.sum("unit_price").alias("_price_sum"),
-        F.count("unit_price").alias("_price_n"),
-    )
+    # One row per vendor and month is left to join, however much was bought from it.
+    by_vendor = summed_lines(dated, ["year_number", "month_number", "vendor_key"], PURCHASE_SUMS)
+    vendors = dim_vendor.select("vendor_key", "vendor_name")
+    agg = by_vendor.join(vendors, "vendor_key", "left").groupBy(
+        "year_number", "month_number", "vendor_name").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "_price_sum", "_price_n")],
+        *[F.sum(c).cast("decimal(20,2)").alias(c) for c in PURCHASE_SUMS]).select(
+        "year_number", "month_number", "vendor_name", "lines", *PURCHASE_SUMS, "_price_sum", "_price_n")
     return agg.withColumn("avg_unit_price", _ratio(F.col("_price_sum"), F.col("_price_n"))).drop(
         "_price_sum", "_price_n")
 

@@ -5,6 +5,12 @@ They restate, in plain SQL, what each model or report returns; the Spark code do
 not use them.  The calendar is the operational span, 2023-01-01 through 2025-12-31.
 """
 
+from larder.operators.enrich import (
+    DAIRY_EGG_KEYWORDS,
+    GLUTEN_KEYWORDS,
+    MEAT_SEAFOOD_KEYWORDS,
+)
+
 _SK_NULL = "'_dbt_utils_surrogate_key_null_'"
 
 
@@ -179,27 +185,7 @@ MODEL_SQL = {
     )
 }
 
-MONTHLY_COGS = f"""{MART_CTES},
-inv AS (
-  SELECT d.year_number, d.month_number, d.month_name, sum(f.inventory_value) AS ending
-  FROM fact_inventory_valuation f JOIN dim_date d ON f.date_key = d.date_key
-  GROUP BY 1, 2, 3),
-pur AS (
-  SELECT d.year_number, d.month_number, sum(f.net_purchase_amount) AS purchases
-  FROM fact_purchasing f JOIN dim_date d ON f.date_key = d.date_key
-  GROUP BY 1, 2),
-combined AS (
-  SELECT i.year_number, i.month_number, i.month_name, i.ending, p.purchases,
-         lag(i.ending) OVER (ORDER BY i.year_number, i.month_number) AS beginning
-  FROM inv i LEFT JOIN pur p ON i.year_number = p.year_number AND i.month_number = p.month_number)
-SELECT year_number, month_number, month_name,
-       CAST(beginning AS DECIMAL(20,2)) AS beginning_inventory_value,
-       CAST(purchases AS DECIMAL(20,2)) AS total_purchases_value,
-       CAST(ending AS DECIMAL(20,2)) AS ending_inventory_value,
-       CAST(beginning + purchases - ending AS DECIMAL(22,2)) AS monthly_cogs
-FROM combined ORDER BY year_number, month_number"""
-
-REFERENCE_SQL: dict[str, str] = {**MODEL_SQL, "monthly_cogs": MONTHLY_COGS}
+REFERENCE_SQL: dict[str, str] = {**MODEL_SQL}
 
 _SOLD = """sales_order_lines l JOIN sales_order_headers h
   ON l.order_ticket_number = h.order_ticket_number"""
@@ -459,17 +445,6 @@ SELECT category, year_number, month_number,
        CAST(beginning + purchases - ending AS DECIMAL(22,2)) AS monthly_cogs
 FROM x"""
 
-FOOD_COST_PERCENTAGE = f"""
-WITH cogs AS ({MONTHLY_COGS.replace("ORDER BY year_number, month_number", "")}),
-sales AS ({MART_CTES}
-  SELECT d.year_number, d.month_number, sum(f.net_sales_amount) AS net_sales
-  FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2)
-SELECT c.year_number, c.month_number, c.monthly_cogs,
-       CAST(s.net_sales AS DECIMAL(20,2)) AS net_sales,
-       CASE WHEN c.monthly_cogs IS NULL OR s.net_sales IS NULL OR s.net_sales = 0 THEN NULL
-            ELSE CAST(c.monthly_cogs AS DOUBLE) / CAST(s.net_sales AS DOUBLE) END AS cost_ratio
-FROM cogs c LEFT JOIN sales s ON c.year_number = s.year_number AND c.month_number = s.month_number"""
-
 REFERENCE_SQL.update({
     "daily_sales_by_channel": DAILY_SALES_BY_CHANNEL,
     "hourly_sales_by_meal_period": HOURLY_SALES_BY_MEAL_PERIOD,
@@ -488,7 +463,6 @@ REFERENCE_SQL.update({
     "product_usage_by_month": PRODUCT_USAGE_BY_MONTH,
     "negative_usage_products": NEGATIVE_USAGE_PRODUCTS,
     "monthly_cogs_by_category": MONTHLY_COGS_BY_CATEGORY,
-    "food_cost_percentage": FOOD_COST_PERCENTAGE,
 })
 
 _MENU_AT_SALE = """
@@ -578,22 +552,16 @@ SELECT business_key AS menu_item_business_key, extract_date AS change_date, old
 FROM m WHERE pd IS NOT NULL AND old IS DISTINCT FROM price"""
 
 
-def _any_word(text: str, words: str) -> str:
-    return "(" + " OR ".join(f"contains({text}, '{w}')" for w in words.split(",")) + ")"
-
+def _any_word(text: str, words: tuple[str, ...]) -> str:
+    return "(" + " OR ".join(f"contains({text}, '{w}')" for w in words) + ")"
 
-_MEAT = "chicken,beef,steak,salmon,shrimp,bacon,pork,lobster,calamari,tuna,turkey,ribs,cod,wing,fish"
-_DAIRY = "cheese,cheddar,mozzarella,parmesan,cream,butter,milk,egg,aioli,yogurt,alfredo,sour cream,mayo"
-_GLUTEN = ("bread,bun,pasta,fettuccine,linguine,pizza,tortilla,dough,pretzel,batter,breaded,"
-           "noodle,cake,crust,roll,sandwich,taco,burger,crouton,beer,wing,calamari,onion ring,"
-           "mac and cheese,egg roll")
 
 DIETARY_FLAG_CHECK = f"""{MART_CTES},
 t AS (SELECT *, lower(coalesce(menu_item_name, '') || ' ' || coalesce(description, '')) AS txt
       FROM dim_menu_item),
-f AS (SELECT menu_item_business_key, NOT {_any_word('txt', _MEAT)} AS computed_vegetarian,
-             NOT {_any_word('txt', _MEAT)} AND NOT {_any_word('txt', _DAIRY)} AS computed_vegan,
-             NOT {_any_word('txt', _GLUTEN)} AS computed_gluten_free,
+f AS (SELECT menu_item_business_key, NOT {_any_word('txt', MEAT_SEAFOOD_KEYWORDS)} AS computed_vegetarian,
+             NOT {_any_word('txt', MEAT_SEAFOOD_KEYWORDS)} AND NOT {_any_word('txt', DAIRY_EGG_KEYWORDS)} AS computed_vegan,
+             NOT {_any_word('txt', GLUTEN_KEYWORDS)} AS computed_gluten_free,
              is_vegetarian, is_vegan, is_gluten_free FROM t)
 SELECT * FROM f
 WHERE computed_vegetarian IS DISTINCT FROM is_vegetarian OR computed_vegan IS DISTINCT FROM is_vegan

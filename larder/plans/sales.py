@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import band, in_flag
-from larder.operators.relational import attach_headers, with_calendar
+from larder.operators.relational import attach_headers, summed_lines, with_calendar
 from larder.plans.dimensions import CLOSED, MEAL_BANDS, PEAK_HOURS
 
 TICKET = "order_ticket_number"
 TOTAL = "decimal(20,2)"
+SALES_SUMS = ("quantity_sold", "extended_price", "discount_amount", "net_sales_amount")
 
 
 def _sold(lines: DataFrame, headers: DataFrame, line_cols, header_cols) -> DataFrame:
@@ -118,14 +119,17 @@ def approx_ticket_value_quantiles(
 
 
 def approx_distinct_tickets_per_item(
-    lines: DataFrame, headers: DataFrame, rsd: float = 0.01
+    lines: DataFrame, headers: DataFrame, lg_k: int = 14
 ) -> DataFrame:
-    """Approximate distinct tickets per POS code and month (HyperLogLog++ sketches)."""
+    """Approximate distinct tickets per POS code and month, within 5%.
+
+    Mergeable HyperLogLog sketches of up to 2**``lg_k`` registers; small counts are exact.
+    """
     sold = _sold(lines, headers, ["menu_item_pos_code"], ["order_timestamp"]).where(
         F.col("order_timestamp").isNotNull() & F.col("menu_item_pos_code").isNotNull())
     return sold.groupBy(
         "menu_item_pos_code", F.year(F.col("order_timestamp")).alias("year_number"), F.month(F.col("order_timestamp")).alias("month_number"),
-    ).agg(F.approx_count_distinct(TICKET, rsd).cast("double").alias("tickets_estimate"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(TICKET, lg_k)).cast("double").alias("tickets_estimate"))
 
 
 def top_menu_items_by_store_month(
@@ -155,14 +159,13 @@ def monthly_sales_by_menu_category(
     """Sales fact summed by month and menu category; unit price averaged."""
     items = dim_menu_item.select("menu_item_key", "menu_item_category", "menu_item_subcategory")
     dated = with_calendar(fact_sales, dim_date, ["year_number", "month_number"])
-    rows = dated.join(items, "menu_item_key", "left")
-    agg = rows.groupBy("year_number", "month_number", "menu_item_category",
-                       "menu_item_subcategory").agg(
-        F.count(F.lit(1)).alias("lines"),
-        *[F.sum(c).alias(c) for c in ("quantity_sold", "extended_price", "discount_amount",
-                                      "net_sales_amount")],
-        F.sum("unit_price").alias("_price_sum"),
-        F.count("unit_price").alias("_price_n"),
-    )
+    # One row per item and month is left to join, however often an item is sold.
+    by_item = summed_lines(dated, ["year_number", "month_number", "menu_item_key"], SALES_SUMS)
+    agg = by_item.join(items, "menu_item_key", "left").groupBy(
+        "year_number", "month_number", "menu_item_category", "menu_item_subcategory").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "_price_sum", "_price_n")],
+        *[F.sum(c).cast(TOTAL).alias(c) for c in SALES_SUMS]).select(
+        "year_number", "month_number", "menu_item_category", "menu_item_subcategory", "lines",
+        *SALES_SUMS, "_price_sum", "_price_n")
     return agg.withColumn("avg_unit_price", _ratio(F.col("_price_sum"), F.col("_price_n"))).drop(
         "_price_sum", "_price_n")

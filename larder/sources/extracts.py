@@ -64,8 +64,11 @@ def _convert(text: Column, dtype: T.DataType, what: str) -> Column:
         parsed = F.when(text.rlike(DATE_PATTERN), text.try_cast(dtype))
     elif isinstance(dtype, T.TimestampNTZType):
         parsed = F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast(dtype))
+    elif isinstance(dtype, T.DecimalType):
+        plain = rf"^-?[0-9]+(\.[0-9]{{1,{dtype.scale}}})?\z"
+        parsed = F.when(text.rlike(plain), text.try_cast(dtype))
     else:
-        parsed = text.try_cast(dtype)
+        parsed = F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(dtype))
     return _checked(text, parsed, what).cast(dtype)
 
 

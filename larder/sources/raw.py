@@ -7,46 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
-# A scan is spread only when it arrives in fewer splits than this.  Each split holds at
-# most about one row group, so the extra round-robin shuffle moves a bounded amount of
-# data; a big table, which always arrives in many splits, is never reshuffled.
-THIN_SCAN_SPLITS = 16
-# A spread scan is cut into as many parts as there are cores, but no more than this:
-# a thin table does not need thousands of tasks on a large cluster.
-SPREAD_PARTS = 128
-
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Round-robin repartition a scan that arrives in only a few splits, so the narrow
-    work after it (lookups, hashing, partial aggregation) uses every core.  A table
-    stored as one large row group is otherwise read and processed by a single task.
-    Scans split at least ``THIN_SCAN_SPLITS`` ways, or as finely as the cluster has
-    cores, are returned unchanged.  Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < min(cores, THIN_SCAN_SPLITS):
-        return df.repartition(min(cores, SPREAD_PARTS))
-    return df
-
-
 def raw_path(location: str, name: str) -> str:
     """Where raw table ``name`` is stored under a source folder."""
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, location: str, name: str, spread: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One raw table stored as ``<location>/<name>.parquet``, read with its fixed schema."""
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(location, name))
-    return spread_thin_scan(df) if spread else df
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(location, name))
 
 
 def open_sources(
-    spark: SparkSession, location: str, names: tuple[str, ...] = RAW_TABLES, spread: bool = True
+    spark: SparkSession, location: str, names: tuple[str, ...] = RAW_TABLES
 ) -> dict[str, DataFrame]:
     """Resolve logical raw-table names to lazy DataFrames.
 
     Nothing is read until a query runs; Catalyst prunes columns and pushes filters
     into each Parquet scan.
     """
-    return {name: read_raw(spark, location, name, spread) for name in names}
+    return {name: read_raw(spark, location, name) for name in names}

@@ -65,6 +65,9 @@ GOOD = "2024-03-01,B-1,P1,Soup,Starters,Hot,4.50,warm,True,True,True,False"
 
 @pytest.mark.parametrize("bad", [
     "2024-03-01,B-2,P2,Soup,Starters,Hot,four,warm,True,True,True,False",    # price not a number
+    "2024-03-01,B-2,P2,Soup,Starters,Hot,4.567,warm,True,True,True,False",   # too many decimals
+    "2024-03-01,B-2,P2,Soup,Starters,Hot,1e3,warm,True,True,True,False",     # an exponent
+    "2024-03-01,B-2,P2,Soup,Starters,Hot, 4.5 ,warm,True,True,True,False",   # spaces round a number
     "2024-3-1,B-2,P2,Soup,Starters,Hot,4.50,warm,True,True,True,False",      # date not padded
     "2024-03-01,B-2,P2,Soup,Starters,Hot,4.50,warm,yes,True,True,False",     # not a boolean
     "2024-03-01,B-2,P2,Soup,Starters,Hot,4.50,warm,True,True,True",          # a field short

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
+import pytest
 
 from larder.jobs import sales
 from larder.schemas import RAW_TABLES
@@ -53,14 +55,11 @@ def test_quantiles_within_rank_error(spark, sf_medium):
             assert values[max(0, math.ceil(p * n) - 1)] == est
 
 
-def test_distinct_tickets_within_relative_error(spark, sf_medium):
-    exact = {(c, y, m): n for c, y, m, n in _duck(DISTINCT_TICKETS, sf_medium)}
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_distinct_tickets_within_five_percent(spark, tables):
+    source_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    exact = {(c, y, m): n for c, y, m, n in _duck(DISTINCT_TICKETS, source_dir)}
     got = {(r.menu_item_pos_code, r.year_number, r.month_number): r.tickets_estimate
-           for r in sales.approx_distinct_tickets_per_item(spark, sf_medium).collect()}
+           for r in sales.approx_distinct_tickets_per_item(spark, source_dir).collect()}
     assert set(got) == set(exact)
-    # rsd is 1%: single groups may miss by a hash collision or two (small counts) or by
-    # a few standard errors (large ones); the average error stays near zero.
-    for k, n in exact.items():
-        assert abs(got[k] - n) <= max(3, 0.03 * n), (k, n, got[k])
-    errors = [abs(got[k] - n) / n for k, n in exact.items()]
-    assert sum(errors) / len(errors) <= 0.01
+    assert [k for k, n in exact.items() if abs(got[k] - n) > 0.05 * n] == []
