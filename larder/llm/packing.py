@@ -32,9 +32,11 @@ from larder.llm.text import slices
 
 # Pieces packed together by one task, on average.
 GROUP_PIECES = 16_000
-# Fillings tried for one sequence, and sequences filled in one search, at most.
+# Fillings tried for one sequence, and lengths looked at to find them, at most.
 FILLINGS = 4
-SEARCH_STEPS = 20_000
+FILLING_STEPS = 200
+# Sequences filled in one search beyond those of one packing, at most.
+SEARCH_STEPS = 2_000
 # Texts are encoded in slices of about this many bytes, which bounds a worker's memory.
 SLICE_BYTES = 16 << 20
 # Control characters that stand for the end of a word's piece and for the next word.  Texts
@@ -163,12 +165,17 @@ def fillings(sizes: list[int], counts: Counter, space: int) -> list[tuple[int, l
     """Undominated ways to fill ``space``, fullest first, as (space wasted, lengths).
 
     A filling is dominated if some unused length fits in what it leaves free, or fits in
-    the place of a shorter one.  ``sizes`` lists the lengths with a count, in order.
+    the place of a shorter one.  ``sizes`` lists the lengths with a count, in order.  If the
+    search ends before one is found, the fullest filling met stands in for them.
     """
     found: list[tuple[int, list[int]]] = []
+    fullest: tuple[int, list[int]] = (space + 1, [])
+    steps = 0
 
     def extend(chosen: list[int], left: int, below: int) -> bool:
-        """Add lengths up to ``below``; true once enough fillings are known."""
+        """Add lengths up to ``below``; true once the search is over."""
+        nonlocal fullest, steps
+        steps += 1
         at = bisect_right(sizes, min(left, below)) - 1
         tried = 0
         while at >= 0 and tried < FILLINGS:
@@ -179,9 +186,12 @@ def fillings(sizes: list[int], counts: Counter, space: int) -> list[tuple[int, l
             tried += 1
             if extend([*chosen, size], left - size, size):
                 return True
-        if not tried and not dominated(chosen, left):
-            found.append((left, chosen))
-        return len(found) >= FILLINGS or bool(found) and found[-1][0] == 0
+        if not tried:
+            fullest = min(fullest, (left, chosen))
+            if not dominated(chosen, left):
+                found.append((left, chosen))
+        return (steps >= FILLING_STEPS or len(found) >= FILLINGS
+                or bool(found) and found[-1][0] == 0)
 
     def dominated(chosen: list[int], left: int) -> bool:
         for size in {0, *chosen}:
@@ -191,7 +201,7 @@ def fillings(sizes: list[int], counts: Counter, space: int) -> list[tuple[int, l
         return False
 
     extend([], space, space)
-    return sorted(found, key=lambda filling: filling[0])
+    return sorted(found) or [fullest]
 
 
 def complete_bins(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -217,7 +227,7 @@ def complete_bins(lengths: list[int], capacity: int) -> list[list[int]]:
                 insort(sizes, size)
             counts[size] += 1
 
-    for _ in range(SEARCH_STEPS + len(lengths)):
+    for _ in range(SEARCH_STEPS + len(best)):
         if len(best) == fewest:
             break
         allowed = (len(best) - 1) * capacity - total  # waste of a packing one shorter
