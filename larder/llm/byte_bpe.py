@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -31,7 +32,20 @@ SPLIT_PATTERN = (
 UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 EXTRA_SPACES = re.compile("[\x1c-\x1f]")
 # Units remembered by one Python worker before it starts afresh.
-MEMO_UNITS = 500_000
+MEMO_UNITS = 250_000
+MEMO_PAIRS = 1 << 17
+
+
+class Memo(dict[str, bytes]):
+    """Encoded units; one that is missing is encoded when asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self[unit] = self.encode(unit)
+        return ids
 
 
 class BytePairEncoder:
@@ -46,13 +60,14 @@ class BytePairEncoder:
         for text, rank in self.ids.items():
             self.automaton.add_word(text, (len(text), rank))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=1 << 20)(self._compatible)
+        self.compatible = lru_cache(maxsize=MEMO_PAIRS)(self._compatible)
         self.shorter: dict[int, int | None] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         self.merges: dict[tuple[int, int], int] = {}
         for text, rank in sorted(self.ids.items(), key=lambda item: item[1]):
             self._learn(text, rank)
-        self.memo: dict[str, bytes] = {}
+        self.memo = Memo(self._encode_unit)
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
 
     def _learn(self, text: str, rank: int) -> None:
         """Find the merge that makes ``text``, given every merge of a lower rank."""
@@ -97,9 +112,10 @@ class BytePairEncoder:
             longest[end - size + 1] = rank  # ends only grow, so the last is the longest
         open_at = bytearray(b"\x01") * (len(piece) + 1)
         tokens: list[int] = []
+        sizes = self.sizes
         at, token = 0, longest[0]
         while at < len(piece):
-            end = at + len(self.bytes_of[token])
+            end = at + sizes[token]
             if open_at[end] and (not tokens or self.compatible(tokens[-1], token)):
                 tokens.append(token)
                 at = end
@@ -109,24 +125,21 @@ class BytePairEncoder:
             else:
                 open_at[at] = 0
                 token = tokens.pop()
-                at -= len(self.bytes_of[token])
+                at -= sizes[token]
         return tokens
 
     def _encode_unit(self, unit: str) -> bytes:
         ids = [i for piece in self.split.findall(unit)
                for i in self.encode_piece(piece.encode().decode("latin-1"))]
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
         if EXTRA_SPACES.search(text):
             return self._encode_unit(text)
-        memo, units = self.memo, UNITS.findall(text)
-        for unit in set(units).difference(memo):
-            memo[unit] = self._encode_unit(unit)
-        ids = b"".join([memo[unit] for unit in units])
-        if len(memo) > MEMO_UNITS:
-            memo.clear()
+        ids = b"".join(map(self.memo.__getitem__, UNITS.findall(text)))
+        if len(self.memo) > MEMO_UNITS:
+            self.memo.clear()
         return ids
 
     def decode(self, ids: bytes) -> bytes:
