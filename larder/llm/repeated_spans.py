@@ -135,7 +135,8 @@ def remove_repeated(docs: DataFrame, window: int = 20, id_col: str = "doc_id",
 
     found = texts.select(*key, F.explode(text_stretches(F.col("text"), window)).alias("found"))
     found = found.select(*key, "found.*")
-    often = found.groupBy("edge").count().where("count > 1").select("edge")
+    # Stored, so that an edge with very many occurrences can be split in the join.
+    often = written(found.groupBy("edge").count().where("count > 1").select("edge"), "common_edges")
     repeated = written(found.join(often, "edge"), "repeated_edges")
     # Equal stretches have the same number of windows.
     first = written(repeated.groupBy("edge", "stretch").agg(
