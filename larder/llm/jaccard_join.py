@@ -30,6 +30,8 @@ FUNCTIONS = 640
 # Sets compared by one task at a time are at most two tiles of this size on average.
 TILE = 2048
 LEAF, FANOUT, BITMAP_WORDS = 32, 4, 16
+# Bits of a token looked at before two sets are compared in full.
+PLACE_BITS = 20
 
 _random = np.random.default_rng(4)
 FACTORS = _random.integers(0, 1 << 31, FUNCTIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -102,6 +104,10 @@ class SignatureTree:
 
     def __init__(self, sets: list[np.ndarray]) -> None:
         self.sets = sets
+        self.ends = np.cumsum([0, *map(len, sets)])
+        self.places = np.concatenate([(v & np.uint64((1 << PLACE_BITS) - 1)).astype(np.uint32)
+                                      for v in sets])
+        self.taken = np.zeros(1 << PLACE_BITS, bool)
         bits = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
         for row, values in zip(bits, sets, strict=True):
             at = values >> np.uint64(54)  # 1,024 bits
@@ -123,6 +129,16 @@ class SignatureTree:
         return (np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(small, at),
                 np.maximum.reduceat(large, at), np.minimum.reduceat(fewest, at))
 
+    def most_shared(self, one: int, others: np.ndarray) -> np.ndarray:
+        """At most how many tokens set ``one`` shares with each of a row of sets: how many of
+        theirs agree with one of its own in PLACE_BITS bits."""
+        own = self.places[self.ends[one]:self.ends[one + 1]]
+        start = self.ends[others[0]]
+        self.taken[own] = True
+        common = self.taken[self.places[start:self.ends[others[-1] + 1]]]
+        self.taken[own] = False
+        return np.add.reduceat(common, self.ends[others] - start, dtype=np.int64)
+
     def may_link(self, level: int, a: int, b: int, percent: int) -> bool:
         """Whether any set below node ``a`` could overlap one below ``b`` enough."""
         bits, small, large, fewest = self.levels[level]
@@ -161,12 +177,21 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
         size_a, size_b = tree.size[first][:, None], tree.size[second]
         most = np.minimum(size_a - tree.filled[first][:, None], size_b - tree.filled[second]) + common
         able = most * (100 + percent) >= percent * (size_a + size_b)
-        for i, j in zip(*np.nonzero(able), strict=True):
-            x, y = int(first[i]), int(second[j])
-            if x < y and groups.find(x) != groups.find(y):
-                both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                if both * (100 + percent) >= percent * (len(sets[x]) + len(sets[y])):
-                    groups.join(x, y)
+        for i in np.flatnonzero(able.any(axis=1)):
+            x = int(first[i])
+            left = [j for j in np.flatnonzero(able[i]).tolist()
+                    if x < second[j] and groups.find(x) != groups.find(int(second[j]))]
+            if not left:
+                continue
+            # Sets from the first to the last one left lie side by side and are met at once.
+            row = second[left[0]:left[-1] + 1]
+            most_linked = tree.most_shared(x, row) * (100 + percent) >= percent * (
+                tree.size[x] + tree.size[row])
+            for y in row[most_linked].tolist():
+                if groups.find(x) != groups.find(y):
+                    both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                    if both * (100 + percent) >= percent * (len(sets[x]) + len(sets[y])):
+                        groups.join(x, y)
 
     waiting = [(len(tree.levels) - 1, 0, 0)]
     while waiting:
