@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.quality import table_checks
-from larder.operators.relational import stack_sources
+from larder.operators.relational import stack_sources, stored_lookups
 from larder.schemas import DECLARED_UNIQUE, DOCUMENT_PAIRS
 
 # Raw-table tests: the key declared unique (and not null) per header table and
@@ -95,16 +95,22 @@ FACT_KEYS = {
 
 
 def fact_grain_violations(facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Fact surrogate keys found on several rows, with copies and distinct full rows."""
+    """Fact surrogate keys found on several rows, with copies and distinct full rows.
+
+    Repeated keys are found from the key column alone and stored; only their rows are
+    compared in full.
+    """
+    repeated = stored_lookups({
+        name: facts[name].groupBy(F.col(key).alias("fact_key")).agg(
+            F.count(F.lit(1)).alias("copies")).where("copies > 1")
+        for name, key in FACT_KEYS.items()})
     parts = []
     for name, key in FACT_KEYS.items():
         fact = facts[name]
-        rows = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("_c"))
-        parts.append(rows.groupBy(F.col(key).alias("fact_key")).agg(
-            F.sum("_c").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
-        ).where(F.col("copies") > 1).select(F.lit(name).alias("fact_name"), "fact_key",
-                                            F.col("copies").cast("bigint").alias("copies"),
-                                            "distinct_rows"))
+        rows = fact.join(repeated[name], F.col(key).eqNullSafe(F.col("fact_key")))
+        parts.append(rows.select(*fact.columns, "copies").distinct().groupBy(
+            F.col(key).alias("fact_key"), "copies").agg(F.count(F.lit(1)).alias("distinct_rows"))
+            .select(F.lit(name).alias("fact_name"), "fact_key", "copies", "distinct_rows"))
     return stack_sources(*parts)
 
 
