@@ -3,8 +3,8 @@
 Merging pairs in rank order is what defines a BPE encoding, but it need not be how one is
 found.  A token sequence is the encoding exactly when every adjacent pair of tokens is
 *compatible*: merging the two tokens' bytes on their own would give back those two tokens.
-So the encoder takes the longest vocabulary entry at each position (found for all
-positions in one pass of an Aho-Corasick automaton), steps to a shorter prefix while the
+So the encoder takes the longest vocabulary entry at each position (found by an
+Aho-Corasick automaton), steps to a shorter prefix while the
 entry is incompatible with the token before it, and steps back when none is left.  Each
 position is given up at most once, which bounds the work by the length of the text.
 """
@@ -31,8 +31,8 @@ SPLIT_PATTERN = (
 # and remembered.  Python's \s has four control characters more than Unicode's.
 UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 EXTRA_SPACES = re.compile("[\x1c-\x1f]")
-# Units remembered by one Python worker before it starts afresh.
-MEMO_UNITS = 250_000
+# Units remembered by one Python worker.  Common ones come early, so the first are kept.
+MEMO_UNITS = 120_000
 MEMO_PAIRS = 1 << 17
 
 
@@ -44,7 +44,9 @@ class Memo(dict[str, bytes]):
         self.encode = encode
 
     def __missing__(self, unit: str) -> bytes:
-        ids = self[unit] = self.encode(unit)
+        ids = self.encode(unit)
+        if len(self) < MEMO_UNITS:
+            self[unit] = ids
         return ids
 
 
@@ -60,12 +62,13 @@ class BytePairEncoder:
         for text, rank in self.ids.items():
             self.automaton.add_word(text, (len(text), rank))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=MEMO_PAIRS)(self._compatible)
+        self.fit = lru_cache(maxsize=MEMO_PAIRS)(self._fit)
         self.shorter: dict[int, int | None] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         self.merges: dict[tuple[int, int], int] = {}
         for text, rank in sorted(self.ids.items(), key=lambda item: item[1]):
             self._learn(text, rank)
+        self.widest = max(map(len, ranks), default=0)
         self.memo = Memo(self._encode_unit)
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
 
@@ -102,31 +105,46 @@ class BytePairEncoder:
             else:
                 undone, right = right + 1, right_halves[0]
 
+    def _fit(self, left: int, token: int) -> int | None:
+        """``token`` or its longest prefix in the vocabulary that is compatible with ``left``."""
+        longest: int | None = token
+        while longest is not None and not self._compatible(left, longest):
+            longest = self.shorter[longest]
+        return longest
+
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of one piece of the split, given as Latin-1 characters."""
         whole = self.ids.get(piece)
         if whole is not None:
             return [whole]
-        longest = [0] * len(piece)
-        for end, (size, rank) in self.automaton.iter(piece):
-            longest[end - size + 1] = rank  # ends only grow, so the last is the longest
-        open_at = bytearray(b"\x01") * (len(piece) + 1)
-        tokens: list[int] = []
-        sizes = self.sizes
-        at, token = 0, longest[0]
-        while at < len(piece):
-            end = at + sizes[token]
-            if open_at[end] and (not tokens or self.compatible(tokens[-1], token)):
-                tokens.append(token)
-                at = end
-                token = longest[at] if at < len(piece) else token
-            elif self.shorter[token] is not None:
-                token = self.shorter[token]
-            else:
-                open_at[at] = 0
+        # Longest matches from left to right are the answer up to the first pair that fails.
+        tokens = [rank for _, (_, rank) in self.automaton.iter_long(piece)]
+        fit, sizes, shorter = self.fit, self.sizes, self.shorter
+        good = 1
+        while good < len(tokens) and fit(tokens[good - 1], tokens[good]) == tokens[good]:
+            good += 1
+        if good == len(tokens):
+            return tokens
+        token: int | None = tokens[good]
+        del tokens[good:]
+        at = sum([sizes[t] for t in tokens])
+        closed: set[int] = set()
+        while True:
+            if tokens and token is not None:
+                token = fit(tokens[-1], token)
+            if token is None:
+                closed.add(at)
                 token = tokens.pop()
                 at -= sizes[token]
-        return tokens
+                token = shorter[token]
+            elif at + sizes[token] in closed:
+                token = shorter[token]
+            else:
+                tokens.append(token)
+                at += sizes[token]
+                if at == len(piece):
+                    return tokens
+                token = next(self.automaton.iter_long(piece[at:at + self.widest]))[1][1]
 
     def _encode_unit(self, unit: str) -> bytes:
         ids = [i for piece in self.split.findall(unit)
@@ -137,22 +155,30 @@ class BytePairEncoder:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
         if EXTRA_SPACES.search(text):
             return self._encode_unit(text)
-        ids = b"".join(map(self.memo.__getitem__, UNITS.findall(text)))
-        if len(self.memo) > MEMO_UNITS:
-            self.memo.clear()
-        return ids
+        return b"".join(map(self.memo.__getitem__, UNITS.findall(text)))
+
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed token ids stand for."""
-        return b"".join([self.bytes_of[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """Token bytes and their ranks from a file of lines ``<base64 token> <rank>``."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 @lru_cache(maxsize=2)
 def load_encoder(rank_file: str) -> BytePairEncoder:
-    """Encoder for a rank file of lines ``<base64 token> <rank>``, built once per worker."""
-    with open(rank_file, "rb") as lines:
-        return BytePairEncoder({base64.b64decode(token): int(rank)
-                                for token, rank in map(bytes.split, lines)})
+    """Encoder for a rank file, built once per worker."""
+    return BytePairEncoder(read_ranks(rank_file))
+
+
+@lru_cache(maxsize=2)
+def load_tokens(rank_file: str) -> dict[int, bytes]:
+    """The bytes of each token of a rank file, which is all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
+
+
+def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
 def encode_text(text: Column, rank_file: str) -> Column:
@@ -174,8 +200,8 @@ def decode_tokens(ids: Column, rank_file: str) -> Column:
     """The bytes that packed token ids stand for; NULL counts as no tokens."""
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = load_encoder(rank_file)
+        tokens = load_tokens(rank_file)
         for batch in batches:
-            yield pa.array((encoder.decode(i.as_py()) for i in batch), pa.binary())
+            yield pa.array((decode_ids(i.as_py(), tokens) for i in batch), pa.binary())
 
     return decode(F.coalesce(ids, F.lit(b"")))
