@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,11 +38,14 @@ NAME_SCORES = {
     "type": -3, "id": -2,
 }
 SENSITIVE = 2
+# Characters of a credential, at most; a name given more than that stands for none.
+LONGEST = 2048
 PLACEHOLDER = re.compile(
     r"(?i)^(x+|\*+|\.+|changeme|example.*|your.*|none|null|true|false|todo|test|dummy|<.*>|\$.*)$")
 
-# A name, an optional closing quote and one of the signs of assignment.
-TARGET = re.compile(r"""([A-Za-z_][\w.\-]*)["']?[ \t]*(?::=|=>|[:=])(?!=)[ \t]*""", re.ASCII)
+# A name, an optional closing quote and one of the signs of assignment.  Each run of name
+# characters is read once, however long it is.
+TARGET = re.compile(r"""(?<![\w.\-])[\d.\-]*+([A-Za-z_][\w.\-]*+)["']?[ \t]*(?::=|=>|[:=])(?!=)[ \t]*""", re.ASCII)
 # One operand: a quoted string, a name, or an unquoted configuration value.
 OPERAND = re.compile(
     r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]*)(?![\w+/=-])|([\w+/=.~-]+))"""
@@ -75,16 +80,21 @@ def assigned_literals(text: str) -> set[tuple[int, int]]:
     found: set[tuple[int, int]] = set()
     at = 0
     while target := TARGET.search(text, at):
-        at, literals = target.end(), []
+        at, literals, size = target.end(), [], 0
         while operand := OPERAND.match(text, at):
             at = operand.end()
             kind = next(k for k in range(1, 5) if operand[k] is not None)
             if kind == 3:
-                literals += constants.get(operand[3], [])
+                parts = constants.get(operand[3], [])
             else:
-                literals.append(operand.span(kind))
+                parts = [operand.span(kind)] if operand[kind] else []
+            size += sum(end - start for start, end in parts)
+            if size <= LONGEST:
+                literals += parts
             if not operand[5]:
                 break
+        if size > LONGEST:
+            literals = []
         constants[target[1]] = literals
         if literals and name_score(target[1]) >= SENSITIVE:
             whole = "".join(text[start:end] for start, end in literals)
@@ -106,8 +116,10 @@ def secret_spans(text: str) -> tuple[list[Span], list[Span]]:
     base = sorted(pattern_spans(text), key=lambda s: (s[0], order[s[2]], s[1]))
     if not HINT.search(text):
         return base, base
+    starts = [start for start, _, _ in base]
+    reach = [0, *accumulate((end for _, end, _ in base), max)]
     added = [(start, end, LITERAL) for start, end in assigned_literals(text)
-             if not any(a <= start and end <= b for a, b, _ in base)]
+             if reach[bisect_right(starts, start)] < end]
     return base, sorted([*base, *added], key=lambda s: (s[0], order[s[2]], s[1]))
 
 
