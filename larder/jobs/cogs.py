@@ -65,3 +65,11 @@ def product_usage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def negative_usage_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store-product-months with negative usage: miscounts, missing orders or transfers."""
     return inventory.negative_usage_products(product_usage_by_month(spark, source_dir))
+
+
+def stock_at_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's last stock count valued at today's list prices."""
+    raw = open_sources(spark, source_dir)
+    return inventory.stock_at_list_price(raw["inventory_valuation_lines"],
+                                         raw["inventory_valuation_headers"],
+                                         raw["master_product_list"])

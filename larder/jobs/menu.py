@@ -67,3 +67,8 @@ def pos_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     mart = star_schema(spark, source_dir)
     return menu.pos_code_conflicts(mart.dimension("dim_menu_item"),
                                    mart.raw["sales_order_lines"])
+
+
+def sales_at_menu_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold lines priced again at the menu price in force."""
+    return menu.sales_at_menu_price(*_sales_and_menu(spark, source_dir))

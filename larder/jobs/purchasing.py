@@ -41,3 +41,9 @@ def vendor_product_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which vendors supply which products, as primary or secondary source."""
     raw = open_sources(spark, source_dir)
     return purchasing.vendor_product_bridge(raw["master_product_list"])
+
+
+def weeks_without_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weeks in which a store placed no purchase order."""
+    raw = open_sources(spark, source_dir, ("purchase_order_headers",))
+    return purchasing.weeks_without_purchase(raw["purchase_order_headers"])

@@ -1,10 +1,10 @@
-"""Row-level enrichment: dietary flags, line pricing, stock valuation, keys and code maps."""
+"""Row-level enrichment: dietary flags, line pricing and stock valuation."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import contains_any
@@ -65,29 +65,8 @@ def price_lines(df: DataFrame, price: str, qty: str, discount_rate: str) -> Data
                  (F.col("extended_price") - F.col("discount_amount")).cast("decimal(10,2)"))
 
 
-def value_inventory(df: DataFrame, base_price: str, factor: str, amount: str) -> DataFrame:
-    """unit value = round(price x factor, 2); value = round(amount x unit value, 2)."""
-    unit = F.round(F.col(base_price) * F.col(factor), 2).cast("decimal(10,2)")
-    return df.withColumn("item_unit_value", unit).withColumn(
+def value_inventory(df: DataFrame, price: str, amount: str) -> DataFrame:
+    """item_unit_value = price; inventory_value = amount x price, rounded half-up to cents."""
+    return df.withColumn("item_unit_value", F.col(price).cast("decimal(10,2)")).withColumn(
         "inventory_value",
-        F.round(F.col(amount) * F.col("item_unit_value"), 2).cast("decimal(10,2)"))
-
-
-def assign_business_keys(
-    df: DataFrame, prefix: Column, by: Sequence[str], order: Sequence[str | Column],
-    width: int = 3, start: int = 1, name: str = "business_key",
-) -> DataFrame:
-    """Number rows within each group and format keys such as ``NAB-001``.
-
-    Numbers wider than ``width`` keep all their digits (never truncated).
-    """
-    w = Window.partitionBy(*by).orderBy(*order)
-    n = F.row_number().over(w) + (start - 1)
-    return df.withColumn(name, F.format_string(f"%s-%0{width}d", prefix, n))
-
-
-def map_values(c: Column, mapping: Mapping[object, object], default: object = None) -> Column:
-    """Small code-table lookup as an inline map; unknown codes give ``default``."""
-    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
-    looked = F.try_element_at(F.create_map(*pairs), c)
-    return looked if default is None else F.coalesce(looked, F.lit(default))
+        F.round(F.col(amount) * F.col("item_unit_value"), 2).cast("decimal(20,2)"))

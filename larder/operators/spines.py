@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,25 +28,16 @@ def integer_spine(spark: SparkSession, n: int, name: str = "n") -> DataFrame:
     return spark.range(n).select(F.col("id").cast("int").alias(name))
 
 
-def period_spine(
-    spark: SparkSession, start: str | dt.date, end: str | dt.date, grain: str
-) -> DataFrame:
-    """Period dates in [start, end], end included, as column ``period_date``.
+def period_dates(start: Column, end: Column, grain: str) -> Column:
+    """Array of the period dates from ``start`` to ``end``, both included.
 
     grain is ``week`` (every 7 days from start), ``month_start`` or ``month_end``.
     """
-    s, e = _as_date(start), _as_date(end)
-    if e < s:
-        raise ValueError(f"period end {e} is before its start {s}")
     if grain == "week":
-        seq = F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 7 DAYS"))
-        return spark.range(1).select(F.explode(seq).alias("period_date"))
-    first = F.trunc(F.lit(s), "month")
-    seq = F.sequence(first, F.lit(e), F.expr("INTERVAL 1 MONTH"))
-    months = spark.range(1).select(F.explode(seq).alias("m"))
-    if grain == "month_start":
-        return months.where(F.col("m") >= F.lit(s)).select(F.col("m").alias("period_date"))
+        return F.sequence(start, end, F.expr("INTERVAL 7 DAYS"))
+    dates = F.sequence(F.trunc(start, "month"), end, F.expr("INTERVAL 1 MONTH"))
     if grain == "month_end":
-        ends = months.select(F.last_day("m").alias("period_date"))
-        return ends.where(F.col("period_date").between(F.lit(s), F.lit(e)))
-    raise ValueError(f"unknown grain {grain!r}")
+        dates = F.transform(dates, F.last_day)
+    elif grain != "month_start":
+        raise ValueError(f"unknown grain {grain!r}")
+    return F.filter(dates, lambda day: day.between(start, end))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.enrich import value_inventory
 from larder.operators.relational import attach_headers, with_calendar
 from larder.operators.windows import previous_period
 from larder.plans.cogs import cogs_columns
@@ -180,3 +181,23 @@ def food_cost_percentage(monthly_cogs: DataFrame, fact_sales: DataFrame,
                    F.col("monthly_cogs").isNull(), F.lit(None).cast("double")).otherwise(
         F.col("monthly_cogs").cast("double") / F.col("net_sales").cast("double"))
     return rows.withColumn("cost_ratio", ratio)
+
+
+def stock_at_list_price(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each store's last stock count, by product, valued at today's list price.
+
+    A product listed more than once counts at its highest price; one that is not listed has
+    no value.  ``counted_value`` is what the count itself put down.
+    """
+    last = headers.groupBy("store_id").agg(F.max("inventory_date").alias("inventory_date"))
+    counts = headers.select(VAL, "store_id", "inventory_date").join(
+        last, ["store_id", "inventory_date"])
+    stock = attach_headers(lines, counts, VAL).groupBy(
+        "store_id", "inventory_date", "item_primary_key").agg(
+        F.sum("item_amount").alias("item_amount"), F.sum("inventory_value").alias("counted_value"))
+    prices = products.groupBy(F.col("primary_key").alias("item_primary_key")).agg(
+        F.max("wholesale_price").alias("list_price"))
+    valued = value_inventory(stock.join(prices, "item_primary_key", "left"), "list_price",
+                             "item_amount")
+    return valued.select("store_id", "inventory_date", "item_primary_key", "item_amount",
+                         "item_unit_value", "inventory_value", "counted_value")

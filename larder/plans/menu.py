@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.operators.asof import (
     as_of_join, days_in_force, last_buckets, month_buckets, state_intervals,
 )
-from larder.operators.enrich import dietary_flags
+from larder.operators.enrich import dietary_flags, price_lines
 from larder.operators.history import change_ratio, scd2_versions, value_changes
 from larder.operators.relational import attach_headers, stored_lookup
 
@@ -153,3 +153,24 @@ def pos_code_conflicts(dim_menu_item: DataFrame, sales_lines: DataFrame) -> Data
         "pos_code", "items", "business_keys",
         F.coalesce(F.col("sales_lines"), F.lit(0)).alias("sales_lines"),
     )
+
+
+def sales_at_menu_price(lines: DataFrame, headers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Sold lines priced again at the menu price in force, at the discount rate they had.
+
+    Only POS codes of exactly one item are priced; without a menu price the new amounts are
+    NULL.  A line with no extended price had no discount.  ``net_difference`` is what the line
+    brought in above its menu price.
+    """
+    rate = F.coalesce(F.try_divide("charged_discount", "charged_price"), F.lit(0))
+    rows = _single_item(menu_state_at_sale(
+        lines.withColumnsRenamed({"extended_price": "charged_price",
+                                  "discount_amount": "charged_discount"}),
+        headers, snapshots,
+        ("quantity_sold", "charged_price", "charged_discount", "net_sales_amount")))
+    priced = price_lines(rows.withColumn("discount_rate", rate), "menu_price", "quantity_sold",
+                         "discount_rate")
+    return priced.select(
+        TICKET, "line_number", KEY, "sale_date", "quantity_sold", "menu_price", "extended_price",
+        "discount_amount", "net_amount", "net_sales_amount",
+        (F.col("net_sales_amount") - F.col("net_amount")).alias("net_difference"))

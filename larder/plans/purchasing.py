@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import normalize_name
 from larder.operators.relational import attach_headers, summed_lines, with_calendar
+from larder.operators.spines import period_dates
 
 PO = "po_number"
 PURCHASE_SUMS = ("quantity_ordered", "extended_price", "discount_amount", "net_purchase_amount")
@@ -123,3 +124,13 @@ def vendor_product_bridge(products: DataFrame) -> DataFrame:
         F.col("_v.vendor_name").alias("vendor_name"), "product_business_key",
         F.col("_v.role").alias("vendor_role"),
     )
+
+
+def weeks_without_purchase(headers: DataFrame) -> DataFrame:
+    """Weeks, by their Monday, in which a store ordered nothing between its first and last order."""
+    ordered = headers.where("store_id is not null and order_date is not null").select(
+        "store_id", F.to_date(F.date_trunc("week", "order_date")).alias("week_start")).distinct()
+    weeks = ordered.groupBy("store_id").agg(
+        F.min("week_start").alias("first"), F.max("week_start").alias("last")).select(
+        "store_id", F.explode(period_dates(F.col("first"), F.col("last"), "week")).alias("week_start"))
+    return weeks.join(ordered, ["store_id", "week_start"], "left_anti")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from larder.operators.asof import (
     as_of_join, last_buckets, month_buckets, state_intervals,
 )
-from larder.plans import checks, cogs, menu
+from larder.operators.spines import period_dates
+from larder.plans import checks, cogs, inventory, menu, purchasing
 from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, StarSchema
 from larder.plans.staging import stg_menu_item_snapshots
 from tests.golden import CALENDAR_2025, frames, golden_rows
@@ -107,3 +108,50 @@ def test_active_days_and_history(mart):
     assert [v.effective_date.month for v in versions] == [1, 3, 4, 5]
     assert [v.is_current for v in versions] == [False, False, False, True]
     assert versions[0].expiration_date == dt.date(2025, 3, 1)
+
+
+def test_sales_at_menu_price(spark):
+    rows = golden_rows()
+    # A line charged 12.00 at a menu price of 10.00, with a tenth taken off.
+    rows["sales_order_lines"].append(("T-2", 2, "1001", "Garden Salad", "Food", "Starter", D("2"),
+                                      D("12.00"), D("24.00"), D("2.40"), D("21.60")))
+    raw = frames(spark, rows)
+    got = menu.sales_at_menu_price(raw["sales_order_lines"], raw["sales_order_headers"],
+                                   stg_menu_item_snapshots(raw["menu_item_snapshots"]))
+    assert sorted((r.order_ticket_number, r.line_number, r.extended_price, r.discount_amount,
+                   r.net_amount, r.net_difference) for r in got.collect()) == [
+        ("T-1", 1, D("18.00"), D("0.00"), D("18.00"), D("0.00")),
+        ("T-2", 1, D("10.00"), D("1.00"), D("9.00"), D("0.00")),
+        ("T-2", 2, D("20.00"), D("2.00"), D("18.00"), D("3.60"))]
+
+
+def test_stock_at_list_price(spark):
+    rows = golden_rows()
+    rows["inventory_valuation_lines"].append(
+        ("V5", "x", "DRY-009", "Dry", "Salt", "bag", D("1"), D("3.00"), D("3.00")))
+    raw = frames(spark, rows)
+    got = inventory.stock_at_list_price(raw["inventory_valuation_lines"],
+                                        raw["inventory_valuation_headers"],
+                                        raw["master_product_list"].withColumn(
+                                            "wholesale_price", F.col("wholesale_price") + 1))
+    assert sorted(tuple(r)[2:] for r in got.collect()) == [
+        ("DRY-001", D("5.00"), D("21.00"), D("105.00"), D("100.00")),
+        ("DRY-002", D("2.00"), D("11.00"), D("22.00"), D("20.00")),
+        ("DRY-009", D("1.00"), None, None, D("3.00"))]
+
+
+def test_weeks_without_purchase(spark):
+    headers = spark.createDataFrame(
+        [("S1", dt.date(2025, 1, 7)), ("S1", dt.date(2025, 1, 29)), ("S1", dt.date(2025, 1, 13)),
+         ("S2", dt.date(2025, 1, 7)), ("S2", None), (None, dt.date(2025, 3, 1))],
+        "store_id string, order_date date")
+    assert [tuple(r) for r in purchasing.weeks_without_purchase(headers).collect()] == [
+        ("S1", dt.date(2025, 1, 20))]
+
+
+def test_period_dates(spark):
+    start, end = F.lit(dt.date(2025, 1, 15)), F.lit(dt.date(2025, 3, 1))
+    starts, ends = spark.range(1).select(period_dates(start, end, "month_start"),
+                                         period_dates(start, end, "month_end")).first()
+    assert starts == [dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
+    assert ends == [dt.date(2025, 1, 31), dt.date(2025, 2, 28)]
