@@ -46,9 +46,10 @@ PLACEHOLDER = re.compile(
 # A name, an optional closing quote and one of the signs of assignment.  Each run of name
 # characters is read once, however long it is.
 TARGET = re.compile(r"""(?<![\w.\-])[\d.\-]*+([A-Za-z_][\w.\-]*+)["']?[ \t]*(?::=|=>|[:=])(?!=)[ \t]*""", re.ASCII)
-# One operand: a quoted string, a name, or an unquoted configuration value.
+# One operand: a quoted string, a name, or an unquoted configuration value.  Such a value may
+# also read like a name.
 OPERAND = re.compile(
-    r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]*)(?![\w+/=-])|([\w+/=.~-]+))"""
+    r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]*+)(?![+/=~-])|([\w+/=.~-]+))"""
     r"""[ \t]*(\+?)[ \t]*""", re.ASCII)
 # Only a text with such a word in it can have a sensitive name.
 HINT = re.compile("pass|pwd|secret|credential|token|key|auth", re.IGNORECASE)
@@ -74,7 +75,9 @@ def assigned_literals(text: str) -> set[tuple[int, int]]:
     """Places of literals that reach a sensitive name, directly or through other names.
 
     Assignments are followed in the order of the text: a name stands for the literals it
-    was last given, and a sum of strings and names for all of its parts.
+    was last given, and a sum of strings and names for all of its parts.  A name that was
+    given nothing is itself the value, as in ``DB_USER=reader``, unless it is called, indexed
+    or part of a sum.
     """
     constants: dict[str, list[tuple[int, int]]] = {}
     found: set[tuple[int, int]] = set()
@@ -84,7 +87,9 @@ def assigned_literals(text: str) -> set[tuple[int, int]]:
         while operand := OPERAND.match(text, at):
             at = operand.end()
             kind = next(k for k in range(1, 5) if operand[k] is not None)
-            if kind == 3:
+            alone = operand.start() == target.end() and not operand[5]
+            if kind == 3 and (operand[3] in constants or not alone
+                              or text.startswith(("(", "["), operand.end(3))):
                 parts = constants.get(operand[3], [])
             else:
                 parts = [operand.span(kind)] if operand[kind] else []
