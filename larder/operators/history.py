@@ -76,21 +76,25 @@ def expand_snapshots(
     withdrawal: str = "withdrawal_date",
     old_price: str = "old_price",
     new_price: str = "new_price",
+    until: str | None = None,
 ) -> DataFrame:
     """Monthly exports (first of each month in [start, end]) generated from an item list.
 
     Each item row carries its launch date, an optional price-change date with the
     price before and after it, and an optional withdrawal date.  An item appears from
     its launch month on; before the change date it carries the old price, from it the
-    new one; from the withdrawal date on it stays listed as inactive.  Rows are made
-    by a generator per item (no cross join), so the output grows with items x months.
+    one; from the withdrawal date on it stays listed as inactive.  An item with several
+    states has one row for each, and ``until`` names the column with the date on which the
+    next state takes over (NULL for the last).  Rows are made by a generator per item
+    (no cross join), so the output grows with items x months.
     """
     lo = F.lit(dt.date.fromisoformat(str(start)))
     hi = F.lit(dt.date.fromisoformat(str(end)))
     first = F.greatest(F.trunc(F.col(launch), "month"), F.trunc(lo, "month"))
     first = F.when(first < F.col(launch), F.add_months(first, 1)).otherwise(first)
-    months = F.sequence(first, hi, F.expr("INTERVAL 1 MONTH"))
-    rows = items.where(first <= hi).withColumn("extract_date", F.explode(months))
+    last = F.least(hi, F.trunc(F.date_sub(F.col(until), 1), "month")) if until else hi
+    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    rows = items.where(first <= last).withColumn("extract_date", F.explode(months))
     d = F.col("extract_date")
     changed = F.col(change).isNotNull() & (d >= F.col(change))
     withdrawn = F.col(withdrawal).isNotNull() & (d >= F.col(withdrawal))
