@@ -13,7 +13,8 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
@@ -38,10 +39,8 @@ NAME_SCORES = {
     "type": -3, "id": -2,
 }
 SENSITIVE = 2
-# Characters of a credential, at most; a name given more than that stands for none.
-LONGEST = 2048
-PLACEHOLDER = re.compile(
-    r"(?i)^(x+|\*+|\.+|changeme|example.*|your.*|none|null|true|false|todo|test|dummy|<.*>|\$.*)$")
+# A placeholder is known by its beginning and end; words like "changeme" fail for want of digits.
+PLACEHOLDER = re.compile(r"(?i)example|your|\$|<.*>$")
 
 # A name, an optional closing quote and one of the signs of assignment.  Each run of name
 # characters is read once, however long it is.
@@ -63,12 +62,58 @@ def name_score(name: str) -> int:
     return sum(NAME_SCORES.get(word.lower(), 0) for word in words)
 
 
-def looks_secret(value: str) -> bool:
-    """Whether a literal has the length and variety of a credential."""
-    if len(value) < 8 or PLACEHOLDER.match(value) or re.search(r"\s", value):
+@dataclass(slots=True, eq=False)
+class Value:
+    """What a name stands for: a literal at a place in the text, or a sum of other values.
+
+    Only a summary of its characters is kept, so that sums of sums stay small however
+    long the text is that they stand for.
+    """
+
+    counts: Counter[str]
+    # The first seven characters and the last one.
+    head: str
+    tail: str
+    place: tuple[int, int] | None = None
+    parts: Sequence[Value] = ()
+
+
+def literal(text: str, start: int, end: int) -> Value:
+    """The value of the literal at a place in ``text``."""
+    return Value(Counter(text[start:end]), text[start:min(start + 7, end)], text[end - 1], (start, end))
+
+
+def total(parts: list[Value]) -> Value:
+    """The value of one or more values joined."""
+    if len(parts) == 1:
+        return parts[0]
+    counts: Counter[str] = Counter()
+    head = ""
+    for part in parts:
+        counts.update(part.counts)
+        head = (head + part.head)[:7]
+    return Value(counts, head, parts[-1].tail, parts=parts)
+
+
+def looks_secret(value: Value) -> bool:
+    """Whether a value has the length and variety of a credential."""
+    size, letters = value.counts.total(), "".join(value.counts)
+    if size < 8 or PLACEHOLDER.match(value.head + value.tail) or re.search(r"\s", letters):
         return False
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    return entropy >= 2.5 and bool(re.search(r"[0-9]", value)) and bool(re.search("[A-Za-z]", value))
+    shares = [n / size for n in value.counts.values()]
+    entropy = -sum(share * math.log2(share) for share in shares if share)
+    return entropy >= 2.5 and bool(re.search("[0-9]", letters)) and bool(re.search("[A-Za-z]", letters))
+
+
+def take_places(value: Value) -> Iterator[tuple[int, int]]:
+    """Places of the literals in a value, without those that were taken from it before."""
+    waiting = [value]
+    while waiting:
+        part = waiting.pop()
+        if part.place:
+            yield part.place
+        waiting += part.parts
+        part.parts = ()
 
 
 def assigned_literals(text: str) -> set[tuple[int, int]]:
@@ -79,32 +124,27 @@ def assigned_literals(text: str) -> set[tuple[int, int]]:
     given nothing is itself the value, as in ``DB_USER=reader``, unless it is called, indexed
     or part of a sum.
     """
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, Value | None] = {}
     found: set[tuple[int, int]] = set()
     at = 0
     while target := TARGET.search(text, at):
-        at, literals, size = target.end(), [], 0
+        at, parts = target.end(), []
         while operand := OPERAND.match(text, at):
             at = operand.end()
             kind = next(k for k in range(1, 5) if operand[k] is not None)
             alone = operand.start() == target.end() and not operand[5]
             if kind == 3 and (operand[3] in constants or not alone
                               or text.startswith(("(", "["), operand.end(3))):
-                parts = constants.get(operand[3], [])
+                part = constants.get(operand[3])
             else:
-                parts = [operand.span(kind)] if operand[kind] else []
-            size += sum(end - start for start, end in parts)
-            if size <= LONGEST:
-                literals += parts
+                part = literal(text, *operand.span(kind)) if operand[kind] else None
+            if part:
+                parts.append(part)
             if not operand[5]:
                 break
-        if size > LONGEST:
-            literals = []
-        constants[target[1]] = literals
-        if literals and name_score(target[1]) >= SENSITIVE:
-            whole = "".join(text[start:end] for start, end in literals)
-            if looks_secret(whole):
-                found.update(literals)
+        value = constants[target[1]] = total(parts) if parts else None
+        if value and name_score(target[1]) >= SENSITIVE and looks_secret(value):
+            found.update(take_places(value))
     return found
 
 
