@@ -51,7 +51,7 @@ OPERAND = re.compile(
     r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]*+)(?![+/=~-])|([\w+/=.~-]+))"""
     r"""[ \t]*(\+?)[ \t]*""", re.ASCII)
 # Only a text with such a word in it can have a sensitive name.
-HINT = re.compile("pass|pwd|secret|credential|token|key|auth", re.IGNORECASE)
+HINTS = [word for word, score in NAME_SCORES.items() if score > 0]
 
 Span = tuple[int, int, str]
 
@@ -159,7 +159,8 @@ def secret_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of the fixed patterns, and those with the literals added that they miss."""
     order = {kind: k for k, kind in enumerate(KINDS)}
     base = sorted(pattern_spans(text), key=lambda s: (s[0], order[s[2]], s[1]))
-    if not HINT.search(text):
+    lower = text.lower()
+    if not any(word in lower for word in HINTS):
         return base, base
     starts = [start for start, _, _ in base]
     reach = [0, *accumulate((end for _, end, _ in base), max)]
