@@ -14,6 +14,9 @@ SALES_MEASURES = ("quantity_sold", "unit_price", "extended_price", "discount_amo
 RENUMBER_ORDER = ("line_number", "menu_item_pos_code", "quantity_sold", "unit_price",
                   "extended_price", "discount_amount", "net_sales_amount", "menu_item_name")
 
+# Copies of one row that are made in one go, at most.
+CHUNK = 100_000
+
 
 def dedupe_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One row per distinct full row (NULL equal to NULL) with its number of copies.
@@ -66,14 +69,20 @@ def line_verdicts(lines: DataFrame, headers: DataFrame, snapshots: DataFrame) ->
 def split_verdicts(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) from ``line_verdicts``.  Of k identical passing rows one is
     clean and k-1 are quarantined as duplicate_row; the copies are regenerated from the
-    count, so no group of copies is ever sorted or held in one task.  Clean plus
-    quarantined rows equal the input lines as a multiset."""
+    count.  A large count is first split into chunks that are dealt to all tasks, so no
+    large group of copies is ever sorted or held in one task.  Clean plus quarantined rows
+    equal the input lines as a multiset."""
     cols = [c for c in verdicts.columns if c not in ("reason", "_k")]
     passed = verdicts.where(F.col("reason").isNull())
     clean = passed.select(*cols)
-    repeats = passed.where(F.col("_k") > 1).select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_k").cast("int"))).alias("_copy"))
-    duplicates = repeats.select(*cols, F.lit("duplicate_row").alias("reason"))
+    repeats = passed.where(F.col("_k") > 1).select(*cols, (F.col("_k") - 1).alias("_k"))
+    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_k") - 1) / CHUNK)))
+    tasks = int(verdicts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = repeats.where(F.col("_k") > CHUNK).withColumn("_chunk", chunk).select(
+        *cols, F.least(F.lit(CHUNK), F.col("_k") - F.col("_chunk") * CHUNK).alias("_k"))
+    bounded = repeats.where(F.col("_k") <= CHUNK).unionByName(chunks.repartition(tasks))
+    duplicates = bounded.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_k")))\
+        .select(*cols, F.lit("duplicate_row").alias("reason"))
     failed = verdicts.where(F.col("reason").isNotNull()).select(*cols, "reason")
     return clean, failed.unionByName(duplicates)
 

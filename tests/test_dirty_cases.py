@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
-from larder.plans import checks, cogs
+from pyspark.sql import functions as F
+
+from larder.plans import checks, cleaning, cogs
 from larder.plans.mart import FACT_NAMES, StarSchema
 from tests.golden import CALENDAR_2025, frames, golden_rows
 
@@ -123,3 +126,16 @@ def test_relationship_fails_without_parent(spark):
     audit = {(r.model_name, r.column_name, r.check_name): r.failures
              for r in checks.audit_facts(facts, dims).collect()}
     assert audit[("fact_purchasing", "vendor_key", "relationships")] == 2
+
+
+def test_copies_of_one_row_are_made_in_several_tasks(spark):
+    verdicts = spark.createDataFrame([("A", None, 250_001), ("B", None, 3), ("C", None, 1), ("D", "no_header", 1)],
+                                     "line string, reason string, _k bigint")
+    clean, bad = cleaning.split_verdicts(verdicts)
+    assert sorted(row.line for row in clean.collect()) == ["A", "B", "C"]
+    made = bad.withColumn("task", F.spark_partition_id()).groupBy("line", "reason", "task").count().collect()
+    totals: Counter[tuple[str, str]] = Counter()
+    for row in made:
+        totals[row.line, row.reason] += row["count"]
+    assert totals == {("A", "duplicate_row"): 250_000, ("B", "duplicate_row"): 2, ("D", "no_header"): 1}
+    assert max(row["count"] for row in made) <= 100_000
