@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from larder.llm.tables import written
 
-# Labelled documents that the text model is learned from, at most; taken by a hash of the id.
+# Labelled documents that each language is learned from: all of them, or about this many taken
+# by a hash of the id.
 TRAINING_DOCUMENTS = 4_000
 BUCKETS = 1 << 15
 # Pages' worth of the wider prior that is added to each host and suffix.
@@ -47,8 +48,8 @@ def triple_counts(text: str) -> np.ndarray:
 def learn_letters(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each bucket in them, from docs (doc_id, text, lang)."""
     labelled = docs.where("lang is not null and text is not null and doc_id is not null")
-    chosen = (labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(TRAINING_DOCUMENTS).distinct())
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5  # spread evenly from 0 to 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -61,7 +62,8 @@ def learn_letters(docs: DataFrame) -> tuple[list[str], np.ndarray]:
                 [pa.array([lang] * len(some)), pa.array(some), pa.array(counts[some])],
                 ["lang", "bucket", "n"])
 
-    texts = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    texts = (labelled.join(F.broadcast(sizes), "lang")
+             .where(place * F.col("size") <= TRAINING_DOCUMENTS).select("lang", "text"))
     # At most one row for each language and bucket.
     rows = (texts.mapInArrow(count, "lang string, bucket bigint, n bigint")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())

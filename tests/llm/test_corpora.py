@@ -166,6 +166,13 @@ def test_quality_rules_hold_on_unseen_documents(spark):
     assert quality.keep_good(docs, labels).columns == docs.columns
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 20)
+    docs = spark.createDataFrame([(k, "the old mills", "fr" if k == 7 else "en") for k in range(2000)],
+                                 "doc_id bigint, text string, lang string")
+    assert language_id.learn_letters(docs)[0] == ["en", "fr"]
+
+
 def test_languages(spark):
     english, french = "the river runs past the old mills and through", "la rivière coule près des vieux moulins et"
     docs = spark.createDataFrame([(1, english, "en"), (2, french, "fr"), (3, None, "fr")],
