@@ -12,10 +12,13 @@ from larder.llm import (
     exact_dedup,
     jaccard_join,
     language_id,
+    line_dedup,
     packing,
+    phrases,
     quality,
     repeated_spans,
     secret_scan,
+    spelling,
     vector_dedup,
     web_archive,
 )
@@ -84,3 +87,19 @@ def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every page, from its text, its markup and its host."""
     return language_id.identify_languages(read_corpus(spark, source_dir, "pages"),
                                           read_corpus(spark, source_dir, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that a document with a smaller id holds, as a digest."""
+    cleaned = line_dedup.drop_repeated_lines(read_corpus(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_corpus(spark, source_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the more frequent spelling it stands for."""
+    return spelling.spelling_variants(read_corpus(spark, source_dir, "documents"))
