@@ -32,7 +32,8 @@ from larder.llm.text import slices
 
 # Pieces packed together by one task, on average.
 GROUP_PIECES = 16_000
-# Fillings tried for one sequence, and lengths looked at to find them, at most.
+# Fillings tried for one sequence, and steps to find them, at most.  No filling has as many
+# different lengths as there are steps, so one is always found.
 FILLINGS = 4
 FILLING_STEPS = 200
 # Sequences filled in one search beyond those of one packing, at most.
@@ -170,37 +171,32 @@ def fillings(sizes: list[int], counts: Counter, space: int) -> list[tuple[int, l
     """
     found: list[tuple[int, list[int]]] = []
     fullest: tuple[int, list[int]] = (space + 1, [])
-    steps = 0
-
-    def extend(chosen: list[int], left: int, below: int) -> bool:
-        """Add lengths up to ``below``; true once the search is over."""
-        nonlocal fullest, steps
-        steps += 1
-        at = bisect_right(sizes, min(left, below)) - 1
-        tried = 0
-        while at >= 0 and tried < FILLINGS:
-            size = sizes[at]
-            at -= 1
-            if counts[size] <= chosen.count(size):
-                continue
-            tried += 1
-            if extend([*chosen, size], left - size, size):
-                return True
-        if not tried:
-            fullest = min(fullest, (left, chosen))
-            if not dominated(chosen, left):
-                found.append((left, chosen))
-        return (steps >= FILLING_STEPS or len(found) >= FILLINGS
-                or bool(found) and found[-1][0] == 0)
 
-    def dominated(chosen: list[int], left: int) -> bool:
-        for size in {0, *chosen}:
+    def dominated(chosen: dict[int, int], left: int) -> bool:
+        for size in (0, *chosen):
             for longer in sizes[bisect_right(sizes, size):bisect_right(sizes, size + left)]:
-                if counts[longer] > chosen.count(longer):
+                if counts[longer] > chosen.get(longer, 0):
                     return True
         return False
 
-    extend([], space, space)
+    # Lengths chosen so far with their numbers, the space left, and how many lengths are undecided.
+    open_ones: list[tuple[dict[int, int], int, int]] = [({}, space, len(sizes))]
+    for _ in range(FILLING_STEPS):
+        if not open_ones or len(found) >= FILLINGS or found and found[-1][0] == 0:
+            break
+        chosen, left, undecided = open_ones.pop()
+        at = bisect_right(sizes, left, 0, undecided) - 1
+        if at < 0:
+            filling = [size for size, number in chosen.items() for _ in range(number)]
+            fullest = min(fullest, (left, filling))
+            if not dominated(chosen, left):
+                found.append((left, filling))
+            continue
+        size = sizes[at]
+        most = min(counts[size], left // size)
+        for number in range(max(0, most - FILLINGS), most + 1):  # the last is tried first
+            more = {**chosen, size: number} if number else chosen
+            open_ones.append((more, left - number * size, at))
     return sorted(found) or [fullest]
 
 
@@ -266,9 +262,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = written(pieces, "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
-    columns = [field.name for field in pieces.schema]
-    dealt = pieces.withColumn(
-        "packing_group", F.pmod(F.xxhash64(*columns), F.lit(groups)).cast("long"))
+    # By place in the stored table, which spreads equal rows too.
+    dealt = pieces.withColumn("packing_group", F.pmod(
+        F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("long"))
 
     def pack(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()

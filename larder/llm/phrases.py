@@ -32,9 +32,11 @@ OTHERS = np.arange(256, dtype=np.uint8)
 OTHERS[14:32] = np.roll(OTHERS[14:32], 1)
 OTHERS[33:] = np.random.default_rng(12).permutation(OTHERS[33:])
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-# Bytes of text hashed at once, and n-grams held by a task before it adds them up.
-BLOCK = 4 << 20
-HELD = 3_000_000
+# Bytes of text hashed at once, n-grams held by a task before it adds them up, and rows that it
+# hands on at once.
+BLOCK = 1 << 20
+HELD = 1_000_000
+SENT = 1 << 16
 BITMAP_BITS = 1 << 27
 NO_ID = -(1 << 63)
 
@@ -147,32 +149,41 @@ def count_sequences(texts: DataFrame, size: int, fewest: int, parts: DataFrame |
     known = None if parts is None else context.broadcast(bitmap_of(parts))
     mask = np.uint64((1 << width) - 1)
 
-    def added(held: list[np.ndarray]) -> pa.RecordBatch:
-        prints, checks, docs = np.concatenate(held, axis=1)
-        order = np.argsort(prints)
-        prints, checks, docs = prints[order], checks[order], docs[order]
-        new = np.ones(len(prints), bool)
-        new[1:] = (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])
+    def added(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Equal fingerprints summed up; empties ``held``, column by column to save memory."""
+        prints, checks, docs = held
+        sums = np.concatenate([np.empty(0, np.uint64), *prints])
+        prints.clear()
+        order = np.argsort(sums)
+        columns = [sums[order]]
+        for parts in (checks, docs):
+            columns.append(np.concatenate([np.empty(0, np.uint64), *parts])[order])
+            parts.clear()
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(columns[0]) != 0) | (np.diff(columns[1]) != 0)
         first = np.flatnonzero(new)
-        return pa.record_batch([pa.array(column.view(np.int64)) for column in (
-            prints[first], checks[first], np.diff(first, append=len(prints)), docs[first])],
-            ["print", "check", "n", "doc"])
+        counts = np.diff(first, append=len(order))
+        for at in range(0, len(first), SENT):
+            part = first[at:at + SENT]
+            found = [column[part].view(np.int64) for column in columns]
+            yield pa.record_batch([*map(pa.array, found), pa.array(counts[at:at + SENT])],
+                                  ["print", "check", "doc", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = [np.empty((3, 0), np.uint64)]
+        held: list[list[np.ndarray]] = [[], [], []]
         for block in in_blocks(_rows(batches)):
             kept = block.within_pieces(size)
             if known is not None:
                 frequent = marked(known.value, block.prints(size - 1) & mask)
                 kept &= frequent[:-1] & frequent[1:]
-            prints, checks = block.prints(size)[kept] & mask, block.checks(size)[kept]
-            held.append(np.stack([prints, checks, block.rows[:len(kept)][kept].view(np.uint64)]))
-            if sum(part.shape[1] for part in held) > HELD:
-                yield added(held)
-                held = held[:1]
-        yield added(held)
-
-    counted = texts.mapInArrow(count, "print bigint, check bigint, n bigint, doc bigint")
+            found = (block.prints(size) & mask, block.checks(size), block.rows.view(np.uint64))
+            for parts, column in zip(held, found, strict=True):
+                parts.append(column[:len(kept)][kept])
+            if sum(map(len, held[0])) > HELD:
+                yield from added(held)
+        yield from added(held)
+
+    counted = texts.mapInArrow(count, "print bigint, check bigint, doc bigint, n bigint")
     return written(counted.groupBy("print").agg(
         F.sum("n").alias("n"), F.min("doc").alias("doc"), F.min("check").alias("least"),
         F.max("check").alias("most")).where(F.col("n") >= fewest).select(
