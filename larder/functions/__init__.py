@@ -6,6 +6,7 @@ from larder.functions.columns import (
     date_key,
     day_of_week,
     in_flag,
+    map_values,
     money,
     surrogate_key,
     typed_null,
@@ -19,6 +20,7 @@ __all__ = [
     "date_key",
     "day_of_week",
     "in_flag",
+    "map_values",
     "money",
     "normalize_name",
     "surrogate_key",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,3 +64,10 @@ def money(c: str | Column) -> Column:
 def typed_null(dtype: T.DataType | str) -> Column:
     """A NULL literal of the given type, for padding union inputs."""
     return F.lit(None).cast(dtype)
+
+
+def map_values(col: str | Column, mapping: Mapping[str, str], default: Column | None = None) -> Column:
+    """The value that a small code table gives for a column, else ``default`` (NULL)."""
+    codes = F.create_map(*[F.lit(part) for pair in mapping.items() for part in pair])
+    value = F.try_element_at(codes, _col(col))
+    return value if default is None else F.coalesce(value, default)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.common import star_schema
-from larder.plans import checks, cleaning
+from larder.operators.relational import stored_lookups
+from larder.plans import checks, cleaning, reconcile
 from larder.plans.mart import FACT_NAMES
 from larder.session import fresh_location, stable_location
 from larder.sources.raw import open_sources
@@ -25,6 +26,24 @@ def audit_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.audit_facts(facts, dims)
 
 
+def failed_check_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact rows behind each failure that ``audit_facts`` counts."""
+    mart = star_schema(spark, source_dir)
+    facts = stored_lookups({f: mart.fact(f) for f in FACT_NAMES})
+    dims = {d: mart.lookup(d) for d in checks.KEY_DIMENSION.values()}
+    return checks.failed_check_rows(facts, dims)
+
+
+def reconcile_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and amounts of each fact next to those of its source lines, by month."""
+    return reconcile.reconcile_facts(star_schema(spark, source_dir))
+
+
+def reissue_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A key of its own for every row of the product master."""
+    return cleaning.reissue_product_keys(open_sources(spark, source_dir)["master_product_list"])
+
+
 def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural keys listed more than once in tables that declare them unique."""
     return checks.duplicate_business_keys(open_sources(spark, source_dir))
@@ -33,7 +52,7 @@ def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_grain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact surrogate keys that occur on more than one row."""
     mart = star_schema(spark, source_dir)
-    return checks.fact_grain_violations({f: mart.fact(f) for f in FACT_NAMES})
+    return checks.fact_grain_violations(stored_lookups({f: mart.fact(f) for f in FACT_NAMES}))
 
 
 def lines_without_header(spark: SparkSession, source_dir: str) -> DataFrame:

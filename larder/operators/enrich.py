@@ -58,11 +58,11 @@ def price_lines(df: DataFrame, price: str, qty: str, discount_rate: str) -> Data
     Each step is rounded half-up to cents in exact decimal arithmetic.
     """
     ext = F.round(F.col(price) * F.col(qty), 2)
-    return df.withColumn("extended_price", ext.cast("decimal(10,2)")).withColumn(
+    return df.withColumn("extended_price", ext.cast("decimal(20,2)")).withColumn(
         "discount_amount",
-        F.round(F.col("extended_price") * F.col(discount_rate), 2).cast("decimal(10,2)"),
+        F.round(F.col("extended_price") * F.col(discount_rate), 2).cast("decimal(20,2)"),
     ).withColumn("net_amount",
-                 (F.col("extended_price") - F.col("discount_amount")).cast("decimal(10,2)"))
+                 (F.col("extended_price") - F.col("discount_amount")).cast("decimal(20,2)"))
 
 
 def value_inventory(df: DataFrame, price: str, amount: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.quality import table_checks
+from larder.operators.quality import failing_rows, table_checks
 from larder.operators.relational import stack_sources, stored_lookups
 from larder.schemas import DECLARED_UNIQUE, DOCUMENT_PAIRS
 
@@ -70,6 +70,24 @@ def audit_facts(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -
     return stack_sources(*parts)
 
 
+def failed_check_rows(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact rows behind every failed check of ``audit_facts``, one for each check they fail.
+
+    ``facts`` are read several times and should be stored.
+    """
+    parts = []
+    for fact, key, not_null, related in FACT_TESTS:
+        # The document number leads the other columns that must not be null.
+        rows = facts[fact].select(key, *not_null, *related).withColumns(
+            {"fact_key": F.col(key), "document_number": F.col(not_null[0])})
+        rels = {c: dims[KEY_DIMENSION[c]].select(c) for c in related}
+        found = failing_rows(rows, ("fact_key", "document_number"), (key,),
+                             (key, *not_null, *related), rels)
+        parts.append(found.select(F.lit(fact).alias("model_name"), "column_name", "check_name",
+                                  "fact_key", "document_number", "failing_value"))
+    return stack_sources(*parts)
+
+
 def duplicate_business_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Natural key values listed more than once in a table whose key is declared unique."""
     parts = [

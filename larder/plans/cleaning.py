@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.numbering import assign_business_keys
 from larder.operators.relational import stored_lookup
 
 TICKET = "order_ticket_number"
@@ -14,6 +15,20 @@ SALES_MEASURES = ("quantity_sold", "unit_price", "extended_price", "discount_amo
 RENUMBER_ORDER = ("line_number", "menu_item_pos_code", "quantity_sold", "unit_price",
                   "extended_price", "discount_amount", "net_sales_amount", "menu_item_name")
 
+# The prefix of each category's product keys.
+CATEGORY_PREFIXES = {
+    "Non-Alcoholic Beverage": "NAB",
+    "Alcoholic Beverage": "ALC",
+    "Dry Goods & Spices": "DRY",
+    "Frozen/Refrigerated Goods": "FRZ",
+    "Liquids/Pastes/Sauces": "LIQ",
+    "Produce & Meat": "PRD",
+    "Supplies": "SUP",
+}
+# Order of products within a category when keys are issued again (NULLs first).
+PRODUCT_ORDER = ("primary_key", "item_name", "subcategory", "unit_of_measure", "wholesale_price",
+                 "primary_vendor", "secondary_vendor", "buy_method", "description")
+
 # Copies of one row that are made in one go, at most.
 CHUNK = 100_000
 
@@ -98,3 +113,14 @@ def quarantine_sales_lines(
 def reason_counts(quarantined: DataFrame) -> DataFrame:
     """Quarantined rows per reason."""
     return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def reissue_product_keys(products: DataFrame) -> DataFrame:
+    """A key of its own for every row of the product master, numbered within its category.
+
+    Keys that the master lists twice multiply fact rows; the new ones occur once.  Rows of an
+    unknown category get NULL.
+    """
+    keyed = assign_business_keys(products, CATEGORY_PREFIXES, "category", PRODUCT_ORDER, "new_primary_key")
+    return keyed.select(F.col("primary_key").alias("old_primary_key"), "new_primary_key", "category",
+                        "item_name", "wholesale_price")

@@ -159,10 +159,10 @@ def sales_at_menu_price(lines: DataFrame, headers: DataFrame, snapshots: DataFra
     """Sold lines priced again at the menu price in force, at the discount rate they had.
 
     Only POS codes of exactly one item are priced; without a menu price the new amounts are
-    NULL.  A line with no extended price had no discount.  ``net_difference`` is what the line
-    brought in above its menu price.
+    NULL, as they are where the discount rate is unknown: without a discount amount or an
+    extended price.  ``net_difference`` is what the line brought in above its menu price.
     """
-    rate = F.coalesce(F.try_divide("charged_discount", "charged_price"), F.lit(0))
+    rate = F.try_divide("charged_discount", "charged_price")
     rows = _single_item(menu_state_at_sale(
         lines.withColumnsRenamed({"extended_price": "charged_price",
                                   "discount_amount": "charged_discount"}),
