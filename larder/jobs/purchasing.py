@@ -47,3 +47,9 @@ def weeks_without_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weeks in which a store placed no purchase order."""
     raw = open_sources(spark, source_dir, ("purchase_order_headers",))
     return purchasing.weeks_without_purchase(raw["purchase_order_headers"])
+
+
+def vendor_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index of every product against its first purchase month."""
+    raw = open_sources(spark, source_dir)
+    return purchasing.vendor_price_trend(raw["purchase_order_lines"], raw["purchase_order_headers"])

@@ -54,3 +54,9 @@ def monthly_sales_by_menu_category(spark: SparkSession, source_dir: str) -> Data
     mart = star_schema(spark, source_dir)
     return sales.monthly_sales_by_menu_category(
         mart.fact("fact_sales"), mart.dimension("dim_date"), mart.dimension("dim_menu_item"))
+
+
+def discount_outlier_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets discounted far more than usual for their store and month."""
+    raw = open_sources(spark, source_dir)
+    return sales.discount_outlier_tickets(raw["sales_order_lines"], raw["sales_order_headers"])

@@ -134,3 +134,24 @@ def weeks_without_purchase(headers: DataFrame) -> DataFrame:
         F.min("week_start").alias("first"), F.max("week_start").alias("last")).select(
         "store_id", F.explode(period_dates(F.col("first"), F.col("last"), "week")).alias("week_start"))
     return weeks.join(ordered, ["store_id", "week_start"], "left_anti")
+
+
+def vendor_price_trend(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Average price paid for each product and month, and its index against the first month.
+
+    The base is the first month with a positive average, at 100; months before it, and months
+    whose quantities add up to nothing, have no index.  Lines without a product, date, quantity
+    or price take no part.
+    """
+    month = ["year_number", "month_number"]
+    bought = lines.select("po_number", "product_primary_key", "quantity_ordered", "extended_price").join(
+        headers.select("po_number", "order_date"), "po_number").dropna()
+    paid = F.try_divide(F.sum("extended_price").cast("double"), F.sum("quantity_ordered").cast("double"))
+    monthly = bought.groupBy("product_primary_key", F.year("order_date").alias("year_number"),
+                             F.month("order_date").alias("month_number")).agg(paid.alias("avg_paid"))
+    base = monthly.where("avg_paid > 0").groupBy("product_primary_key").agg(
+        F.min(F.struct(*month, "avg_paid")).alias("base"))
+    since = F.struct(*month) >= F.struct("base.year_number", "base.month_number")
+    return monthly.join(base, "product_primary_key", "left").select(
+        "product_primary_key", *month, "avg_paid",
+        F.when(since, 100 * (F.col("avg_paid") / F.col("base.avg_paid"))).alias("price_index"))

@@ -169,3 +169,30 @@ def monthly_sales_by_menu_category(
         *SALES_SUMS, "_price_sum", "_price_n")
     return agg.withColumn("avg_unit_price", _ratio(F.col("_price_sum"), F.col("_price_n"))).drop(
         "_price_sum", "_price_n")
+
+
+def discount_outlier_tickets(lines: DataFrame, headers: DataFrame, deviations: int = 3) -> DataFrame:
+    """Tickets whose discount share is more than ``deviations`` standard deviations above the
+    mean of their store and month.
+
+    Voided lines (no positive extended price) and undated tickets take no part; repeated
+    headers count once, and tickets without a store form a group of their own.
+    """
+    group = ["store_id", "year_number", "month_number"]
+    totals = lines.where("extended_price > 0").groupBy("order_ticket_number").agg(
+        F.sum("extended_price").cast("decimal(20,2)").alias("extended_price"),
+        F.coalesce(F.sum("discount_amount"), F.lit(0)).cast("decimal(20,2)").alias("discount_amount"))
+    dated = headers.where(F.col("order_timestamp").isNotNull()).select(
+        "order_ticket_number", "store_id", F.year("order_timestamp").alias("year_number"),
+        F.month("order_timestamp").alias("month_number")).distinct()
+    share = F.col("discount_amount").cast("double") / F.col("extended_price").cast("double")
+    tickets = dated.join(totals, "order_ticket_number").withColumn("discount_share", share)
+    # Means and deviations merge across tasks, so a busy store is never gathered in one.
+    normal = tickets.groupBy(*group).agg(
+        F.avg("discount_share").alias("mean_share"), F.stddev_pop("discount_share").alias("sd_share"))
+    own = tickets.alias("t").join(normal.alias("n"), [
+        F.col(f"t.{name}").eqNullSafe(F.col(f"n.{name}")) for name in group])
+    limit = F.col("mean_share") + deviations * F.col("sd_share")
+    return own.where(F.col("discount_share") - limit > 1e-9).select(
+        "order_ticket_number", *(f"t.{name}" for name in group), "extended_price", "discount_amount",
+        "discount_share", "mean_share", "sd_share")

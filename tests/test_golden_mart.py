@@ -12,7 +12,7 @@ from larder.operators.asof import (
     as_of_join, last_buckets, month_buckets, state_intervals,
 )
 from larder.operators.spines import period_dates
-from larder.plans import checks, cogs, inventory, menu, purchasing
+from larder.plans import checks, cogs, inventory, menu, purchasing, sales
 from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, StarSchema
 from larder.plans.staging import stg_menu_item_snapshots
 from tests.golden import CALENDAR_2025, frames, golden_rows
@@ -115,6 +115,12 @@ def test_sales_at_menu_price(spark):
     # A line charged 12.00 at a menu price of 10.00, with a tenth taken off.
     rows["sales_order_lines"].append(("T-2", 2, "1001", "Garden Salad", "Food", "Starter", D("2"),
                                       D("12.00"), D("24.00"), D("2.40"), D("21.60")))
+    # Without a discount amount or a price the rate is unknown.
+    rows["sales_order_lines"] += [
+        ("T-2", 3, "1001", "Garden Salad", "Food", "Starter", D("2"), D("12.00"), D("24.00"), None, None),
+        ("T-2", 4, "1001", "Garden Salad", "Food", "Starter", D("1"), D("0.00"), D("0.00"), D("1.00"), D("0.00")),
+        ("T-2", 5, "1001", "Garden Salad", "Food", "Starter", D("99999999"), D("1.00"), D("1.00"), D("0.00"),
+         D("1.00"))]
     raw = frames(spark, rows)
     got = menu.sales_at_menu_price(raw["sales_order_lines"], raw["sales_order_headers"],
                                    stg_menu_item_snapshots(raw["menu_item_snapshots"]))
@@ -122,7 +128,40 @@ def test_sales_at_menu_price(spark):
                    r.net_amount, r.net_difference) for r in got.collect()) == [
         ("T-1", 1, D("18.00"), D("0.00"), D("18.00"), D("0.00")),
         ("T-2", 1, D("10.00"), D("1.00"), D("9.00"), D("0.00")),
-        ("T-2", 2, D("20.00"), D("2.00"), D("18.00"), D("3.60"))]
+        ("T-2", 2, D("20.00"), D("2.00"), D("18.00"), D("3.60")),
+        ("T-2", 3, D("20.00"), None, None, None),
+        ("T-2", 4, D("10.00"), None, None, None),
+        ("T-2", 5, D("999999990.00"), D("0.00"), D("999999990.00"), D("-999999989.00"))]
+
+
+def test_discount_outliers(spark):
+    """Made-up tickets of one store-month: nineteen without a discount and one with half off."""
+    day = dt.datetime(2025, 1, 2, 12)
+    headers = [(f"T{k}", day, None if k == 30 else "S1") for k in range(20)] * 2
+    headers += [("T30", day, None), ("T31", None, "S1")]
+    lines = [(f"T{k}", D("10.00"), D("5.00") if k == 19 else None) for k in range(20)]
+    lines += [("T19", D("-10.00"), D("-5.00")), ("T30", D("1.00"), D("1.00")), ("T31", D("1.00"), D("1.00"))]
+    (got,) = sales.discount_outlier_tickets(
+        spark.createDataFrame(lines, "order_ticket_number string, extended_price decimal(10,2), "
+                                     "discount_amount decimal(10,2)"),
+        spark.createDataFrame(headers, "order_ticket_number string, order_timestamp timestamp_ntz, "
+                                       "store_id string")).collect()
+    assert tuple(got)[:7] == ("T19", "S1", 2025, 1, D("10.00"), D("5.00"), 0.5)
+    assert (round(got.mean_share, 9), round(got.sd_share, 9)) == (0.025, round((0.025 * 0.475) ** 0.5, 9))
+
+
+def test_price_index_starts_at_the_first_priced_month(spark):
+    """Made-up orders of one product, given away in the first month."""
+    headers = [(f"P{k}", dt.date(2025, k, 3)) for k in range(1, 6)] + [("P9", None)]
+    lines = [("P1", "A", D("2"), D("0.00")), ("P2", "A", D("2"), D("6.00")), ("P2", "A", D("4"), D("12.00")),
+             ("P3", "A", D("1"), D("4.50")), ("P4", "A", D("0"), D("4.50")), ("P9", "A", D("1"), D("1.00")),
+             ("P5", None, D("1"), D("1.00")), ("P5", "A", None, D("1.00")), ("P0", "A", D("1"), D("1.00"))]
+    got = purchasing.vendor_price_trend(
+        spark.createDataFrame(lines, "po_number string, product_primary_key string, "
+                                     "quantity_ordered decimal(10,2), extended_price decimal(10,2)"),
+        spark.createDataFrame(headers, "po_number string, order_date date")).collect()
+    assert sorted(tuple(row)[2:] for row in got) == [
+        (1, 0.0, None), (2, 3.0, 100.0), (3, 4.5, 150.0), (4, None, None)]
 
 
 def test_stock_at_list_price(spark):
