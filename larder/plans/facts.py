@@ -4,8 +4,8 @@ Each joins lines to their headers (inner) and then fetches surrogate keys from t
 dimensions with left joins, so a miss gives a NULL key and a natural key found in
 several dimension rows repeats the line.  Measures are copied from the lines, never
 recomputed.  The dimensions passed in are expected to be lookup-ready (see
-``StarSchema.lookup``): small ones are broadcast, so each fact is built with a single
-shuffle, the line-to-header join.
+``StarSchema.lookup``): Spark broadcasts the small ones, which leaves the line-to-header join
+as the only shuffle.
 """
 
 from __future__ import annotations

@@ -3,8 +3,8 @@
 ``StarSchema`` composes staging models, dimensions and facts from the raw tables.
 Each model is built on first use and reused afterwards, so a report that needs two
 facts builds the shared dimensions once.  Dimensions used as lookups are written once
-as Parquet under the shared checkpoint folder (several side by side) and broadcast
-only when their row count is within a limit; larger ones fall back to shuffle joins.
+as Parquet under the shared checkpoint folder (several side by side), so Spark knows their
+size and chooses the join.
 """
 
 from __future__ import annotations
