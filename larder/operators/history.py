@@ -82,8 +82,8 @@ def expand_snapshots(
 
     Each item row carries its launch date, an optional price-change date with the
     price before and after it, and an optional withdrawal date.  An item appears from
-    its launch month on; before the change date it carries the old price, from it the
-    one; from the withdrawal date on it stays listed as inactive.  An item with several
+    its launch month on; before the change date it carries the old price, from it on the
+    new one; from the withdrawal date on it stays listed as inactive.  An item with several
     states has one row for each, and ``until`` names the column with the date on which the
     next state takes over (NULL for the last).  Rows are made by a generator per item
     (no cross join), so the output grows with items x months.
