@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.common import CALENDAR_END, CALENDAR_START, star_schema
-from larder.plans import cogs, inventory
+from larder.plans import cogs, fifo, inventory
 from larder.sources.raw import open_sources
 
 
@@ -73,3 +73,20 @@ def stock_at_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.stock_at_list_price(raw["inventory_valuation_lines"],
                                          raw["inventory_valuation_headers"],
                                          raw["master_product_list"])
+
+
+def inventory_turnover_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months of stock on hand per product category and month."""
+    return inventory.inventory_turnover_by_category(*_stock_and_purchases(spark, source_dir))
+
+
+def store_cogs_vs_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food-cost ratio per store and counted month."""
+    raw = open_sources(spark, source_dir, ("sales_order_lines", "sales_order_headers"))
+    return inventory.store_cogs_vs_sales_by_month(
+        monthly_cogs_by_store(spark, source_dir), raw["sales_order_lines"], raw["sales_order_headers"])
+
+
+def fifo_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every closing stock at what the store last paid for it, next to its booked value."""
+    return fifo.fifo_stock_value(*_stock_and_purchases(spark, source_dir))

@@ -72,3 +72,8 @@ def pos_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_at_menu_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sold lines priced again at the menu price in force."""
     return menu.sales_at_menu_price(*_sales_and_menu(spark, source_dir))
+
+
+def sales_by_menu_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity sold per day at each price a menu item has had."""
+    return menu.sales_by_menu_price(*_sales_and_menu(spark, source_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.enrich import value_inventory
-from larder.operators.relational import attach_headers, with_calendar
+from larder.operators.relational import attach_headers, stored_lookup, with_calendar
 from larder.operators.windows import previous_period
 from larder.plans.cogs import cogs_columns
 
@@ -70,7 +70,7 @@ def inventory_count_gaps(headers: DataFrame) -> DataFrame:
 
 def _store_purchases(po_lines: DataFrame, po_headers: DataFrame, *by: str) -> DataFrame:
     bought = attach_headers(
-        po_lines.select("po_number", "product_primary_key", "net_purchase_amount"),
+        po_lines.select("po_number", *by, "net_purchase_amount"),
         po_headers.select("po_number", "order_date", "store_id"), "po_number",
     ).where(F.col("order_date").isNotNull() & F.col("store_id").isNotNull())
     return bought.groupBy("store_id", *by, *_month_parts("order_date")).agg(
@@ -201,3 +201,59 @@ def stock_at_list_price(lines: DataFrame, headers: DataFrame, products: DataFram
                              "item_amount")
     return valued.select("store_id", "inventory_date", "item_primary_key", "item_amount",
                          "item_unit_value", "inventory_value", "counted_value")
+
+
+def inventory_turnover_by_category(
+    inv_lines: DataFrame, inv_headers: DataFrame, po_lines: DataFrame, po_headers: DataFrame
+) -> DataFrame:
+    """Months of stock on hand per product category: the mean of two closing values in a row
+    divided by what was used between them.
+
+    A store takes part in a month if it counted its stock both then and in the calendar month
+    before.  A NULL category is its own group, and usage of zero or less has no turnover.
+    """
+    month = F.col("year_number") * 12 + F.col("month_number") - 1
+    per_count = inv_lines.groupBy(VAL, "category").agg(F.sum("inventory_value").alias("value"))
+    # One row for each store, month and category, read three times below.
+    stock = stored_lookup(closing_counts(per_count, inv_headers).groupBy(
+        "store_id", month.alias("month"), "category").agg(F.sum("value").alias("value")))
+    counted = stock.select("store_id", "month").distinct()
+    following = counted.withColumn("month", F.col("month") + 1)
+    bought = _store_purchases(po_lines, po_headers, "category").withColumn("month", month)
+
+    def part(rows: DataFrame, months_later: int, value: str, name: str) -> DataFrame:
+        return rows.select("store_id", (F.col("month") + months_later).alias("month"), "category",
+                           F.col(value).alias(name), F.lit(name != "purchases_value").alias("stocked"))
+
+    parts = part(stock, 1, "value", "beginning_value").unionByName(
+        part(stock, 0, "value", "ending_value"), allowMissingColumns=True).unionByName(
+        part(bought, 0, "_purchases", "purchases_value"), allowMissingColumns=True)
+    sums = parts.join(counted.join(following, ["store_id", "month"]), ["store_id", "month"]).groupBy(
+        "category", "month").agg(
+        F.max("stocked").alias("stocked"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL).alias(c)
+          for c in ("beginning_value", "purchases_value", "ending_value")]).where("stocked")
+    usage = cogs_columns("beginning_value", "purchases_value", "ending_value")
+    held = (F.col("beginning_value") + F.col("ending_value")).cast("double") / 2
+    return sums.select(
+        "category", F.floor(F.col("month") / 12).cast("int").alias("year_number"),
+        (F.col("month") % 12 + 1).cast("int").alias("month_number"),
+        "beginning_value", "purchases_value", "ending_value", usage.alias("usage_value")
+    ).withColumn("months_on_hand", F.when(
+        F.col("usage_value") > 0, held / F.col("usage_value").cast("double")))
+
+
+def store_cogs_vs_sales_by_month(store_cogs: DataFrame, sales_lines: DataFrame,
+                                 sales_headers: DataFrame) -> DataFrame:
+    """Each store's monthly cost of goods sold as a share of its net sales.
+
+    ``store_cogs`` is ``monthly_cogs_by_store`` and decides which months have a row.  A ticket
+    sent twice counts once; without sales, or with sales of zero, there is no ratio.
+    """
+    ticket = "order_ticket_number"
+    tickets = sales_headers.where("store_id is not null and order_timestamp is not null").select(
+        ticket, "store_id", *_month_parts("order_timestamp")).distinct()
+    sales = sales_lines.groupBy(ticket).agg(F.sum("net_sales_amount").alias("net")).join(
+        tickets, ticket).groupBy(*STORE_MONTH).agg(F.sum("net").cast(TOTAL).alias("net_sales"))
+    return store_cogs.select(*STORE_MONTH, "monthly_cogs").join(sales, list(STORE_MONTH), "left").withColumn(
+        "cost_ratio", F.try_divide(F.col("monthly_cogs").cast("double"), F.col("net_sales").cast("double")))

@@ -174,3 +174,29 @@ def sales_at_menu_price(lines: DataFrame, headers: DataFrame, snapshots: DataFra
         TICKET, "line_number", KEY, "sale_date", "quantity_sold", "menu_price", "extended_price",
         "discount_amount", "net_amount", "net_sales_amount",
         (F.col("net_sales_amount") - F.col("net_amount")).alias("net_difference"))
+
+
+def sales_by_menu_price(lines: DataFrame, headers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What each menu item sold per day at each price it has had.
+
+    An export is in force until the item's next one, the last until its month ends.  Only active
+    exports with a price count, and only POS codes of exactly one item.  A price that returns
+    adds to the same row; sales count whatever was charged.
+    """
+    code = "menu_item_pos_code"
+    single = snapshots.where(F.col(code).isNotNull()).groupBy(code).agg(
+        F.count_distinct(KEY).alias("items")).where("items = 1").select(code)
+    exports = state_intervals(snapshots, KEY, "extract_date", [code, "price", "is_active"]).withColumn(
+        "valid_to", F.coalesce("valid_to", F.date_add(F.last_day("valid_from"), 1)))
+    days = days_in_force(exports.where("is_active and price is not null").join(single, code),
+                         F.col("valid_from"), F.date_sub("valid_to", 1), "sale_date")
+    # Lines shrink to one row for each code and day before they meet the menu.
+    tickets = headers.select(TICKET, F.to_date("order_timestamp").alias("sale_date")).distinct()
+    sold = attach_headers(lines.select(TICKET, code, "quantity_sold", "net_sales_amount"), tickets,
+                          TICKET).groupBy(code, "sale_date").agg(
+        F.sum("quantity_sold").alias("quantity"), F.sum("net_sales_amount").alias("net"))
+    return days.join(sold, [code, "sale_date"], "left").groupBy(KEY, "price").agg(
+        F.count("*").alias("days"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("decimal(20,2)").alias("quantity_sold"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(20,2)").alias("net_sales"),
+    ).withColumn("quantity_per_day", F.col("quantity_sold").cast("double") / F.col("days"))

@@ -785,3 +785,80 @@ BUILD_MART = f"""{MART_CTES}
 WRITE_EXTRACTS = "SELECT * FROM sales_order_lines"
 
 REFERENCE_SQL.update({"build_mart": BUILD_MART, "write_extracts": WRITE_EXTRACTS})
+
+INVENTORY_TURNOVER_BY_CATEGORY = f"""WITH {_STOCK},
+c AS (SELECT store_id, category, year_number * 12 + month_number AS m, inventory_value AS v FROM closing),
+both_months AS (SELECT DISTINCT a.store_id, a.m FROM c a JOIN c b ON a.store_id = b.store_id AND a.m = b.m + 1),
+held AS (
+  SELECT c.category, t.m, c.m = t.m AS now, c.v FROM both_months t JOIN c
+    ON c.store_id = t.store_id AND c.m IN (t.m, t.m - 1)),
+ends AS (SELECT category, m, coalesce(sum(v) FILTER (NOT now), 0) AS beginning,
+                coalesce(sum(v) FILTER (now), 0) AS ending FROM held GROUP BY 1, 2),
+bought AS (
+  SELECT l.category, t.m, sum(l.net_purchase_amount) AS purchases FROM {_BOUGHT}
+  JOIN both_months t ON t.store_id = h.store_id AND t.m = year(h.order_date) * 12 + month(h.order_date)
+  GROUP BY 1, 2),
+x AS (SELECT e.*, coalesce(b.purchases, 0) AS purchases, beginning + coalesce(b.purchases, 0) - ending AS used
+      FROM ends e LEFT JOIN bought b ON e.m = b.m AND e.category IS NOT DISTINCT FROM b.category)
+SELECT category, (m - 1) // 12 AS year_number, (m - 1) % 12 + 1 AS month_number, beginning, purchases, ending,
+       used, CASE WHEN used > 0 THEN CAST(beginning + ending AS DOUBLE) / 2 / CAST(used AS DOUBLE) END
+FROM x"""
+
+STORE_COGS_VS_SALES_BY_MONTH = f"""WITH cogs AS ({MONTHLY_COGS_BY_STORE}),
+tickets AS (SELECT DISTINCT order_ticket_number AS id, store_id, year(order_timestamp) AS y,
+                   month(order_timestamp) AS m FROM sales_order_headers),
+sales AS (SELECT store_id, y, m, sum(net_sales_amount) AS net
+          FROM sales_order_lines JOIN tickets ON id = order_ticket_number GROUP BY 1, 2, 3)
+SELECT c.store_id, year_number, month_number, monthly_cogs, net,
+       CASE WHEN net <> 0 THEN CAST(monthly_cogs AS DOUBLE) / CAST(net AS DOUBLE) END
+FROM cogs c LEFT JOIN sales s ON c.store_id = s.store_id AND y = year_number AND m = month_number"""
+
+# Every layer is compared with every later count of its product here.
+FIFO_STOCK_VALUE = f"""WITH stocked AS (
+  SELECT h.store_id, h.inventory_date AS day, l.* FROM inventory_valuation_lines l
+  JOIN inventory_valuation_headers h ON h.valuation_id = l.valuation_id WHERE h.store_id IS NOT NULL),
+counts AS (
+  SELECT store_id, item_primary_key AS item, day, coalesce(sum(item_amount), 0) AS amount,
+         sum(inventory_value) AS booked
+  FROM stocked s WHERE item_primary_key IS NOT NULL AND day = (
+    SELECT max(day) FROM stocked o WHERE o.store_id = s.store_id AND last_day(o.day) = last_day(s.day))
+  GROUP BY 1, 2, 3),
+layers AS (
+  SELECT h.store_id, l.product_primary_key AS item, h.order_date AS bought, sum(l.quantity_ordered) AS q,
+         sum(l.net_purchase_amount) AS cost
+  FROM {_BOUGHT} WHERE l.quantity_ordered IS NOT NULL AND l.net_purchase_amount IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING sum(l.quantity_ordered) > 0),
+met AS (
+  SELECT c.*, q, cost, coalesce(sum(q) OVER (PARTITION BY c.store_id, c.item, day ORDER BY bought DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS later
+  FROM counts c LEFT JOIN layers l ON l.store_id = c.store_id AND l.item = c.item AND bought <= day),
+used AS (SELECT *, CASE WHEN q IS NULL THEN 0 ELSE greatest(least(q, amount - later), 0) END AS part FROM met)
+SELECT store_id, item, year(day), month(day), amount, booked, sum(part),
+       coalesce(sum(CAST(part AS DOUBLE) * CAST(cost AS DOUBLE) / CAST(q AS DOUBLE)), 0)
+FROM used GROUP BY store_id, item, day, amount, booked"""
+
+SALES_BY_MENU_PRICE = """WITH exports AS (
+  SELECT DISTINCT business_key, extract_date, pos_code, price, is_active FROM menu_item_snapshots),
+dated AS (SELECT *, coalesce(lead(extract_date) OVER (PARTITION BY business_key ORDER BY extract_date),
+                             last_day(extract_date) + 1) AS until FROM exports),
+valid AS (
+  SELECT * FROM dated WHERE is_active AND price IS NOT NULL AND pos_code IN (
+    SELECT pos_code FROM menu_item_snapshots GROUP BY 1 HAVING count(DISTINCT business_key) = 1)),
+sold AS (
+  SELECT l.* , d FROM sales_order_lines l JOIN (
+    SELECT DISTINCT order_ticket_number AS id, CAST(order_timestamp AS DATE) AS d FROM sales_order_headers)
+  ON id = order_ticket_number),
+spans AS (SELECT business_key, price, sum(until - extract_date) AS days FROM valid GROUP BY 1, 2),
+sums AS (
+  SELECT business_key, price, sum(quantity_sold) AS q, sum(net_sales_amount) AS net FROM valid v
+  JOIN sold ON menu_item_pos_code = pos_code AND d >= extract_date AND d < until GROUP BY 1, 2)
+SELECT s.business_key, s.price, CAST(days AS BIGINT), coalesce(q, 0), coalesce(net, 0),
+       CAST(coalesce(q, 0) AS DOUBLE) / days
+FROM spans s LEFT JOIN sums USING (business_key, price)"""
+
+REFERENCE_SQL.update({
+    "inventory_turnover_by_category": INVENTORY_TURNOVER_BY_CATEGORY,
+    "store_cogs_vs_sales_by_month": STORE_COGS_VS_SALES_BY_MONTH,
+    "fifo_stock_value": FIFO_STOCK_VALUE,
+    "sales_by_menu_price": SALES_BY_MENU_PRICE,
+})
