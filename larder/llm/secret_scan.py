@@ -42,14 +42,30 @@ SENSITIVE = 2
 # A placeholder is known by its beginning and end; words like "changeme" fail for want of digits.
 PLACEHOLDER = re.compile(r"(?i)example|your|\$|<.*>$")
 
-# A name, an optional closing quote and one of the signs of assignment.  Each run of name
-# characters is read once, however long it is.
-TARGET = re.compile(r"""(?<![\w.\-])[\d.\-]*+([A-Za-z_][\w.\-]*+)["']?[ \t]*(?::=|=>|[:=])(?!=)[ \t]*""", re.ASCII)
-# One operand: a quoted string, a name, or an unquoted configuration value.  Such a value may
-# also read like a name.
+# A name, what may close it, and one of the signs of assignment, with a type in between or not.
+# Each run of name characters is read once, however long it is.
+TARGET = re.compile(
+    r"""(?<![\w.\-])[\d.\-]*+([A-Za-z_][\w.\-]*+)["']?\]?[ \t]*"""
+    r"""(?::[ \t]*([A-Za-z_][\w.\[\], |]*+)=(?=\s*[(\[]?\s*[bfru]{0,2}["'`])|:=|=>|[:=])(?!=)[ \t]*""",
+    re.ASCII)
+QUOTE = r"""(?=[bfruBFRU]{0,2}["'`])"""
+# One operand: a string in any of five kinds of quotes, a name, or an unquoted configuration
+# value.  Such a value may also read like a name.
 OPERAND = re.compile(
-    r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]*+)(?![+/=~-])|([\w+/=.~-]+))"""
-    r"""[ \t]*(\+?)[ \t]*""", re.ASCII)
+    r"""[bfruBFRU]{0,2}(?:"{3}((?:[^"\\]|\\[\s\S]|"(?!""))*+)"{3}|'{3}((?:[^'\\]|\\[\s\S]|'(?!''))*+)'{3}"""
+    r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`((?:[^`\\]|\\[\s\S])*+)`)"""
+    r"""|([A-Za-z_][\w.]*+)(?![+/=~-])|([\w+/=.~-]+)""", re.ASCII)
+NAME = 6
+# Strings may begin on a later line or in brackets, where they also follow each other.
+OPENING = re.compile(r"(?:\\?\s)*+([(\[]?)\s*+" + QUOTE)
+OTHERWISE = r"(?:or\b|\|\||\?\?)(?=\s*[bfruBFRU]{0,2}[\"'`])"
+MORE = re.compile(rf"[ \t]*+(?:(\+)|{OTHERWISE})\s*+")
+MORE_INSIDE = re.compile(rf"\s*+(?:(\+|{QUOTE})|{OTHERWISE}|,)\s*+")
+# A call or an index whose result has a literal to stand in for it.
+LOOKED_UP = re.compile(rf"(?:\([^()=\n]*+\)|\[[^\[\]=\n]*+\])(?=[ \t]*+{OTHERWISE})")
+# The lines of an indented block, such as a key in armour.
+BLOCK = re.compile(r"[|>][+-]?[ \t]*\n((?:[ \t]++(?:-----[^\n]*+|[\w+/.~-]++=*+)[ \t]*+(?:\n|\Z))++)", re.ASCII)
+BLOCK_LINE = re.compile(r"^[ \t]+([\w+/.~-]+=*)[ \t]*$", re.ASCII | re.MULTILINE)
 # Only a text with such a word in it can have a sensitive name.
 HINTS = [word for word, score in NAME_SCORES.items() if score > 0]
 
@@ -116,6 +132,45 @@ def take_places(value: Value) -> Iterator[tuple[int, int]]:
         part.parts = ()
 
 
+def read_value(text: str, start: int, constants: dict[str, Value | None]) -> tuple[list[Value], int]:
+    """What may be assigned at a place in ``text``, and where it ends.
+
+    There is more than one value where a literal stands in for a missing one, and in lists.
+    """
+    if block := BLOCK.match(text, start):
+        lines = [literal(text, *line.span(1)) for line in BLOCK_LINE.finditer(text, *block.span(1))]
+        return ([total(lines)] if lines else []), block.end()
+    opening = OPENING.match(text, start)
+    first = at = opening.end() if opening else start
+    joint = MORE_INSIDE if opening and opening[1] else MORE
+    choices: list[list[Value]] = [[]]
+    while operand := OPERAND.match(text, at):
+        kind, at = operand.lastindex or 0, operand.end()
+        if kind < NAME and "\n" in text[start:first] and re.match(r"[ \t]*:", text[at:at + 9]):
+            return [], start  # the key of the next entry
+        if kind == NAME and (looked_up := LOOKED_UP.match(text, at)):
+            at = looked_up.end()
+        more = joint.match(text, at)
+        if kind == NAME and (operand[kind] in constants or operand.start() != first or more
+                             or text.startswith(("(", "["), operand.end())):
+            part = constants.get(operand[kind])
+        else:
+            begin, end = operand.span(kind)
+            begin += len(operand[kind]) - len(operand[kind].lstrip())
+            end = begin + len(operand[kind].strip())
+            # What a template leaves open is no secret.
+            filled = operand[0][0] in "fF`" and kind < NAME and "{" in operand[kind]
+            part = literal(text, begin, end) if begin < end and not filled else None
+        if part:
+            choices[-1].append(part)
+        if not more:
+            break
+        at = more.end()
+        if more[1] is None:
+            choices.append([])
+    return [total(parts) for parts in choices if parts], at
+
+
 def assigned_literals(text: str) -> set[tuple[int, int]]:
     """Places of literals that reach a sensitive name, directly or through other names.
 
@@ -128,23 +183,12 @@ def assigned_literals(text: str) -> set[tuple[int, int]]:
     found: set[tuple[int, int]] = set()
     at = 0
     while target := TARGET.search(text, at):
-        at, parts = target.end(), []
-        while operand := OPERAND.match(text, at):
-            at = operand.end()
-            kind = next(k for k in range(1, 5) if operand[k] is not None)
-            alone = operand.start() == target.end() and not operand[5]
-            if kind == 3 and (operand[3] in constants or not alone
-                              or text.startswith(("(", "["), operand.end(3))):
-                part = constants.get(operand[3])
-            else:
-                part = literal(text, *operand.span(kind)) if operand[kind] else None
-            if part:
-                parts.append(part)
-            if not operand[5]:
-                break
-        value = constants[target[1]] = total(parts) if parts else None
-        if value and name_score(target[1]) >= SENSITIVE and looks_secret(value):
-            found.update(take_places(value))
+        values, at = read_value(text, target.end(), constants)
+        constants[target[1]] = total(values) if values else None
+        # In ``settings: auth_key = "..."`` what looks like a type is the name.
+        if values and max(map(name_score, target.groups(""))) >= SENSITIVE:
+            for value in filter(looks_secret, values):
+                found.update(take_places(value))
     return found
 
 
