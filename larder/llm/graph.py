@@ -12,14 +12,14 @@ def _stars(edges: DataFrame) -> DataFrame:
     """Join every node's neighbours to the smallest of them: first the larger, then the smaller.
 
     Both steps keep components whole and bring their nodes closer to their smallest one.
-    Minima are taken before the shuffle and joined back, so a node with very many
-    neighbours is not gathered in one place.
+    Minima are taken before the shuffle, stored and joined back, so Spark can split the
+    neighbours of a node that has very many.
     """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("least"))
-    larger = (both.where("b > a").join(least, "a")
-              .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
-    least = larger.groupBy("a").agg(F.min("b").alias("least"))
+    least = written(both.groupBy("a").agg(F.min("b").alias("least")), "least_neighbours")
+    larger = written(both.where("b > a").join(least, "a").select(
+        F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct(), "edges")
+    least = written(larger.groupBy("a").agg(F.min("b").alias("least")), "least_neighbours")
     smaller = larger.join(least, "a").where("b > least").select(
         F.col("b").alias("a"), F.col("least").alias("b"))
     return smaller.unionByName(least.withColumnRenamed("least", "b")).distinct()
