@@ -29,6 +29,8 @@ BASES = (1_103_515_245, 1_640_531_527)
 # With 4,096 bytes a chunk's sums stay below 2^53 and are exact in double precision.
 CHUNK = 4096
 COMPARED = 1 << 16
+# Texts are read in blocks of 4 MB, so that a huge one needs little more memory than its own.
+BLOCK = 1024 * CHUNK
 
 PRINT_FIELDS = [("fingerprint", pa.int64()), ("n_bytes", pa.int64()), ("text_sha256", pa.string())]
 STEPS = np.array([[pow(base, CHUNK - 1 - k, modulus) for k in range(CHUNK)]
@@ -42,8 +44,8 @@ def combined(left: tuple[int, int], right: tuple[int, int], right_length: int) -
     return a, b
 
 
-def fingerprint(data: bytes) -> int:
-    """Polynomial fingerprint of a byte string, 62 bits."""
+def block_print(data: bytes) -> tuple[int, int]:
+    """Polynomial hashes of a byte string under both moduli."""
     count = -(-len(data) // CHUNK)
     padded = np.zeros(count * CHUNK)
     padded[count * CHUNK - len(data):] = np.frombuffer(data, np.uint8)  # leading zeros add nothing
@@ -58,18 +60,24 @@ def fingerprint(data: bytes) -> int:
         if odd and joined:
             joined[0] = combined(odd[0], joined[0], 2 * length)
         chunks, length = joined, 2 * length
-    a, b = chunks[0] if chunks else (0, 0)
-    return a << 31 | b
+    return chunks[0] if chunks else (0, 0)
+
+
+def text_print(text: memoryview) -> tuple[int, int, str]:
+    """Fingerprint of 62 bits, length and SHA-256 of a text with A to Z in lower case."""
+    whole, digest = (0, 0), hashlib.sha256()
+    for at in range(0, len(text), BLOCK):
+        block = bytes(text[at:at + BLOCK]).lower()
+        whole = combined(whole, block_print(block), len(block))
+        digest.update(block)
+    return whole[0] << 31 | whole[1], len(text), digest.hexdigest()
 
 
 def text_prints(text: Column) -> Column:
     """Fingerprint, length and SHA-256 of each text's bytes with A to Z in lower case."""
     @F.arrow_udf("struct<fingerprint:bigint,n_bytes:bigint,text_sha256:string>")
     def prints(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts:
-            data = value.as_buffer().to_pybytes().lower()
-            rows.append((fingerprint(data), len(data), hashlib.sha256(data).hexdigest()))
+        rows = [text_print(memoryview(value.as_buffer())) for value in texts]
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         return pa.StructArray.from_arrays(
             [pa.array(c, kind) for c, (_, kind) in zip(columns, PRINT_FIELDS, strict=True)],
