@@ -16,6 +16,7 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -31,8 +32,9 @@ SPLIT_PATTERN = (
 # and remembered.  Python's \s has four control characters more than Unicode's.
 UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 EXTRA_SPACES = re.compile("[\x1c-\x1f]")
-# Units remembered by one Python worker.  Common ones come early, so the first are kept.
-MEMO_UNITS = 120_000
+# Bytes of the units and ids that one Python worker remembers.  Common units come early, so the
+# first are kept.
+MEMO_BYTES = 12 << 20
 MEMO_PAIRS = 1 << 17
 
 
@@ -42,10 +44,12 @@ class Memo(dict[str, bytes]):
     def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
         self.encode = encode
+        self.room = MEMO_BYTES
 
     def __missing__(self, unit: str) -> bytes:
         ids = self.encode(unit)
-        if len(self) < MEMO_UNITS:
+        if self.room > 0 and (size := getsizeof(unit) + getsizeof(ids)) <= self.room:
+            self.room -= size
             self[unit] = ids
         return ids
 
