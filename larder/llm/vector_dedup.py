@@ -79,9 +79,14 @@ class MultiIndex:
         away -= (away * some).sum(axis=1)[:, None] * some
         length = np.linalg.norm(away, axis=1)[:, None]
         near = cosine * some + np.sqrt(1 - cosine ** 2) * away / np.where(length, length, 1)
-        total, home = self._cell_distances(some), self._cell_distances(near).argmin(axis=1)
-        rank = (total < total[np.arange(len(some)), home][:, None]).sum(axis=1)
-        self.visits = int(np.quantile(rank, RECALL, method="higher")) + 1
+        # Few vectors at a time: each has a distance to every cell of the grid.
+        ranks = [self._ranks(some[at:at + 32], near[at:at + 32]) for at in range(0, len(some), 32)]
+        self.visits = int(np.quantile(np.concatenate(ranks), RECALL, method="higher")) + 1
+
+    def _ranks(self, points: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """How many cells are nearer to each point than the home of its neighbour."""
+        total, home = self._cell_distances(points), self._cell_distances(neighbours).argmin(axis=1)
+        return (total < total[np.arange(len(points)), home][:, None]).sum(axis=1)
 
     def _cell_distances(self, points: np.ndarray) -> np.ndarray:
         first, second = (distances(half, book) for half, book in zip(self.halves(points), self.books,
