@@ -53,3 +53,9 @@ def vendor_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly price index of every product against its first purchase month."""
     raw = open_sources(spark, source_dir)
     return purchasing.vendor_price_trend(raw["purchase_order_lines"], raw["purchase_order_headers"])
+
+
+def weekly_purchases_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase orders and spend per store and week, weeks without any included."""
+    raw = open_sources(spark, source_dir, ("purchase_order_lines", "purchase_order_headers"))
+    return purchasing.weekly_purchases_by_store(raw["purchase_order_lines"], raw["purchase_order_headers"])

@@ -136,6 +136,25 @@ def weeks_without_purchase(headers: DataFrame) -> DataFrame:
     return weeks.join(ordered, ["store_id", "week_start"], "left_anti")
 
 
+def weekly_purchases_by_store(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Orders and spend per store and week, from its first order's week to its last one's.
+
+    Weeks begin on Monday; one without an order has zeros.
+    """
+    week = ["store_id", "week_start"]
+    ordered = headers.where("store_id is not null and order_date is not null").select(
+        "po_number", "store_id", F.to_date(F.date_trunc("week", "order_date")).alias("week_start"))
+    spent = lines.groupBy("po_number").agg(F.sum("net_purchase_amount").alias("spent"))
+    weekly = ordered.join(spent, "po_number", "left").groupBy(*week).agg(
+        F.count("*").alias("orders"), F.sum("spent").alias("spent"))
+    weeks = ordered.groupBy("store_id").agg(
+        F.min("week_start").alias("first"), F.max("week_start").alias("last")).select(
+        "store_id", F.explode(period_dates(F.col("first"), F.col("last"), "week")).alias("week_start"))
+    return weeks.join(weekly, week, "left").select(
+        *week, F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("spent", F.lit(0)).cast("decimal(20,2)").alias("net_purchases"))
+
+
 def vendor_price_trend(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Average price paid for each product and month, and its index against the first month.
 

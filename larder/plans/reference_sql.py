@@ -856,7 +856,19 @@ SELECT s.business_key, s.price, CAST(days AS BIGINT), coalesce(q, 0), coalesce(n
        CAST(coalesce(q, 0) AS DOUBLE) / days
 FROM spans s LEFT JOIN sums USING (business_key, price)"""
 
+WEEKLY_PURCHASES_BY_STORE = """WITH orders AS (
+  SELECT po_number, store_id, CAST(date_trunc('week', order_date) AS DATE) AS week
+  FROM purchase_order_headers WHERE store_id IS NOT NULL AND order_date IS NOT NULL),
+weeks AS (
+  SELECT store_id, CAST(unnest(generate_series(CAST(min(week) AS TIMESTAMP), CAST(max(week) AS TIMESTAMP),
+                                               INTERVAL 7 DAY)) AS DATE) AS week
+  FROM orders GROUP BY 1)
+SELECT w.store_id, w.week, count(DISTINCT o.po_number), coalesce(sum(l.net_purchase_amount), 0)
+FROM weeks w LEFT JOIN orders o ON o.store_id = w.store_id AND o.week = w.week
+LEFT JOIN purchase_order_lines l ON l.po_number = o.po_number GROUP BY 1, 2"""
+
 REFERENCE_SQL.update({
+    "weekly_purchases_by_store": WEEKLY_PURCHASES_BY_STORE,
     "inventory_turnover_by_category": INVENTORY_TURNOVER_BY_CATEGORY,
     "store_cogs_vs_sales_by_month": STORE_COGS_VS_SALES_BY_MONTH,
     "fifo_stock_value": FIFO_STOCK_VALUE,
