@@ -90,3 +90,10 @@ def store_cogs_vs_sales_by_month(spark: SparkSession, source_dir: str) -> DataFr
 def fifo_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every closing stock at what the store last paid for it, next to its booked value."""
     return fifo.fifo_stock_value(*_stock_and_purchases(spark, source_dir))
+
+
+def revalue_last_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each line of the stores' last stock counts at the product master's price."""
+    raw = open_sources(spark, source_dir)
+    return inventory.revalue_last_count(raw["inventory_valuation_lines"],
+                                        raw["inventory_valuation_headers"], raw["master_product_list"])

@@ -257,3 +257,23 @@ def store_cogs_vs_sales_by_month(store_cogs: DataFrame, sales_lines: DataFrame,
         tickets, ticket).groupBy(*STORE_MONTH).agg(F.sum("net").cast(TOTAL).alias("net_sales"))
     return store_cogs.select(*STORE_MONTH, "monthly_cogs").join(sales, list(STORE_MONTH), "left").withColumn(
         "cost_ratio", F.try_divide(F.col("monthly_cogs").cast("double"), F.col("net_sales").cast("double")))
+
+
+def revalue_last_count(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line of each store's last stock count, valued at the product master's price.
+
+    A product that is listed at several prices, or at none, has no master price.
+    """
+    dated = headers.where("store_id is not null and inventory_date is not null").select(
+        VAL, "store_id", "inventory_date")
+    last = dated.join(lines.select(VAL).distinct(), VAL).groupBy("store_id").agg(
+        F.max("inventory_date").alias("inventory_date"))
+    prices = products.groupBy(F.col("primary_key").alias("item_primary_key")).agg(
+        F.min("wholesale_price").alias("master_price"), F.max("wholesale_price").alias("highest")
+    ).where("master_price = highest").drop("highest")
+    stock = attach_headers(lines.select(VAL, "item_primary_key", "item_amount", "inventory_value"),
+                           dated.join(last, ["store_id", "inventory_date"]), VAL)
+    return stock.join(prices, "item_primary_key", "left").select(
+        "store_id", VAL, "inventory_date", "item_primary_key", "item_amount", "inventory_value",
+        "master_price", F.round(F.col("item_amount") * F.col("master_price"), 2).cast(TOTAL).alias("master_value")
+    ).withColumn("difference", (F.col("inventory_value") - F.col("master_value")).cast("decimal(22,2)"))

@@ -867,7 +867,19 @@ SELECT w.store_id, w.week, count(DISTINCT o.po_number), coalesce(sum(l.net_purch
 FROM weeks w LEFT JOIN orders o ON o.store_id = w.store_id AND o.week = w.week
 LEFT JOIN purchase_order_lines l ON l.po_number = o.po_number GROUP BY 1, 2"""
 
+REVALUE_LAST_COUNT = """WITH stocked AS (
+  SELECT h.store_id, h.inventory_date, l.* FROM inventory_valuation_lines l
+  JOIN inventory_valuation_headers h ON h.valuation_id = l.valuation_id
+  WHERE h.store_id IS NOT NULL AND h.inventory_date IS NOT NULL),
+prices AS (SELECT primary_key, min(wholesale_price) AS price FROM master_product_list
+           GROUP BY 1 HAVING count(DISTINCT wholesale_price) = 1)
+SELECT store_id, valuation_id, inventory_date, item_primary_key, item_amount, inventory_value, price,
+       round(item_amount * price, 2), inventory_value - round(item_amount * price, 2)
+FROM stocked s LEFT JOIN prices ON primary_key = item_primary_key
+WHERE inventory_date = (SELECT max(inventory_date) FROM stocked o WHERE o.store_id = s.store_id)"""
+
 REFERENCE_SQL.update({
+    "revalue_last_count": REVALUE_LAST_COUNT,
     "weekly_purchases_by_store": WEEKLY_PURCHASES_BY_STORE,
     "inventory_turnover_by_category": INVENTORY_TURNOVER_BY_CATEGORY,
     "store_cogs_vs_sales_by_month": STORE_COGS_VS_SALES_BY_MONTH,
