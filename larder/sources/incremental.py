@@ -10,6 +10,9 @@ Progress is durable: each committed version records the highest batch sequence i
 includes, so a rerun skips what was applied and a restart after a stop resumes at
 the first unapplied batch.  Re-delivering a batch under a new sequence number is a
 no-op when its content is unchanged.
+
+A table is stored in parts, one for each batch whose rows it still holds.  A run adds the
+parts of its batches and writes again only the parts that hold rows of their keys.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from larder.sources import tables
 
 _PROGRESS = "_progress"
+# The column that deals rows to parts: the batch that brought them.
+_PART = "_part"
 
 
 def applied_through(spark: SparkSession, location: str, name: str) -> int | None:
@@ -40,19 +44,12 @@ def applied_through(spark: SparkSession, location: str, name: str) -> int | None
 
 
 def commit_progress(spark: SparkSession, location: str, name: str, version: str,
-                    through: int) -> None:
+                    through: int, parts: Sequence[str] | None = None) -> None:
     progress = spark.range(1).select(F.lit(version).alias("version"),
                                      F.lit(through).cast("bigint").alias("through"))
     progress.coalesce(1).write.mode("append").parquet(
         f"{location.rstrip('/')}/{name}/{_PROGRESS}")
-    tables.commit_version(spark, location, name, version)
-
-
-def _current_or_empty(spark: SparkSession, location: str, name: str,
-                      schema: T.StructType) -> DataFrame:
-    if tables.current_version(spark, location, name) is None:
-        return spark.createDataFrame([], schema)
-    return tables.read_table(spark, location, name)
+    tables.commit_version(spark, location, name, version, parts)
 
 
 def _pending(batches: DataFrame, seq: str, through: int | None,
@@ -73,16 +70,47 @@ def _key_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list:
     return [left[k].eqNullSafe(right[f"_{k}"]) for k in key]
 
 
-def _replace(current: DataFrame, batch_rows: DataFrame, winners: DataFrame,
-             key: Sequence[str], seq: str) -> DataFrame:
-    """Rows of keys no pending batch carries, plus each key's rows from its last batch.
-    A NULL key is a key like any other."""
-    cols = current.columns
+def _folder() -> Column:
+    """The part that a stored row lies in."""
+    return F.regexp_extract("_metadata.file_path", r"/_versions/(.+)/[^/]+$", 1)
+
+
+def _parts_with(current: DataFrame, won: DataFrame, key: Sequence[str]) -> list[str]:
+    """Parts that hold rows of the keys in ``won``.  Only key columns are read, and of these
+    only the row groups that may hold the first one."""
+    first = F.col(key[0])
+    ends = won.agg(F.min(f"_{key[0]}").alias("least"), F.max(f"_{key[0]}").alias("most")).first()
+    near = current.select(*key, _folder().alias("_folder")).where(
+        first.isNull() | first.between(F.lit(ends["least"]), F.lit(ends["most"])))
+    held = near.join(won, _key_match(near, won, key), "left_semi").select("_folder").distinct()
+    return [row["_folder"] for row in held.collect()]
+
+
+def _replace(spark: SparkSession, location: str, name: str, batch_rows: DataFrame,
+             winners: DataFrame, key: Sequence[str], seq: str, through: int) -> None:
+    """Commit a version in which each key of ``winners`` has its rows from its last batch, and
+    all other keys the rows they had.  A NULL key is a key like any other."""
+    columns = [c for c in batch_rows.columns if c != seq]
     won = winners.select(*[F.col(k).alias(f"_{k}") for k in key], "_winner")
-    fresh = batch_rows.join(won, _key_match(batch_rows, won, key), "inner").where(
-        F.col(seq) == F.col("_winner"))
-    kept = current.join(won, _key_match(current, won, key), "left_anti")
-    return kept.select(*cols).unionByName(fresh.select(*cols).distinct())
+    rows = batch_rows.join(won, _key_match(batch_rows, won, key), "inner").where(
+        F.col(seq) == F.col("_winner")).select(*columns, F.col(seq).alias(_PART)).distinct()
+    parts = tables.current_parts(spark, location, name)
+    if parts:
+        changed = _parts_with(tables.read_parts(spark, location, name, parts), won, key)
+        parts = [part for part in parts if part not in changed]
+        if changed:
+            old = tables.read_parts(spark, location, name, changed).withColumn(
+                _PART, F.regexp_extract(_folder(), f"{_PART}=(-?[0-9]+)$", 1).try_cast("bigint"))
+            rows = rows.unionByName(old.join(won, _key_match(old, won, key), "left_anti"))
+    # Rows of one part go to few files, however many tasks read them.
+    version = tables.write_version(rows.hint("rebalance", F.col(_PART)), location, name,
+                                   partition_by=(_PART,))
+    written = spark.read.schema(rows.drop(_PART).schema).parquet(
+        tables.version_path(location, name, version))
+    parts += sorted(row[0] for row in written.select(_folder()).distinct().collect())
+    if not parts:
+        parts = [tables.write_version(rows.drop(_PART).limit(0), location, name)]
+    commit_progress(spark, location, name, version, through, parts)
 
 
 def merge_batches(
@@ -95,12 +123,8 @@ def merge_batches(
     pending, last = _pending(batches, seq, through, max_batches)
     if last is None:
         return through
-    schema = T.StructType([f for f in batches.schema.fields if f.name != seq])
-    current = _current_or_empty(spark, location, name, schema)
     winners = pending.groupBy(*key).agg(F.max(seq).alias("_winner"))
-    merged = _replace(current, pending, winners, key, seq)
-    version = tables.write_version(merged, location, name)
-    commit_progress(spark, location, name, version, last)
+    _replace(spark, location, name, pending, winners, key, seq, last)
     return last
 
 
@@ -127,11 +151,7 @@ def merge_document_batches(
         pending = batch.where(F.col(seq) <= last)
         if through is not None:
             pending = pending.where(F.col(seq) > through)
-        schema = T.StructType([f for f in batch.schema.fields if f.name != seq])
-        current = _current_or_empty(spark, location, name, schema)
         winners = pending_headers.groupBy(key).agg(F.max(seq).alias("_winner"))
-        merged = _replace(current, pending, winners, [key], seq)
-        version = tables.write_version(merged, location, name)
-        commit_progress(spark, location, name, version, last)
+        _replace(spark, location, name, pending, winners, [key], seq, last)
         results.append(last)
     return min((r for r in results if r is not None), default=None)

@@ -6,20 +6,27 @@ A table lives in ``<location>/<name>/``.  Every write goes to a new folder under
 committed version, so a failed or interrupted load never leaves a half-written or
 empty table behind, and a rerun simply commits a new version.  Older versions stay
 readable until removed by the owner of the storage.
+
+A version may also be made of several folders, its parts, most of which earlier versions
+wrote.  The log then lists them, and a load writes only the parts that it changes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
+_LOG = "version string, committed_at timestamp, parts array<string>"
+
+
 def _base(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 
@@ -44,10 +51,10 @@ def write_version(df: DataFrame, location: str, name: str, version: str | None =
     return version
 
 
-def commit_version(spark: SparkSession, location: str, name: str, version: str) -> None:
-    """Record ``version`` as the table's current state."""
-    log = spark.range(1).select(F.lit(version).alias("version"),
-                                F.current_timestamp().alias("committed_at"))
+def commit_version(spark: SparkSession, location: str, name: str, version: str,
+                   parts: Sequence[str] | None = None) -> None:
+    """Record ``version`` as the table's current state, made of ``parts`` or of its own folder."""
+    log = spark.createDataFrame([(version, dt.datetime.now(), list(parts or [version]))], _LOG)
     log.coalesce(1).write.mode("append").parquet(f"{_base(location, name)}/_commits")
 
 
@@ -62,22 +69,36 @@ def publish(df: DataFrame, location: str, name: str,
     return version_path(location, name, version)
 
 
-def current_version(spark: SparkSession, location: str, name: str) -> str | None:
-    """Id of the last committed version, or None when the table was never written."""
+def _last_commit(spark: SparkSession, location: str, name: str) -> Row | None:
     try:
-        log = spark.read.parquet(f"{_base(location, name)}/_commits")
+        log = spark.read.schema(_LOG).parquet(f"{_base(location, name)}/_commits")
     except AnalysisException:
         return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return row["v"] if row is not None else None
+    return log.agg(F.max(F.struct("version", "parts")).alias("last")).first()["last"]
+
+
+def current_version(spark: SparkSession, location: str, name: str) -> str | None:
+    """Id of the last committed version, or None when the table was never written."""
+    last = _last_commit(spark, location, name)
+    return last["version"] if last else None
+
+
+def current_parts(spark: SparkSession, location: str, name: str) -> list[str]:
+    """Folders under ``_versions`` that make up the current version; none before the first."""
+    last = _last_commit(spark, location, name)
+    return (last["parts"] or [last["version"]]) if last else []
+
+
+def read_parts(spark: SparkSession, location: str, name: str, parts: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(*[version_path(location, name, part) for part in parts])
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The current version of a table; raises if it was never committed."""
-    version = current_version(spark, location, name)
-    if version is None:
+    parts = current_parts(spark, location, name)
+    if not parts:
         raise FileNotFoundError(f"table {name!r} has no committed version under {location}")
-    return spark.read.parquet(version_path(location, name, version))
+    return read_parts(spark, location, name, parts)
 
 
 def ensure_database(spark: SparkSession, database: str, database_location: str) -> None:

@@ -131,3 +131,44 @@ def test_document_merge_replaces_whole_tickets(spark, scratch):
     got_l = sorted(tuple(r) for r in tables.read_table(spark, location, "l").collect())
     assert got_h == [("T1", "S2"), ("T2", "S1"), ("T3", "S1")]
     assert got_l == [("T1", 1, "z"), ("T2", 1, "c"), ("T3", 1, "d")]
+
+
+def test_merge_writes_only_parts_that_hold_its_keys(spark, scratch):
+    rows = [("a", 1, 10), ("b", 2, 10), ("c", 3, 20), ("d", 4, 30), (None, 5, 30)]
+    schema = "k string, v int, seq bigint"
+
+    def parts_after(more: list[tuple]) -> set[str]:
+        rows.extend(more)
+        merge_batches(spark, scratch, "t", spark.createDataFrame(rows, schema), ["k"], "seq")
+        return set(tables.current_parts(spark, scratch, "t"))
+
+    def stored() -> set[tuple]:
+        return {tuple(row) for row in tables.read_table(spark, scratch, "t").collect()}
+
+    first = parts_after([])
+    assert len(first) == 3
+    second = parts_after([("e", 6, 40)])
+    assert first < second and len(second) == 4
+    third = parts_after([("a", 7, 50)])
+    assert len(second - third) == 1 and len(third - second) == 2
+    assert stored() == {("a", 7), ("b", 2), ("c", 3), ("d", 4), (None, 5), ("e", 6)}
+    fourth = parts_after([("c", 8, 60), (None, 9, 60)])
+    # The part that only held c is gone, that of d is written again.
+    assert len(third & fourth) == 3 and len(fourth) == 5
+    assert stored() == {("a", 7), ("b", 2), ("c", 8), ("d", 4), (None, 9), ("e", 6)}
+
+
+def test_merge_into_a_table_published_whole(spark, scratch):
+    tables.publish(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), scratch, "t")
+    batch = spark.createDataFrame([("a", 3, 1)], "k string, v int, seq bigint")
+    merge_batches(spark, scratch, "t", batch, ["k"], "seq")
+    assert {tuple(row) for row in tables.read_table(spark, scratch, "t").collect()} == {
+        ("a", 3), ("b", 2)}
+
+
+def test_documents_without_lines_leave_an_empty_line_table(spark, scratch):
+    headers = spark.createDataFrame([("T1", 1)], "ticket string, seq bigint")
+    lines = spark.createDataFrame([], "ticket string, item string, seq bigint")
+    merge_document_batches(spark, scratch, "h", "l", headers, lines, "ticket", "seq")
+    empty = tables.read_table(spark, scratch, "l")
+    assert empty.columns == ["ticket", "item"] and empty.isEmpty()
