@@ -61,11 +61,12 @@ def audit_sources(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def audit_facts(facts: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """The forty-three fact checks as (model_name, column_name, check_name, failures, passed)."""
+    checked = stored_lookups({fact: facts[fact].select(key, *not_null, *related)
+                              for fact, key, not_null, related in FACT_TESTS})
     parts = []
     for fact, key, not_null, related in FACT_TESTS:
         rels = {c: dims[KEY_DIMENSION[c]].select(c) for c in related}
-        cols = (key, *not_null, *related)
-        parts.append(table_checks(facts[fact].select(*cols), fact, "model_name", (key,),
+        parts.append(table_checks(checked[fact], fact, "model_name", (key,),
                                   (key, *not_null, *related), rels))
     return stack_sources(*parts)
 
