@@ -74,6 +74,11 @@ def sales_at_menu_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return menu.sales_at_menu_price(*_sales_and_menu(spark, source_dir))
 
 
+def reprice_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sold line at the menu price in force, with the revenue that wrong prices cost."""
+    return menu.reprice_sales_lines(*_sales_and_menu(spark, source_dir))
+
+
 def sales_by_menu_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantity sold per day at each price a menu item has had."""
     return menu.sales_by_menu_price(*_sales_and_menu(spark, source_dir))

@@ -176,6 +176,39 @@ def sales_at_menu_price(lines: DataFrame, headers: DataFrame, snapshots: DataFra
         (F.col("net_sales_amount") - F.col("net_amount")).alias("net_difference"))
 
 
+def reprice_sales_lines(lines: DataFrame, headers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every dated sold line at the menu price in force, keeping its discount rate.
+
+    A POS code that several items have carried has no menu price.  ``difference`` is what the
+    line brought in above its menu price.  Amounts are rounded half away from zero, from exact
+    fractions of whole cents.
+    """
+    code = "menu_item_pos_code"
+    single = snapshots.where(F.col(code).isNotNull()).groupBy(code).agg(
+        F.min(KEY).alias("_first"), F.max(KEY).alias("_last")).where("_first = _last").select(
+        code, F.col(code).alias("_single"))
+    coded = snapshots.join(single, code, "left").withColumn(code, F.col("_single")).drop("_single")
+    dated = headers.where("order_timestamp is not null").select(TICKET, "order_timestamp").distinct()
+    rows = menu_state_at_sale(lines, dated, coded, (
+        "quantity_sold", "extended_price", "discount_amount", "net_sales_amount"))
+    cents = rows.withColumn(
+        "repriced_extended", F.round(F.col("menu_price") * F.col("quantity_sold"), 2).cast("decimal(20,2)")
+    ).withColumns({"_product": F.expr(
+        "cast(repriced_extended * 100 as decimal(20,0)) * cast(discount_amount * 100 as decimal(10,0))"),
+        "_whole": F.expr("cast(extended_price * 100 as decimal(10,0))")})
+    twice = F.expr("cast(2 * abs(_product) + abs(_whole) as decimal(36,0))")
+    step = F.expr("nullif(2 * abs(_whole), 0)")
+    size = ((twice - twice % step) / step).cast("decimal(34,0)") / F.lit(100).cast("decimal(3,0)")
+    negative = (F.col("_product") < 0) != (F.col("_whole") < 0)
+    discount = F.when((F.col("_whole") == 0) & (F.col("_product") == 0) & (F.col("discount_amount") == 0),
+                      F.lit(0)).when(negative, -size).otherwise(size)
+    return cents.withColumn("repriced_discount", discount.cast("decimal(38,2)")).withColumn(
+        "repriced_net", (F.col("repriced_extended") - F.col("repriced_discount")).cast("decimal(38,2)")
+    ).select(TICKET, "line_number", code, "sale_date", "menu_price", "repriced_extended",
+             "repriced_discount", "repriced_net", "net_sales_amount",
+             (F.col("net_sales_amount") - F.col("repriced_net")).cast("decimal(38,2)").alias("difference"))
+
+
 def sales_by_menu_price(lines: DataFrame, headers: DataFrame, snapshots: DataFrame) -> DataFrame:
     """What each menu item sold per day at each price it has had.
 

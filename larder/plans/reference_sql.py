@@ -878,7 +878,123 @@ SELECT store_id, valuation_id, inventory_date, item_primary_key, item_amount, in
 FROM stocked s LEFT JOIN prices ON primary_key = item_primary_key
 WHERE inventory_date = (SELECT max(inventory_date) FROM stocked o WHERE o.store_id = s.store_id)"""
 
+_SINGLE_ITEMS = """single AS (
+  SELECT pos_code AS code, min(business_key) AS item FROM menu_item_snapshots
+  GROUP BY 1 HAVING count(DISTINCT business_key) = 1),
+tickets AS (SELECT DISTINCT order_ticket_number AS id, store_id, CAST(order_timestamp AS DATE) AS day
+            FROM sales_order_headers)"""
+
+_COSTED = f"""{_SINGLE_ITEMS},
+portions AS (SELECT DISTINCT menu_item_business_key AS item, product_primary_key AS product,
+                    quantity_per_serving AS portion FROM recipes),
+prices AS (SELECT primary_key, min(wholesale_price) AS price FROM master_product_list
+           GROUP BY 1 HAVING count(DISTINCT wholesale_price) = 1),
+servings AS (
+  SELECT item, sum(portion * price) AS cost FROM portions LEFT JOIN prices ON primary_key = product
+  GROUP BY 1 HAVING count(portion * price) = count(*)),
+costed AS (
+  SELECT t.*, s.item, quantity_sold AS q, net_sales_amount AS net, quantity_sold * s.cost AS cost
+  FROM sales_order_lines JOIN tickets t ON id = order_ticket_number
+  JOIN single ON code = menu_item_pos_code JOIN servings s ON s.item = single.item
+  WHERE quantity_sold IS NOT NULL AND net_sales_amount IS NOT NULL)"""
+
+THEORETICAL_FOOD_COST = f"""WITH ratios(store_id, y, m, cogs, net_sales, ratio) AS ({STORE_COGS_VS_SALES_BY_MONTH}),
+{_COSTED},
+found AS (SELECT r.store_id, r.y, r.m, r.ratio, coalesce(sum(c.cost), 0) AS cost, coalesce(sum(c.net), 0) AS net
+          FROM ratios r LEFT JOIN costed c ON c.store_id = r.store_id AND year(day) = r.y AND month(day) = r.m
+          GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(cost AS DOUBLE) / nullif(CAST(net AS DOUBLE), 0),
+       ratio - CAST(cost AS DOUBLE) / nullif(CAST(net AS DOUBLE), 0) FROM found"""
+
+MENU_ENGINEERING = f"""WITH {_COSTED},
+latest AS (SELECT DISTINCT business_key, subcategory FROM menu_item_snapshots s WHERE extract_date = (
+  SELECT max(extract_date) FROM menu_item_snapshots o WHERE o.business_key = s.business_key)),
+items AS (
+  SELECT year(day) AS y, item, subcategory, sum(q) AS q, sum(net) AS net, sum(net) - sum(cost) AS margin
+  FROM costed JOIN latest ON business_key = item WHERE day IS NOT NULL GROUP BY 1, 2, 3 HAVING sum(q) > 0),
+marked AS (
+  SELECT *, 10 * CAST(q AS DECIMAL(16,2)) * count(*) OVER g >= 7 * sum(q) OVER g AS popular,
+         CAST(margin AS DECIMAL(20,8)) * CAST(sum(q) OVER g AS DECIMAL(16,2))
+           >= CAST(sum(margin) OVER g AS DECIMAL(20,8)) * CAST(q AS DECIMAL(16,2)) AS profitable
+  FROM items WINDOW g AS (PARTITION BY y, subcategory))
+SELECT y, item, subcategory, q, net, margin, CAST(margin AS DOUBLE) / CAST(q AS DOUBLE),
+       CASE WHEN popular THEN CASE WHEN profitable THEN 'star' ELSE 'plowhorse' END
+            WHEN profitable THEN 'puzzle' ELSE 'dog' END FROM marked"""
+
+_FLOWS = f"""{_SINGLE_ITEMS},
+flows AS (
+  SELECT store_id AS store, product_primary_key AS product, order_date AS day, 'purchased' AS flow,
+         CAST(quantity_ordered AS DECIMAL(38,6)) AS q FROM {_BOUGHT}
+  UNION ALL SELECT to_store_id, product_primary_key, transfer_date, 'in', quantity FROM stock_transfers
+  UNION ALL SELECT from_store_id, product_primary_key, transfer_date, 'out', quantity FROM stock_transfers
+  UNION ALL SELECT store_id, product_primary_key, waste_date, 'wasted', quantity FROM waste_log
+  UNION ALL SELECT store_id, product_primary_key, day, 'sold', quantity_sold * quantity_per_serving
+  FROM sales_order_lines JOIN tickets ON id = order_ticket_number JOIN single ON code = menu_item_pos_code
+  JOIN (SELECT DISTINCT menu_item_business_key, product_primary_key, quantity_per_serving FROM recipes)
+    ON menu_item_business_key = item),
+stocked AS (
+  SELECT store_id AS store, item_primary_key AS product, inventory_date AS day, coalesce(sum(item_amount), 0) AS amount
+  FROM inventory_valuation_lines l JOIN inventory_valuation_headers h ON l.valuation_id = h.valuation_id
+  WHERE store_id IS NOT NULL GROUP BY 1, 2, 3)"""
+
+PRODUCT_USAGE_BREAKDOWN = f"""WITH balances AS ({INVENTORY_BALANCE_BY_STORE_MONTH}), {_FLOWS},
+periods AS (SELECT store_id, count_date,
+                   lag(count_date) OVER (PARTITION BY store_id ORDER BY count_date) AS before FROM balances),
+rows AS (
+  SELECT p.*, e.product, b.amount AS beginning, e.amount AS ending FROM periods p
+  JOIN stocked e ON e.store = store_id AND e.day = count_date
+  JOIN stocked b ON b.store = store_id AND b.day = before AND b.product = e.product),
+sums AS (
+  SELECT store_id, r.product, count_date, beginning, ending,
+         coalesce(sum(q) FILTER (flow = 'purchased'), 0) AS bought, coalesce(sum(q) FILTER (flow = 'in'), 0) AS come,
+         coalesce(sum(q) FILTER (flow = 'out'), 0) AS gone, coalesce(sum(q) FILTER (flow = 'sold'), 0) AS sold,
+         coalesce(sum(q) FILTER (flow = 'wasted'), 0) AS wasted
+  FROM rows r LEFT JOIN flows f ON f.store = store_id AND f.product = r.product AND f.day > before
+    AND f.day <= count_date GROUP BY 1, 2, 3, 4, 5)
+SELECT store_id, product, count_date, beginning, bought, come, gone, ending,
+       beginning + bought + come - gone - ending, sold, wasted,
+       beginning + bought + come - gone - ending - sold - wasted FROM sums"""
+
+SUGGESTED_PURCHASE_ORDERS = f"""WITH {_FLOWS},
+counts AS (SELECT store, max(day) AS counted FROM stocked WHERE day < DATE '2025-12-15' GROUP BY 1),
+moved AS (
+  SELECT f.store, f.product, counted,
+         coalesce(sum(q) FILTER (flow = 'sold' AND day >= DATE '2025-11-17'), 0) * 0.25 AS use,
+         coalesce(sum(CASE WHEN flow IN ('purchased', 'in') THEN q ELSE -q END) FILTER (day > counted), 0) AS more
+  FROM flows f JOIN counts c ON c.store = f.store
+  WHERE day < DATE '2025-12-15' AND f.product IS NOT NULL GROUP BY 1, 2, 3),
+expected AS (
+  SELECT m.store, m.product, use, greatest(coalesce(amount, 0) + more, 0) AS stock FROM moved m
+  LEFT JOIN stocked s ON s.store = m.store AND s.product = m.product AND s.day = counted),
+vendors AS (SELECT primary_key, min(primary_vendor) AS vendor FROM master_product_list
+            GROUP BY 1 HAVING count(DISTINCT primary_vendor) = 1)
+SELECT store, product, vendor, use, stock, CAST(ceil(use - stock) AS BIGINT)
+FROM expected LEFT JOIN vendors ON primary_key = product WHERE use > stock"""
+
+REPRICE_SALES_LINES = f"""WITH {_SINGLE_ITEMS},
+exports AS (SELECT DISTINCT business_key, extract_date, price FROM menu_item_snapshots),
+sold AS (SELECT l.*, day, item FROM sales_order_lines l JOIN tickets ON id = order_ticket_number
+         LEFT JOIN single ON code = menu_item_pos_code WHERE day IS NOT NULL),
+priced AS (
+  SELECT s.*, e.price, round(e.price * quantity_sold, 2) AS again
+  FROM sold s ASOF LEFT JOIN exports e ON item = business_key AND day >= extract_date),
+cents AS (
+  SELECT *, CAST(again * 100 AS HUGEINT) * CAST(discount_amount * 100 AS HUGEINT) AS x,
+         CAST(extended_price * 100 AS HUGEINT) AS p FROM priced),
+discounted AS (
+  SELECT *, CASE WHEN p <> 0 THEN
+                   CAST(sign(x) * sign(p) * ((2 * abs(x) + abs(p)) // (2 * abs(p))) AS DECIMAL(30,2)) / 100
+                 WHEN p = 0 AND discount_amount = 0 AND again IS NOT NULL THEN 0 END AS less FROM cents)
+SELECT order_ticket_number, line_number, menu_item_pos_code, day, price, again, CAST(less AS DECIMAL(30,2)),
+       again - CAST(less AS DECIMAL(30,2)), net_sales_amount,
+       net_sales_amount - (again - CAST(less AS DECIMAL(30,2))) FROM discounted"""
+
 REFERENCE_SQL.update({
+    "theoretical_food_cost": THEORETICAL_FOOD_COST,
+    "menu_engineering": MENU_ENGINEERING,
+    "product_usage_breakdown": PRODUCT_USAGE_BREAKDOWN,
+    "suggested_purchase_orders": SUGGESTED_PURCHASE_ORDERS,
+    "reprice_sales_lines": REPRICE_SALES_LINES,
     "revalue_last_count": REVALUE_LAST_COUNT,
     "weekly_purchases_by_store": WEEKLY_PURCHASES_BY_STORE,
     "inventory_turnover_by_category": INVENTORY_TURNOVER_BY_CATEGORY,

@@ -67,6 +67,22 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Kitchen records that reports read beside the raw tables; no model of the mart needs them.
+KITCHEN_SCHEMAS: dict[str, T.StructType] = {
+    "recipes": _struct(
+        ("menu_item_business_key", _S), ("product_primary_key", _S),
+        ("quantity_per_serving", T.DecimalType(10, 4)), ("unit_of_measure", _S),
+    ),
+    "stock_transfers": _struct(
+        ("transfer_id", T.LongType()), ("transfer_date", T.DateType()), ("from_store_id", _S),
+        ("to_store_id", _S), ("product_primary_key", _S), ("quantity", MONEY),
+    ),
+    "waste_log": _struct(
+        ("waste_id", T.LongType()), ("waste_date", T.DateType()), ("store_id", _S),
+        ("product_primary_key", _S), ("quantity", MONEY), ("reason", _S), ("recorded_by", _S),
+    ),
+}
+
 # Display labels of the extract files, in column order, as the source systems write them.
 EXTRACT_LABELS: dict[str, list[str]] = {
     "master_product_list": [

@@ -1,10 +1,10 @@
-"""Open the eight raw tables of a source folder as DataFrames."""
+"""Open the raw tables and kitchen records of a source folder as DataFrames."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.schemas import RAW_SCHEMAS, RAW_TABLES
+from larder.schemas import KITCHEN_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 
 
 def raw_path(location: str, name: str) -> str:
@@ -14,7 +14,8 @@ def raw_path(location: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One raw table stored as ``<location>/<name>.parquet``, read with its fixed schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(location, name))
+    schema = RAW_SCHEMAS.get(name) or KITCHEN_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(raw_path(location, name))
 
 
 def open_sources(

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-from larder.schemas import RAW_TABLES
+from larder.schemas import KITCHEN_SCHEMAS, RAW_TABLES
 
 
 def _norm(v):
@@ -35,7 +35,7 @@ def _norm(v):
 
 def duckdb_rows(sql: str, source_dir: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, *KITCHEN_SCHEMAS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con.execute(sql).fetchall()
 

@@ -6,12 +6,12 @@ from __future__ import annotations
 
 import pytest
 
-from larder.jobs import checks, cogs, extracts, mart, menu, purchasing, sales
+from larder.jobs import checks, cogs, extracts, kitchen, mart, menu, purchasing, sales
 from larder.plans.reference_sql import REFERENCE_SQL
 
 from tests.oracle import diff
 
-JOB_MODULES = (cogs, mart, sales, purchasing, menu, checks, extracts)
+JOB_MODULES = (cogs, mart, sales, purchasing, menu, checks, extracts, kitchen)
 
 
 def _job(name: str):
