@@ -193,22 +193,30 @@ def count_sequences(texts: DataFrame, size: int, fewest: int, parts: DataFrame |
 
 def spell_out(text: Column, lang: Column, wanted: Column, mask: np.uint64) -> Column:
     """The texts behind fingerprints (``wanted``: print, size) that occur in ``text``."""
+    fields = [pa.field("print", pa.int64()), pa.field("size", pa.int32()), pa.field("phrase", pa.string())]
+
+    def column(prints: np.ndarray, size: int, phrases: list[str]) -> pa.StructArray:
+        return pa.StructArray.from_arrays([
+            pa.array(prints, pa.int64()), pa.array(np.full(len(prints), size, np.int32)),
+            pa.array(phrases, pa.string())], fields=fields)
+
     @F.arrow_udf("array<struct<print:bigint,size:int,phrase:string>>")
     def find(texts: pa.Array, langs: pa.Array, lists: pa.Array) -> pa.Array:
-        rows = []
+        # Phrases become Arrow arrays at once: a few documents may hold most of them.
+        found, ends = [column(np.empty(0, np.int64), 0, [])], [0]
         for value, language, listed in zip(texts, langs.to_pylist(), lists, strict=True):
             prints, sizes = (listed.values.field(k).to_numpy() for k in (0, 1))
-            found = {}
+            count = ends[-1]
             for block in in_blocks(iter([(value.as_buffer().to_pybytes(), 0, seed_of(language))])):
                 for size in np.unique(sizes).tolist():
                     own = (block.prints(size) & mask).view(np.int64)
                     hits = np.flatnonzero(np.isin(own, prints[sizes == size]) & block.within_pieces(size))
                     _, first = np.unique(own[hits], return_index=True)
-                    found |= {(int(own[at]), size): block.spelled(at, size) for at in hits[first].tolist()}
-            rows.append([{"print": p, "size": size, "phrase": phrase}
-                         for (p, size), phrase in found.items()])
-        return pa.array(rows, pa.list_(pa.struct(
-            [("print", pa.int64()), ("size", pa.int32()), ("phrase", pa.string())])))
+                    at = hits[first]
+                    found.append(column(own[at], size, [block.spelled(k, size) for k in at.tolist()]))
+                    count += len(at)
+            ends.append(count)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found))
 
     return find(text, lang, wanted)
 
@@ -262,7 +270,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, fewest: int = 10, id_col
     wanted = single.groupBy("doc").agg(F.collect_list(F.struct("print", "size")).alias("wanted"))
     spelled = texts.join(wanted, "doc").select("lang", F.explode(spell_out(
         F.col("text"), F.col("lang"), F.col("wanted"), mask)).alias("found")).select("lang", "found.*")
-    # Rows that share an id may both hold a sequence.
+    # Rows that share an id may both hold a sequence, and so may the blocks of a long text.
     phrases = spelled.distinct().join(single.select("print", "size", "n"), ["print", "size"]).select(
         "lang", "phrase", "size", "n")
     collided = prints.where("collided")
