@@ -11,8 +11,8 @@ includes, so a rerun skips what was applied and a restart after a stop resumes a
 the first unapplied batch.  Re-delivering a batch under a new sequence number is a
 no-op when its content is unchanged.
 
-A table is stored in parts, one for each batch whose rows it still holds.  A run adds the
-parts of its batches and writes again only the parts that hold rows of their keys.
+A table is stored in parts, each with the rows of one batch or, where one run applied many, of
+some neighbouring ones.  A run adds the parts of its batches and writes again only the parts that hold rows of their keys.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from larder.sources import tables
 
 _PROGRESS = "_progress"
-# The column that deals rows to parts: the batch that brought them.
+# The column that deals rows to parts: the batch that brought them, or the first of some
+# neighbouring ones where a run applies more than NEW_PARTS.
 _PART = "_part"
+NEW_PARTS = 32
 
 
 def applied_through(spark: SparkSession, location: str, name: str) -> int | None:
@@ -92,8 +94,11 @@ def _replace(spark: SparkSession, location: str, name: str, batch_rows: DataFram
     all other keys the rows they had.  A NULL key is a key like any other."""
     columns = [c for c in batch_rows.columns if c != seq]
     won = winners.select(*[F.col(k).alias(f"_{k}") for k in key], "_winner")
+    oldest = winners.agg(F.min("_winner")).first()[0]
+    width = (through - oldest) // NEW_PARTS + 1
+    part = F.col(seq) - (F.col(seq) - oldest) % width
     rows = batch_rows.join(won, _key_match(batch_rows, won, key), "inner").where(
-        F.col(seq) == F.col("_winner")).select(*columns, F.col(seq).alias(_PART)).distinct()
+        F.col(seq) == F.col("_winner")).select(*columns, part.cast("bigint").alias(_PART)).distinct()
     parts = tables.current_parts(spark, location, name)
     if parts:
         changed = _parts_with(tables.read_parts(spark, location, name, parts), won, key)
