@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.relational import stored_lookup
 from larder.sources import tables
 
 _PROGRESS = "_progress"
@@ -88,17 +89,16 @@ def _parts_with(current: DataFrame, won: DataFrame, key: Sequence[str]) -> list[
     return [row["_folder"] for row in held.collect()]
 
 
-def _replace(spark: SparkSession, location: str, name: str, batch_rows: DataFrame,
+def _replace(spark: SparkSession, location: str, name: str, rows: DataFrame,
              winners: DataFrame, key: Sequence[str], seq: str, through: int) -> None:
-    """Commit a version in which each key of ``winners`` has its rows from its last batch, and
-    all other keys the rows they had.  A NULL key is a key like any other."""
-    columns = [c for c in batch_rows.columns if c != seq]
-    won = winners.select(*[F.col(k).alias(f"_{k}") for k in key], "_winner")
+    """Commit a version in which each key of ``winners`` has its rows from its last batch, which
+    are ``rows``, and all other keys the rows they had.  A NULL key is a key like any other."""
+    columns = [c for c in rows.columns if c != seq]
+    won = winners.select(*[F.col(k).alias(f"_{k}") for k in key])
     oldest = winners.agg(F.min("_winner")).first()[0]
     width = (through - oldest) // NEW_PARTS + 1
     part = F.col(seq) - (F.col(seq) - oldest) % width
-    rows = batch_rows.join(won, _key_match(batch_rows, won, key), "inner").where(
-        F.col(seq) == F.col("_winner")).select(*columns, part.cast("bigint").alias(_PART)).distinct()
+    rows = rows.select(*columns, part.cast("bigint").alias(_PART)).distinct()
     parts = tables.current_parts(spark, location, name)
     if parts:
         changed = _parts_with(tables.read_parts(spark, location, name, parts), won, key)
@@ -129,10 +129,22 @@ def merge_batches(
     if last is None:
         return through
     winners = pending.groupBy(*key).agg(F.max(seq).alias("_winner"))
-    _replace(spark, location, name, pending, winners, key, seq, last)
+    won = winners.select(*[F.col(k).alias(f"_{k}") for k in key], "_winner")
+    rows = pending.join(won, _key_match(pending, won, key), "inner").where(
+        F.col(seq) == F.col("_winner")).select(*pending.columns)
+    _replace(spark, location, name, rows, winners, key, seq, last)
     return last
 
 
+def last_lines(lines: DataFrame, winners: DataFrame, key: str, seq: str) -> DataFrame:
+    """Lines that arrived in the last header batch of their document.
+
+    Compared as a difference, the batch is no key of the join, which then deals rows by document
+    alone.
+    """
+    return lines.join(winners, key).where(F.col(seq) - F.col("_winner") == 0).select(*lines.columns)
+
+
 def merge_document_batches(
     spark: SparkSession, location: str, header_name: str, line_name: str,
     headers: DataFrame, lines: DataFrame, key: str, seq: str,
@@ -144,9 +156,13 @@ def merge_document_batches(
     tables; lines whose document has no header in their own batch are not merged.
     Each table tracks its own progress, so a stop between the two commits is repaired
     by the next run, and replays change nothing.
+
+    The last header batch of each document is found once for both tables.  Rows meet it by plain
+    equality of the document number, so that lines which were just joined by that number, and the
+    search for repeated rows, need no further shuffle.
     """
-    lines = lines.join(headers.select(key, seq).distinct(), [key, seq], "left_semi")
     results = []
+    last_batches: dict[tuple[int | None, int], DataFrame] = {}
     for name, batch in ((header_name, headers), (line_name, lines)):
         through = applied_through(spark, location, name)
         pending_headers, last = _pending(headers, seq, through, max_batches)
@@ -156,7 +172,17 @@ def merge_document_batches(
         pending = batch.where(F.col(seq) <= last)
         if through is not None:
             pending = pending.where(F.col(seq) > through)
-        winners = pending_headers.groupBy(key).agg(F.max(seq).alias("_winner"))
-        _replace(spark, location, name, pending, winners, [key], seq, last)
+        if (through, last) not in last_batches:
+            last_batches[through, last] = stored_lookup(
+                pending_headers.groupBy(key).agg(F.max(seq).alias("_winner")))
+        winners = last_batches[through, last]
+        if name == header_name:
+            # Headers without a number replace each other; plain equality does not find them.
+            unnumbered = winners.where(F.col(key).isNull()).agg(F.max("_winner")).first()[0]
+            winner = F.when(F.col(key).isNull(), F.lit(unnumbered)).otherwise(F.col("_winner"))
+            rows = pending.join(winners, key, "left").where(F.col(seq) - winner == 0)
+        else:
+            rows = last_lines(pending, winners, key, seq)
+        _replace(spark, location, name, rows.select(*batch.columns), winners, [key], seq, last)
         results.append(last)
     return min((r for r in results if r is not None), default=None)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.schemas import RAW_SCHEMAS
 from larder.sources import tables
 from larder.sources.extracts import ExtractRejected, load_table, read_extract, write_extract
-from larder.sources.incremental import merge_batches, merge_document_batches
+from larder.sources.incremental import last_lines, merge_batches, merge_document_batches
 
 MENU = "menu_item_snapshots"
 
@@ -172,3 +172,23 @@ def test_documents_without_lines_leave_an_empty_line_table(spark, scratch):
     merge_document_batches(spark, scratch, "h", "l", headers, lines, "ticket", "seq")
     empty = tables.read_table(spark, scratch, "l")
     assert empty.columns == ["ticket", "item"] and empty.isEmpty()
+
+
+def test_headers_without_a_number_replace_each_other(spark, scratch):
+    headers = spark.createDataFrame([(None, "S1", 1), ("T1", "S1", 1), (None, "S2", 2)],
+                                    "ticket string, store string, seq bigint")
+    lines = spark.createDataFrame([(None, "a", 2), ("T1", "b", 1)],
+                                  "ticket string, item string, seq bigint")
+    merge_document_batches(spark, scratch, "h", "l", headers, lines, "ticket", "seq")
+    assert {tuple(row) for row in tables.read_table(spark, scratch, "h").collect()} == {
+        ("T1", "S1"), (None, "S2")}
+    assert {tuple(row) for row in tables.read_table(spark, scratch, "l").collect()} == {("T1", "b")}
+
+
+def test_lines_dealt_by_document_are_merged_without_another_shuffle(spark):
+    lines = spark.createDataFrame([("T1", "a", 1)], "ticket string, item string, seq bigint")
+    winners = spark.createDataFrame([("T1", 1)], "ticket string, _winner bigint")
+    rows = last_lines(lines.repartition(8, "ticket"), winners.repartition(8, "ticket").hint("merge"),
+                      "ticket", "seq").drop("seq").distinct()
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert [tuple(row) for row in rows.collect()] == [("T1", "a")]
