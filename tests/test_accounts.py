@@ -83,3 +83,14 @@ def test_every_product_gets_a_key_of_its_own(spark):
         "DRY-001", "DRY-002", "DRY-003"]
     assert keys["C", "salt", None] is None and keys["D", "salt", None] is None
     assert len(found) == len(rows)
+
+
+def test_repeated_fact_keys_are_counted_in_one_shuffle(spark):
+    rows = [("k1", None, "a"), ("k1", "a", None), ("k1", "a", None), ("k2", "a", "b"), ("k3", "c", "d"),
+            ("k3", "c", "d")]
+    facts = {fact: spark.createDataFrame(rows, f"{key} string, x string, y string")
+             for fact, key in checks.FACT_KEYS.items()}
+    found = checks.fact_grain_violations(facts)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == len(facts)
+    assert sorted(tuple(row) for row in found.collect()) == sorted(
+        (fact, *counts) for fact in facts for counts in (("k1", 3, 2), ("k3", 2, 1)))
