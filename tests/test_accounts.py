@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.plans import checks, cleaning, reconcile
 from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, StarSchema
+from larder.operators.quality import failing_rows
 from larder.operators.relational import stored_lookups
 from larder.schemas import DOCUMENT_PAIRS, RAW_SCHEMAS
 from larder.sources.raw import open_sources
@@ -94,3 +95,11 @@ def test_repeated_fact_keys_are_counted_in_one_shuffle(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == len(facts)
     assert sorted(tuple(row) for row in found.collect()) == sorted(
         (fact, *counts) for fact in facts for counts in (("k1", 3, 2), ("k3", 2, 1)))
+
+
+def test_repeated_values_are_found_without_a_join(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("b", 2, "x"), (None, 3, "x"), (None, 4, "x")]
+    table = spark.createDataFrame(rows, "k string, n int, other string")
+    found = failing_rows(table, ("n",), ("k",))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in found.collect()] == [(1, "k", "unique", "a")] * 2
