@@ -97,7 +97,7 @@ def renumber_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Collapse re-sent sales-line rows, written as a table in the shared folder."""
     lines = open_sources(spark, source_dir)["sales_order_lines"]
-    path = publish(cleaning.dedupe_rows(lines), stable_location(spark, "cleaned"),
+    path = publish(cleaning.dedupe_rare_copies(lines), stable_location(spark, "cleaned"),
                    "sales_order_lines_deduplicated")
     return spark.read.parquet(path)
 

@@ -36,12 +36,21 @@ CHUNK = 100_000
 def dedupe_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One row per distinct full row (NULL equal to NULL) with its number of copies.
 
-    Partial aggregation collapses copies inside each task before the shuffle, so even
-    a row re-sent millions of times costs one shuffled row per task.
+    Unless ``df`` is dealt by some of its columns already, copies are collapsed inside each task
+    before the shuffle, so even a row re-sent millions of times costs one shuffled row per task.
     """
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
 
 
+def dedupe_rare_copies(df: DataFrame) -> DataFrame:
+    """``dedupe_rows`` for tables in which few rows repeat.
+
+    Rows are dealt out first and counted in shuffled parts of bounded size, not once more in the
+    large parts that files are read in.
+    """
+    return dedupe_rows(df.repartition(*df.columns))
+
+
 def renumber_order_lines(lines: DataFrame) -> DataFrame:
     """Gap-free line numbers 1..n within each ticket, in a fixed total order."""
     w = Window.partitionBy(TICKET).orderBy(*[F.asc_nulls_first(c) for c in RENUMBER_ORDER])

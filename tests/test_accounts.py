@@ -103,3 +103,11 @@ def test_repeated_values_are_found_without_a_join(spark):
     found = failing_rows(table, ("n",), ("k",))
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(row) for row in found.collect()] == [(1, "k", "unique", "a")] * 2
+
+
+def test_rows_are_dealt_out_before_copies_are_counted(spark):
+    table = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "x string, n int")
+    counted = cleaning.dedupe_rare_copies(table)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert {tuple(row) for row in counted.collect()} == {("a", None, 2), ("b", 1, 1)}
