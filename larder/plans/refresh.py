@@ -1,9 +1,11 @@
 """A published mart that takes deliveries: only what a delivery changes is written again.
 
-Facts are stored in parts, one for each month.  The state of the mart is one small table that
-lists the parts of every raw table, dimension and fact; committing a new state is a single
-step, so readers see all of a delivery or nothing of it.  A new state goes on using all parts
-that did not change, and an old one can be committed again to take a delivery back.
+Facts are kept by month.  The state of the mart is one small table that lists the folders of
+every raw table and dimension, and the folder that holds each month of a fact; committing a new
+state is a single step, so readers see all of a delivery or nothing of it.  A new state goes on
+using all months that did not change, and an old one can be committed again to take a delivery
+back.  A folder may hold many months, and readers take only those that the state finds in it, so
+rows are written where they are joined to their documents and need not be sorted out by month.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.relational import stored_lookup
+from larder.operators.relational import possible_match, stored_lookup
 from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, StarSchema
 from larder.schemas import RAW_SCHEMAS, RAW_TABLES
 from larder.sources.tables import current_version, publish, version_path, write_version
@@ -56,6 +58,11 @@ FACT_SOURCES = {
 }
 
 
+def fact_month() -> Column:
+    """The month that a fact row is kept under; 0 without a date in the calendar."""
+    return F.coalesce(F.floor(F.col("date_key") / 100), F.lit(0)).cast("int")
+
+
 def changed_members(old: DataFrame, new: DataFrame, column: str) -> DataFrame:
     """Values of ``column`` that find other surrogate keys in ``new`` than in ``old``, or find
     them more or less often."""
@@ -99,10 +106,19 @@ class StoredMart:
 
     def _stars(self, state: State) -> StarSchema:
         """The models of a state: dimensions and facts as stored, staging models over raw parts."""
-        models = {name: self.spark.read.parquet(*parts.values()) for name, parts in state.items()
-                  if name in (*DIMENSION_NAMES, *FACT_NAMES) and parts}
+        models = {name: self.spark.read.parquet(*state[name].values())
+                  for name in DIMENSION_NAMES if state.get(name)}
+        models |= {name: self._months(state[name]) for name in FACT_NAMES if state.get(name)}
         return StarSchema(self.spark, self._raw(state), self.calendar, False, models)
 
+    def _months(self, paths: Mapping[str, str]) -> DataFrame:
+        """A fact from the folder of each of its months."""
+        months: dict[str, list[int]] = {}
+        for month, path in paths.items():
+            months.setdefault(path, []).append(int(month))
+        return reduce(DataFrame.unionAll, [
+            self.spark.read.parquet(path).where(fact_month().isin(held)) for path, held in months.items()])
+
     def model(self, name: str) -> DataFrame:
         """Any of the twenty models as last committed."""
         return self._stars(self.state()).model(name)
@@ -125,13 +141,11 @@ class StoredMart:
                 DIMENSION_NAMES, pool.map(store, DIMENSION_NAMES), strict=True)}
 
     def _store_months(self, name: str, fact: DataFrame) -> dict[str, str]:
-        """Write a fact in one part for each month; returns the path of each."""
-        month = F.coalesce(F.floor(F.col("date_key") / 100), F.lit(0)).cast("int")
-        parted = fact.withColumn("month", month).hint("rebalance", "month")
-        path = version_path(self.location, name, write_version(
-            parted, self.location, name, partition_by=("month",)))
-        months = self.spark.read.schema(parted.schema).parquet(path).select("month").distinct()
-        return {str(row["month"]): f"{path}/month={row['month']}" for row in months.collect()}
+        """Write a fact to a new folder; returns that folder for each month in it."""
+        path = version_path(self.location, name, write_version(fact, self.location, name))
+        months = self.spark.read.schema(fact.schema).parquet(path).select(
+            fact_month().alias("month")).distinct()
+        return {str(row["month"]): path for row in months.collect()}
 
     def build(self, paths: Mapping[str, str]) -> None:
         """Build all models from raw tables and replace whatever the mart held."""
@@ -169,7 +183,9 @@ class StoredMart:
                     found.append(headers.join(changed, own, "left_semi"))
                 else:
                     documents.append(lines.join(changed, own, "left_semi").select(source.document))
-        found.append(headers.join(reduce(DataFrame.unionAll, documents), source.document, "left_semi"))
+        changed = reduce(DataFrame.unionAll, documents)
+        found.append(possible_match(headers, changed, source.document).where("possible").join(
+            changed, source.document, "left_semi"))
         months = [rows.select(self._month(F.col(source.day)).alias("month")) for rows in found]
         return sorted(row["month"] for row in reduce(DataFrame.unionAll, months).distinct().collect())
 
@@ -196,11 +212,12 @@ class StoredMart:
             source = FACT_SOURCES[name]
             months = self.touched_months(source, new, delivered, changes)
             if months:
-                # Only documents of these months; their lines follow in the join.
+                # Only documents of these months, and the lines that may be theirs.
                 headers = new.staging(source.headers).where(self._month(F.col(source.day)).isin(months))
+                lines = possible_match(new.staging(source.lines), headers, source.document).where("possible")
                 models = {dimension: new.dimension(dimension) for dimension in DIMENSION_NAMES}
                 part = StarSchema(self.spark, new.raw, self.calendar, False,
-                                  models | {source.headers: headers})
+                                  models | {source.headers: headers, source.lines: lines})
                 kept = {month: path for month, path in before[name].items() if int(month) not in months}
                 state[name] = kept | self._store_months(name, part.fact(name))
             return months

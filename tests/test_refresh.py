@@ -8,7 +8,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from larder.plans.mart import MODEL_NAMES, StarSchema
+from larder.operators.relational import possible_match
+from larder.plans.mart import FACT_NAMES, MODEL_NAMES, StarSchema
 from larder.plans.refresh import StoredMart
 from larder.schemas import DOCUMENT_PAIRS
 from larder.sources import tables
@@ -58,11 +59,25 @@ def full_build(spark, *parts):
     return StarSchema(spark, raw, CALENDAR, False)
 
 
+def test_possible_matches_hold_every_match_and_little_else(spark):
+    rows = spark.range(100_000).select(F.col("id").cast("string").alias("document"), "id")
+    rows = rows.unionAll(spark.sql("select cast(null as string), -1L"))
+    keys = rows.where("id % 100 = 7").select("document")
+    marked = possible_match(rows, keys, "document")
+    assert marked.columns == ["document", "id", "possible"] and marked.count() == 100_001
+    assert marked.where("id % 100 = 7 and not possible").isEmpty()
+    assert marked.where("id % 100 <> 7 and possible").count() < 100
+    assert possible_match(rows, keys.limit(0), "document").where("possible").isEmpty()
+
+
 def test_deliveries_end_as_a_full_build(spark, sources, scratch, monkeypatch):
     first, december, renamed = sources
     mart = StoredMart(spark, f"{scratch}/mart", CALENDAR)
     mart.build(land(first, f"{scratch}/first"))
     before = mart.state()
+    # Rows are not sorted out by month: a build keeps all months of a fact in one folder.
+    assert len(before["fact_purchasing"]) > 1
+    assert [len(set(before[fact].values())) for fact in FACT_NAMES] == [1, 1, 1]
     late, names = land(december, f"{scratch}/late"), land(renamed, f"{scratch}/renamed")
 
     # A refresh that stops before its end leaves the mart as it was.
@@ -99,4 +114,6 @@ def test_deliveries_end_as_a_full_build(spark, sources, scratch, monkeypatch):
     # Taken back, the mart is as before, and both deliveries can come again.
     assert mart.roll_back("december") and not mart.roll_back("december")
     assert mart.state() == before
+    for name in FACT_NAMES:
+        assert same(mart.model(name), full_build(spark, first).model(name)), name
     assert mart.refresh("names", names)
