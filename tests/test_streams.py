@@ -13,6 +13,7 @@ from larder.jobs.common import star_schema
 from larder.operators.history import expand_snapshots
 from larder.schemas import RAW_SCHEMAS
 from larder.sources import tables
+from larder.streaming import sales
 from larder.streaming.sales import (
     read_line_stream, start_daily_store_sales_stream, start_fact_sales_stream,
 )
@@ -87,6 +88,24 @@ def test_daily_store_sales_stream_counts_late_and_repeated_lines(spark, scratch)
     assert got == expected
 
 
+def test_daily_store_sales_stream_keeps_no_state_in_memory(spark, scratch, monkeypatch):
+    # Made-up lines: each ticket comes in several micro-batches, one of them without a store.
+    monkeypatch.setattr(sales, "TICKET_PARTS", 2)
+    headers = spark.createDataFrame(
+        [*_header_rows(), ("T5", dt.datetime(2024, 1, 1, 9, 0), "E1", "Ann", None, None, None)],
+        RAW_SCHEMAS["sales_order_headers"])
+    for n in range(4):
+        rows = [_line(ticket, n, D("1.50")) for ticket in ("T1", "T5", "T2")[:2 + n // 3]]
+        _land(spark.createDataFrame(rows, RAW_SCHEMAS["sales_order_lines"]).coalesce(1), f"{scratch}/landing")
+        query = start_daily_store_sales_stream(read_line_stream(spark, f"{scratch}/landing"), headers,
+                                               scratch, "daily", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+    day = dt.date(2024, 1, 1)
+    got = {tuple(r) for r in tables.read_table(spark, scratch, "daily").collect()}
+    assert got == {(None, day, 4, 1, D("6.00")), ("S1", day, 5, 2, D("7.50"))}
+
+
 def test_expand_snapshots_matches_month_by_month(spark):
     # Made-up item list: a mid-month launch, a change on the first of a month, a
     # withdrawal without change, and an item launched after the last export month.
