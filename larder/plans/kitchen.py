@@ -10,11 +10,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.relational import stored_lookup
+
 TICKET = "order_ticket_number"
 ITEM = "menu_item_business_key"
 PRODUCT = "product_primary_key"
 STORE_MONTH = ("store_id", "year_number", "month_number")
 TOTAL = "decimal(20,2)"
+# Sales are dealt to so many tasks that each has about this many lines to split by recipe.
+LINES_PER_TASK = 250_000
 FLOWS = ("purchased", "transferred_in", "transferred_out", "sold", "wasted")
 Tables = Mapping[str, DataFrame]
 
@@ -106,13 +110,19 @@ def menu_engineering(tables: Tables) -> DataFrame:
         .otherwise("dog").alias("menu_class"))
 
 
-def stock_flows(tables: Tables) -> DataFrame:
+def stock_flows(tables: Tables, counted: DataFrame | None = None) -> DataFrame:
     """What came into and left each store's stock: store_id, product_primary_key, day, flow,
     quantity.
 
     ``flow`` is one of ``FLOWS``.  Sales use up products by recipe and are added up by item and
-    day before they meet the recipes.
+    day before they meet the recipes.  With ``counted`` (store_id, day, count_date), flows are
+    dated by the count that follows them, and days without one are left out; sales are then few
+    before recipes split them into products.
     """
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows if counted is None else rows.join(counted, ["store_id", "day"]).drop(
+            "day").withColumnRenamed("count_date", "day")
+
     def flow(name: str, rows: DataFrame, store: str, day: str, quantity: str = "quantity") -> DataFrame:
         return rows.where(F.col(store).isNotNull() & F.col(PRODUCT).isNotNull()).select(
             F.col(store).alias("store_id"), PRODUCT, F.col(day).alias("day"), F.lit(name).alias("flow"),
@@ -123,18 +133,21 @@ def stock_flows(tables: Tables) -> DataFrame:
         orders, "po_number")
     tickets = tables["sales_order_headers"].select(
         TICKET, "store_id", F.to_date("order_timestamp").alias("day")).distinct()
-    served = tables["sales_order_lines"].select(TICKET, "menu_item_pos_code", "quantity_sold").join(
-        single_items(tables["menu_item_snapshots"]), "menu_item_pos_code").join(tickets, TICKET).groupBy(
+    lines = tables["sales_order_lines"]
+    tasks = 8 + lines.count() // LINES_PER_TASK
+    served = lines.select(TICKET, "menu_item_pos_code", "quantity_sold").join(
+        single_items(tables["menu_item_snapshots"]), "menu_item_pos_code").join(dated(tickets), TICKET).select(
+        "store_id", "day", ITEM, "quantity_sold").repartition(tasks, "store_id", "day", ITEM).groupBy(
         "store_id", "day", ITEM).agg(F.sum("quantity_sold").alias("servings"))
     recipes = tables["recipes"].select(ITEM, PRODUCT, "quantity_per_serving").distinct()
     used = served.join(recipes, ITEM).withColumn("quantity", F.col("servings") * F.col("quantity_per_serving"))
     moved = tables["stock_transfers"]
-    return reduce(DataFrame.unionByName, [
+    others = reduce(DataFrame.unionByName, [
         flow("purchased", bought, "store_id", "order_date", "quantity_ordered"),
         flow("transferred_in", moved, "to_store_id", "transfer_date"),
         flow("transferred_out", moved, "from_store_id", "transfer_date"),
-        flow("sold", used, "store_id", "day"),
         flow("wasted", tables["waste_log"], "store_id", "waste_date")])
+    return dated(others).unionByName(flow("sold", used, "store_id", "day"))
 
 
 def _flow_sums() -> list[Column]:
@@ -159,15 +172,15 @@ def product_usage_breakdown(closings: DataFrame, tables: Tables) -> DataFrame:
 
     ``closings`` is ``inventory_balance_by_store_month``.  Only products found in both counts
     have a row.  Each day belongs to the count that follows it, so flows find their count by
-    store and day.
+    store and day, and sales do so before they are split into products.
     """
     before = F.lag("count_date").over(Window.partitionBy("store_id").orderBy("count_date"))
-    periods = closings.select("store_id", "count_date").withColumn("before", before).where(
-        "before is not null")
+    periods = stored_lookup(closings.select("store_id", "count_date").withColumn("before", before).where(
+        "before is not null"))
     days = periods.select("store_id", "count_date", F.explode(
         F.sequence(F.date_add("before", 1), F.col("count_date"))).alias("day"))
     key = ["store_id", PRODUCT, "count_date"]
-    flows = stock_flows(tables).join(days, ["store_id", "day"]).groupBy(*key).agg(*_flow_sums())
+    flows = stock_flows(tables, days).withColumnRenamed("day", "count_date").groupBy(*key).agg(*_flow_sums())
     stock = _counted_stock(tables).where(F.col(PRODUCT).isNotNull())
     ending = stock.withColumnRenamed("amount", "ending_amount").join(periods, ["store_id", "count_date"])
     beginning = stock.withColumnsRenamed({"count_date": "before", "amount": "beginning_amount"})
