@@ -83,10 +83,10 @@ def fact_purchasing(
     )
 
 
-def fact_inventory_valuation(
+def stock_counts(
     lines: DataFrame, headers: DataFrame, dims: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """One row per product per stock count, with the counter and extender as two roles."""
+    """One row per product per stock count, with the counter and extender still by name."""
     h = headers.select("valuation_id", "inventory_date", "store_id", "counted_by", "extended_by")
     df = attach_headers(
         lines.select("valuation_id", "product_business_key", *INVENTORY_MEASURES),
@@ -96,15 +96,26 @@ def fact_inventory_valuation(
     df = lookup_key(df, dims["dim_product"], on={"product_business_key": "product_business_key"},
                     take={"product_key": "product_key",
                           "product_category_key": "product_category_key"})
-    employees = dims["dim_employee"]
-    df = lookup_key(df, employees, on={"counted_by": "employee_name"},
-                    take={"counted_by_employee_key": "employee_key"})
-    df = lookup_key(df, employees, on={"extended_by": "employee_name"},
-                    take={"extended_by_employee_key": "employee_key"})
     df = lookup_key(df, dims["dim_store_location"], on={"store_id": "store_id"},
                     take={"store_key": "store_key"})
     return df.select(
         surrogate_key("valuation_id", "product_business_key").alias("inventory_valuation_key"),
         "valuation_id", "date_key", "product_key", "product_category_key",
+        "counted_by", "extended_by", "store_key", *INVENTORY_MEASURES,
+    )
+
+
+def fact_inventory_valuation(counts: DataFrame, employees: DataFrame) -> DataFrame:
+    """``stock_counts`` with the keys of the counter and extender, two roles of an employee.
+
+    Counts name people without their ids, so a row comes once for each pair of employees who
+    share the two names.  The more staff, the more rows a count has.
+    """
+    df = lookup_key(counts, employees, on={"counted_by": "employee_name"},
+                    take={"counted_by_employee_key": "employee_key"})
+    df = lookup_key(df, employees, on={"extended_by": "employee_name"},
+                    take={"extended_by_employee_key": "employee_key"})
+    return df.select(
+        "inventory_valuation_key", "valuation_id", "date_key", "product_key", "product_category_key",
         "counted_by_employee_key", "extended_by_employee_key", "store_key", *INVENTORY_MEASURES,
     )

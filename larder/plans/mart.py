@@ -28,6 +28,8 @@ DIMENSION_NAMES = (
 )
 FACT_NAMES = ("fact_sales", "fact_purchasing", "fact_inventory_valuation")
 MODEL_NAMES = (*STAGING_MODELS, *DIMENSION_NAMES, *FACT_NAMES)
+# What fact_inventory_valuation is made from: the same rows before employees are looked up.
+STOCK_COUNTS = "stock_counts"
 
 # Dimensions generated from a fixed range: their size is known without counting.
 _GENERATED = ("dim_date", "dim_time_of_day")
@@ -126,8 +128,11 @@ class StarSchema:
             elif name == "fact_inventory_valuation":
                 dims = self._lookups_for("dim_date", "dim_product", "dim_employee",
                                          "dim_store_location")
-                df = FX.fact_inventory_valuation(s("stg_inventory_valuation_lines"),
-                                                 s("stg_inventory_valuation_headers"), dims)
+                df = FX.fact_inventory_valuation(self.fact(STOCK_COUNTS), dims["dim_employee"])
+            elif name == STOCK_COUNTS:
+                dims = self._lookups_for("dim_date", "dim_product", "dim_store_location")
+                df = FX.stock_counts(s("stg_inventory_valuation_lines"),
+                                     s("stg_inventory_valuation_headers"), dims)
             else:
                 raise KeyError(name)
             self._models[name] = df

@@ -6,6 +6,10 @@ state is a single step, so readers see all of a delivery or nothing of it.  A ne
 using all months that did not change, and an old one can be committed again to take a delivery
 back.  A folder may hold many months, and readers take only those that the state finds in it, so
 rows are written where they are joined to their documents and need not be sorted out by month.
+
+Stock counts are stored with the names of their counters, which readers look up in the employee
+dimension of the same state.  Names are shared, so with the keys a count would be stored once for
+each pair of namesakes, and these grow with the square of the staff.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.relational import possible_match, stored_lookup
-from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, StarSchema
+from larder.plans.mart import DIMENSION_NAMES, FACT_NAMES, STOCK_COUNTS, StarSchema
 from larder.schemas import RAW_SCHEMAS, RAW_TABLES
 from larder.sources.tables import current_version, publish, version_path, write_version
 
@@ -43,6 +47,7 @@ class FactSource(NamedTuple):
 STORE = ("dim_store_location", "store_id", ("store_id",))
 BUYER = ("dim_employee", "employee_id", ("employee_id",))
 PRODUCT = ("dim_product", "product_business_key", ("product_business_key",))
+COUNTERS = ("dim_employee", "employee_name", ("counted_by", "extended_by"))
 FACT_SOURCES = {
     "fact_sales": FactSource(
         "stg_sales_order_lines", "stg_sales_order_headers", "order_ticket_number", "order_timestamp",
@@ -54,8 +59,10 @@ FACT_SOURCES = {
     "fact_inventory_valuation": FactSource(
         "stg_inventory_valuation_lines", "stg_inventory_valuation_headers", "valuation_id",
         "inventory_date",
-        (STORE, PRODUCT, ("dim_employee", "employee_name", ("counted_by", "extended_by")))),
+        (STORE, PRODUCT, COUNTERS)),
 }
+# The model that a fact is stored as, where it is not the fact itself.
+STORED_AS = {"fact_inventory_valuation": STOCK_COUNTS}
 
 
 def fact_month() -> Column:
@@ -108,7 +115,8 @@ class StoredMart:
         """The models of a state: dimensions and facts as stored, staging models over raw parts."""
         models = {name: self.spark.read.parquet(*state[name].values())
                   for name in DIMENSION_NAMES if state.get(name)}
-        models |= {name: self._months(state[name]) for name in FACT_NAMES if state.get(name)}
+        models |= {STORED_AS.get(name, name): self._months(state[name])
+                   for name in FACT_NAMES if state.get(name)}
         return StarSchema(self.spark, self._raw(state), self.calendar, False, models)
 
     def _months(self, paths: Mapping[str, str]) -> DataFrame:
@@ -152,14 +160,15 @@ class StoredMart:
         state: State = {name: {"first": path} for name, path in paths.items()}
         state |= self._store_dimensions(StarSchema(self.spark, self._raw(state), self.calendar, False))
         stars = self._stars(state)
-        facts = {name: stars.fact(name) for name in FACT_NAMES}
+        facts = {name: stars.fact(STORED_AS.get(name, name)) for name in FACT_NAMES}
         with ThreadPoolExecutor(len(facts)) as pool:
             stored = dict(zip(facts, pool.map(self._store_months, facts, facts.values()), strict=True))
         self._commit(state | stored)
 
     def _changes(self, old: StarSchema, new: StarSchema) -> dict[tuple[str, str], DataFrame]:
-        """The changed members of every dimension that facts look up, where there are any."""
-        looked_up = sorted({member[:2] for source in FACT_SOURCES.values() for member in source.members})
+        """The changed members of every dimension whose keys are stored in facts, where there are any."""
+        looked_up = sorted({member[:2] for source in FACT_SOURCES.values() for member in source.members
+                            if member != COUNTERS})
         parts = [changed_members(old.dimension(name), new.dimension(name), column).select(
             F.lit(name).alias("name"), F.lit(column).alias("column"), F.col(column).alias("value"))
             for name, column in looked_up]
@@ -219,7 +228,7 @@ class StoredMart:
                 part = StarSchema(self.spark, new.raw, self.calendar, False,
                                   models | {source.headers: headers, source.lines: lines})
                 kept = {month: path for month, path in before[name].items() if int(month) not in months}
-                state[name] = kept | self._store_months(name, part.fact(name))
+                state[name] = kept | self._store_months(name, part.fact(STORED_AS.get(name, name)))
             return months
 
         with ThreadPoolExecutor(len(FACT_NAMES)) as pool:

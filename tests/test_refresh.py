@@ -117,3 +117,22 @@ def test_deliveries_end_as_a_full_build(spark, sources, scratch, monkeypatch):
     for name in FACT_NAMES:
         assert same(mart.model(name), full_build(spark, first).model(name)), name
     assert mart.refresh("names", names)
+
+
+def test_namesakes_do_not_multiply_stored_counts(spark, sources, scratch):
+    """Ten made-up employees for every name on the counts: a hundred rows for a count with both."""
+    first = dict(sources[0])
+    counts = first["inventory_valuation_headers"]
+    people = counts.select(F.explode(F.array("counted_by", "extended_by")).alias("name")).where(
+        "name is not null").distinct()
+    order = first["purchase_order_headers"].orderBy("po_number").limit(1)
+    hired = order.crossJoin(people).crossJoin(spark.range(10)).withColumn(
+        "employee_id", F.concat_ws("-", F.lit("NEW"), "name", "id")).withColumn(
+        "po_number", F.col("employee_id")).withColumn("employee_name", F.col("name"))
+    first["purchase_order_headers"] = first["purchase_order_headers"].unionAll(hired.select(*order.columns))
+    mart = StoredMart(spark, f"{scratch}/mart", CALENDAR)
+    mart.build(land(first, f"{scratch}/first"))
+    fact = mart.model("fact_inventory_valuation")
+    assert same(fact, full_build(spark, first).model("fact_inventory_valuation"))
+    folders = set(mart.state()["fact_inventory_valuation"].values())
+    assert spark.read.parquet(*folders).count() * 50 < fact.count()
